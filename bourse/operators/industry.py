@@ -22,12 +22,15 @@ def industry_ticker_years(prices: DataFrame, listings: DataFrame) -> DataFrame:
     times repeats each merged price row m times, which multiplies the volume
     total and the row count by m and leaves the closes unchanged.
     """
+    return industry_ticker_years_from_summary(ticker_year_summary(prices), listings)
+
+
+def industry_ticker_years_from_summary(summary: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per (sector, industry, ticker, year) rows from a per-ticker-year summary."""
     dims = listing_dimension(listings).groupBy("ticker", "sector", "industry").agg(
         F.count(F.lit(1)).alias("_m")
     )
-    summary = ticker_year_summary(prices).join(
-        bounded_broadcast(dims, listings.count()), "ticker"
-    )
+    summary = summary.join(bounded_broadcast(dims, listings.count()), "ticker")
     return summary.select(
         "sector",
         "industry",

@@ -36,11 +36,14 @@ def yearly_changes(prices: DataFrame, listings: DataFrame, start_year: int = STA
     The date filter reaches the Parquet scan as a pushed predicate.
     """
     recent = prices.filter(F.col("date") >= F.make_date(F.lit(start_year), F.lit(1), F.lit(1)))
+    return listed_changes_from_summary(ticker_year_summary(recent), listings, start_year)
+
+
+def listed_changes_from_summary(summary: DataFrame, listings: DataFrame, start_year: int = START_YEAR) -> DataFrame:
+    """Ticker-year changes from a per-ticker-year summary, for tickers with a usable listing."""
     usable = listing_dimension(listings).select("ticker").distinct()
-    summary = ticker_year_summary(recent).join(
-        bounded_broadcast(usable, listings.count()), "ticker", "left_semi"
-    )
-    return yearly_changes_from_summary(summary, start_year)
+    listed = summary.join(bounded_broadcast(usable, listings.count()), "ticker", "left_semi")
+    return yearly_changes_from_summary(listed, start_year)
 
 
 def trend_windows(changes: DataFrame, length: int = WINDOW_YEARS, calendar: bool = True) -> DataFrame:

@@ -5,9 +5,23 @@ the shared folder named by ``spark.checkpoint.dir``."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from bourse.operators import cleaning, industry, ticker_year, trends, yearly
-from bourse.sources import delivered, tables
+from pyspark.sql import functions as F
+
+from bourse.operators import (
+    cleaning,
+    deliveries,
+    industry,
+    layouts,
+    profiling,
+    scaling,
+    ticker_year,
+    trends,
+    yearly,
+)
+from bourse.plans import loading, reports, storage
+from bourse.schema import MERGED_COLUMNS
+from bourse.session import shared_folder
+from bourse.sources import delivered, sinks, tables
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +122,235 @@ def rejected_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered.delivery_file_summary(tables.price_lines(spark, data_dir))
+
+
+def _inputs(spark: SparkSession, data_dir: str):
+    return tables.stock_prices(spark, data_dir), tables.listings(spark, data_dir)
+
+
+def _latest_inputs(spark: SparkSession, data_dir: str):
+    prices, listings = _inputs(spark, data_dir)
+    return deliveries.latest_feed(prices), listings
+
+
+# Re-deliveries and the latest version of each bar.
+
+
+def latest_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    bars = deliveries.latest_price_bars(tables.stock_prices(spark, data_dir))
+    return storage.save_table(bars, "latest_price_bars")
+
+
+def duplicate_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.duplicate_price_rows(tables.stock_prices(spark, data_dir))
+
+
+def revised_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.revised_bars(tables.stock_prices(spark, data_dir))
+
+
+def yearly_stock_stats_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return yearly.yearly_stock_stats(*_latest_inputs(spark, data_dir))
+
+
+def industry_yearly_report_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return industry.industry_yearly_report(*_latest_inputs(spark, data_dir))
+
+
+def similar_trend_groups_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.similar_trend_groups(*_latest_inputs(spark, data_dir))
+
+
+# Profiles of the inputs.
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    prices, listings = _inputs(spark, data_dir)
+    return profiling.null_counts(listings, prices)
+
+
+def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.describe_numeric(tables.stock_prices(spark, data_dir))
+
+
+def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.describe_categorical(tables.listings(spark, data_dir))
+
+
+def orphan_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.orphan_prices(*_inputs(spark, data_dir))
+
+
+def unpriced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.unpriced_listings(*_inputs(spark, data_dir))
+
+
+def company_share_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.company_share_classes(tables.listings(spark, data_dir))
+
+
+def price_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.price_quality_audit(*_inputs(spark, data_dir))
+
+
+def ticker_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.ticker_history_gaps(tables.stock_prices(spark, data_dir))
+
+
+def ticker_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.ticker_row_counts(tables.stock_prices(spark, data_dir))
+
+
+def yearly_close_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.yearly_close_series(tables.stock_prices(spark, data_dir))
+
+
+def daily_year_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.daily_year_context(tables.stock_prices(spark, data_dir))
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.preview_rows(tables.stock_prices(spark, data_dir))
+
+
+def approx_distinct_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.approx_distinct_tickers(tables.stock_prices(spark, data_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.approx_price_quantiles(tables.stock_prices(spark, data_dir))
+
+
+def approx_heavy_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.heavy_tickers(tables.stock_prices(spark, data_dir))
+
+
+def _stages(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    prices, listings = _inputs(spark, data_dir)
+    return {
+        "listings": listings,
+        "stock_prices": prices,
+        "price_lines": delivered.parse_price_lines(tables.price_lines(spark, data_dir)),
+        "clean_listings": cleaning.clean_listings(listings),
+        "clean_prices": cleaning.clean_prices(prices, listings),
+        "merged": cleaning.prepare_dataset(prices, listings),
+    }
+
+
+def dataset_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.dataset_sizes(_stages(spark, data_dir))
+
+
+def distinct_ticker_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    stages = _stages(spark, data_dir)
+    stages["bad_tickers"] = cleaning.bad_tickers(stages["listings"])
+    return profiling.dataset_ticker_counts(stages)
+
+
+# Stored stages, loads and written reports.
+
+
+def _output(spark: SparkSession, name: str) -> str:
+    return shared_folder(spark, "output", name)
+
+
+def table_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
+    stage = ticker_year.ticker_year_table(tables.stock_prices(spark, data_dir))
+    return storage.create_table_if_absent(stage, "ticker_year_stage")
+
+
+def load_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.load_price_table(tables.price_lines(spark, data_dir), "price_table")
+
+
+def upsert_price_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.upsert_price_deliveries(
+        tables.stock_prices(spark, data_dir), tables.price_lines(spark, data_dir), "price_table_latest"
+    )
+
+
+def merged_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    prices, listings = _inputs(spark, data_dir)
+    return loading.merged_csv_export(prices, listings, _output(spark, "merged_csv_export"))
+
+
+def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    prices, listings = _inputs(spark, data_dir)
+    return reports.run_all_reports(prices, listings, _output(spark, "run_all_reports"))
+
+
+def _report_inputs(spark: SparkSession, data_dir: str):
+    prices, listings = _inputs(spark, data_dir)
+    return (
+        yearly.yearly_stock_stats(prices, listings),
+        industry.industry_yearly_report(prices, listings),
+        trends.similar_trend_groups(prices, listings),
+    )
+
+
+def quoted_csv_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = layouts.quoted_csv_lines(*_report_inputs(spark, data_dir))
+    stored = storage.save_table(lines, "quoted_csv_reports")
+    for r in (1, 2, 3):
+        sinks.write_lines(stored.filter(F.col("report") == r), _output(spark, f"quoted_csv_reports/report{r}"), order=["line_no"])
+    return stored
+
+
+def text_line_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = layouts.text_lines(*_report_inputs(spark, data_dir))
+    stored = storage.save_table(lines, "text_line_reports")
+    for r in (1, 2, 3):
+        sinks.write_lines(stored.filter(F.col("report") == r), _output(spark, f"text_line_reports/report{r}"), order=["line_no"])
+    return stored
+
+
+def fixed_width_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layouts.fixed_width_lines(*_report_inputs(spark, data_dir))
+
+
+# Enlarged datasets for scaling runs.
+
+ENLARGE_FRACTIONS = (1 / 3, 2 / 3, 1.0)
+
+
+def scale_dataset(spark: SparkSession, data_dir: str, fraction: float = 1 / 3, seed: int = 7) -> DataFrame:
+    prices, listings = _inputs(spark, data_dir)
+    folder = _output(spark, "scale_dataset")
+    merged = cleaning.prepare_dataset(prices, listings)
+    merged.write.mode("overwrite").parquet(folder)
+    base = spark.read.parquet(folder)
+    n = scaling.synthetic_count(base.count(), fraction)
+    scaling.synthetic_rows(spark, n, seed).write.mode("append").parquet(folder)
+    return spark.read.parquet(folder).select(*MERGED_COLUMNS)
+
+
+def enlarged_dataset_series(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
+    prices, listings = _inputs(spark, data_dir)
+    merged = storage.save_table(cleaning.prepare_dataset(prices, listings), "enlarge_base")
+    base_rows = merged.count()
+    summaries = []
+    for variant, fraction in enumerate(ENLARGE_FRACTIONS, start=1):
+        n = scaling.synthetic_count(base_rows, fraction)
+        extra = scaling.synthetic_rows(spark, n, seed)
+        folder = _output(spark, f"enlarged_dataset_series/variant{variant}")
+        merged.write.mode("overwrite").parquet(folder)
+        extra.write.mode("append").parquet(folder)
+        summaries.append(
+            extra.agg(
+                F.lit(variant).alias("variant"),
+                F.lit(float(fraction)).alias("fraction"),
+                (F.lit(base_rows) + F.count(F.lit(1))).alias("rows"),
+                F.count(F.lit(1)).alias("synthetic_rows"),
+                F.count_distinct("ticker").cast("int").alias("synthetic_tickers"),
+                F.min("date").alias("first_synthetic_date"),
+                F.max("date").alias("last_synthetic_date"),
+            )
+        )
+    out = summaries[0]
+    for s in summaries[1:]:
+        out = out.unionByName(s)
+    return out.select(
+        F.col("variant").cast("int"), "fraction", F.col("rows").cast("bigint"), "synthetic_rows",
+        "synthetic_tickers", F.coalesce("first_synthetic_date", F.lit(scaling.FIRST_DAY)).alias("first_synthetic_date"),
+        "last_synthetic_date",
+    )
