@@ -354,3 +354,7 @@ def enlarged_dataset_series(spark: SparkSession, data_dir: str, seed: int = 7) -
         "synthetic_tickers", F.coalesce("first_synthetic_date", F.lit(scaling.FIRST_DAY)).alias("first_synthetic_date"),
         "last_synthetic_date",
     )
+
+
+def csv_scan_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivered.csv_scan_strings(tables.price_lines(spark, data_dir))

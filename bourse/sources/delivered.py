@@ -120,7 +120,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .otherwise("rejected")
     )
     typed = [F.col("_ticker").alias("ticker")]
-    typed += [F.col(f"_{c}").cast("double").alias(c) for c in PRICE_FIELDS]
+    typed += [F.col(f"_{c}").try_cast("double").alias(c) for c in PRICE_FIELDS]
     typed += [volume.alias("volume"), date.alias("date")]
     typed += [F.col(f"_{c}").alias(c) for c in ("exchange", "name", "sector", "industry")]
     out = staged.select("file_name", "received_at", "line_no", "line", kind.alias("kind"), reason.alias("_reason"), *typed)
@@ -171,3 +171,15 @@ def csv_scan_strings(lines: DataFrame) -> DataFrame:
     )
     cols = [F.get(F.col("_cells"), i).alias(c) for i, c in enumerate(MERGED_COLUMNS)]
     return staged.select("file_name", "line_no", *cols)
+
+
+def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder of delivered CSV files, naming columns from the header and
+    inferring each column's type from the data (an extra pass over the files)."""
+    return (
+        spark.read.option("header", "true")
+        .option("inferSchema", "true")
+        .option("escape", '"')
+        .option("recursiveFileLookup", "true")
+        .csv(folder)
+    )
