@@ -87,7 +87,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     Rejection reasons, first that applies: field_count (not 12 fields),
     missing_ticker, bad_date, missing_date, bad_number.
     """
-    staged = split_lines(lines)
+    staged = split_lines(spread(lines))
     texts = [F.get(F.col("_values"), i).alias(f"_{c}") for i, c in enumerate(MERGED_COLUMNS)]
     staged = staged.select(
         "file_name",
@@ -123,8 +123,23 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     typed += [F.col(f"_{c}").try_cast("double").alias(c) for c in PRICE_FIELDS]
     typed += [volume.alias("volume"), date.alias("date")]
     typed += [F.col(f"_{c}").alias(c) for c in ("exchange", "name", "sector", "industry")]
-    out = staged.select("file_name", "received_at", "line_no", "line", kind.alias("kind"), reason.alias("_reason"), *typed)
-    return out.withColumn("reason", F.when(F.col("kind") == "rejected", F.col("_reason"))).drop("_reason")
+    reason = F.when(kind == "rejected", reason)
+    # The parsed row comes out of a one-row generator: filters on its fields
+    # stay above it, so each line is parsed once however the result is filtered.
+    parsed = F.inline(F.array(F.struct(kind.alias("kind"), reason.alias("reason"), *typed)))
+    return staged.select("file_name", "received_at", "line_no", "line", parsed)
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over all cores when the input has fewer partitions than cores.
+
+    Parsing is CPU-bound; a single delivered file read as one split would
+    otherwise be parsed by one task. Inputs with enough splits are left as is.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
 
 
 def parse_price_lines(lines: DataFrame) -> DataFrame:
