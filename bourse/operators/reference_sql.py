@@ -24,8 +24,24 @@ _CHAINS = {
     "industry_maxima": ("merged_rows", "industry_ticker_years"),
     "similar_trend_groups": ("merged_rows", "ticker_changes"),
     "trend_windows": ("merged_rows", "ticker_changes"),
+    "similar_trend_groups_present_years": ("merged_rows", "ticker_changes"),
+    "similar_trend_groups_any_years": ("merged_rows", "ticker_changes"),
+    "ticker_trend_partners": ("merged_rows", "ticker_changes"),
+    "parameterized_trend_groups": ("merged_rows", "ticker_changes"),
+    "incomplete_listing_rows": ("merged_rows",),
+    "ticker_names": ("merged_rows",),
+    "null_counts": ("merged_rows",),
+    "describe_categorical": ("merged_rows",),
+    "revised_bars": ("bar_versions",),
+    "latest_price_bars": ("bar_versions",),
+    "ticker_year_summary": ("feed_ticker_years",),
+    "table_materialize": ("feed_ticker_years",),
+    "daily_year_context": ("feed_ticker_years",),
 }
 
+# CTE chains that are not queries of their own.
+_BASES = {"merged_rows", "industry_ticker_years", "ticker_changes", "bar_versions", "feed_ticker_years"}
+
 
 def _read(name: str, folder: Path = _HERE) -> str:
     return (folder / f"{name}.sql").read_text()
@@ -38,4 +54,4 @@ def reference_sql(query: str, folder: Path = _HERE) -> str:
 
 
 def queries_with_sql(folder: Path = _HERE) -> list[str]:
-    return sorted(p.stem for p in folder.glob("*.sql") if p.stem not in {"merged_rows", "industry_ticker_years", "ticker_changes"})
+    return sorted(p.stem for p in folder.glob("*.sql") if p.stem not in _BASES)
