@@ -77,7 +77,7 @@ def write_trend_report(report: DataFrame, path: str) -> None:
     write_lines(trend_csv_lines(report), path, TREND_HEADER, ["tickers", "years"])
 
 
-def run_all_reports(prices: DataFrame, listings: DataFrame, output_dir: str, stage_table: str = "ticker_year_stage") -> DataFrame:
+def run_all_reports(prices: DataFrame, listings: DataFrame, output_dir: str, stage_table: str = "report_ticker_years") -> DataFrame:
     """Prepare once, write the three reports as headed CSV files, return (report, rows)."""
     spark = prices.sparkSession
     summary = save_table(ticker_year_summary(prices), stage_table)
