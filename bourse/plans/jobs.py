@@ -18,22 +18,22 @@ from bourse.operators import (
     trends,
     yearly,
 )
-from bourse.plans import loading, reports, storage
+from bourse.plans import loading, prepare, reports, storage
 from bourse.schema import MERGED_COLUMNS
 from bourse.session import shared_folder
 from bourse.sources import delivered, sinks, tables
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_listings(tables.listings(spark, data_dir))
+    return prepare.store_clean_listings(tables.listings(spark, data_dir))
 
 
 def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_prices(tables.stock_prices(spark, data_dir), tables.listings(spark, data_dir))
+    return prepare.store_clean_prices(tables.stock_prices(spark, data_dir), tables.listings(spark, data_dir))
 
 
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.prepare_dataset(tables.stock_prices(spark, data_dir), tables.listings(spark, data_dir))
+    return prepare.prepare_dataset(tables.stock_prices(spark, data_dir), tables.listings(spark, data_dir))
 
 
 def incomplete_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -160,3 +160,17 @@ def test_reports_independent_of_partitioning(spark, sf001, shuffle_partitions):
         assert spark_rows(jobs.similar_trend_groups(spark, sf001)) == before
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_null_report_before_and_after_backfill(spark):
+    from bourse.plans.prepare import listing_null_report
+
+    # Made-up listings: AAB is filled from AAA, BAD has no donor.
+    lst = listings(spark, [
+        ("AAA", "NYSE", "ACME", "TECH", "TOOLS"),
+        ("AAB", "NYSE", "ACME", "N/A", "--"),
+        ("BAD", "NYSE", "LONE", "n/a", "na"),
+    ])
+    got = {(r.stage, r.column_name): r.nulls for r in listing_null_report(lst).collect()}
+    assert got[("before_backfill", "sector")] == 2 and got[("after_backfill", "sector")] == 1
+    assert got[("before_backfill", "ticker")] == 0
