@@ -51,8 +51,17 @@ def latest_price_bars(prices: DataFrame) -> DataFrame:
 
 
 def latest_feed(prices: DataFrame) -> DataFrame:
-    """The feed with each bar reduced to its latest version, in the feed's own columns."""
-    return latest_price_bars(prices).select(*FEED_COLUMNS)
+    """The feed with each bar reduced to its latest delivered row, in the feed's own columns.
+
+    One aggregate per (ticker, date), combined partially before its shuffle; a
+    per-ticker-year aggregate on top reuses that shuffle's partitioning.
+    """
+    per_bar = prices.groupBy("ticker", "date").agg(
+        F.max_by(F.struct(*BAR_VALUE_COLUMNS, "loaded_at"), _winner_order()).alias("_w")
+    )
+    return per_bar.select(
+        "ticker", *[F.col(f"_w.{c}").alias(c) for c in BAR_VALUE_COLUMNS], "date", F.col("_w.loaded_at").alias("loaded_at")
+    )
 
 
 def duplicate_price_rows(prices: DataFrame) -> DataFrame:

@@ -197,3 +197,34 @@ def test_approximations_within_bounds(spark, sf001):
         for q, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
             lo, hi = np.searchsorted(vals, v, "left"), np.searchsorted(vals, v, "right")
             assert lo - 0.01 * len(vals) - 1 <= q * len(vals) <= hi + 0.01 * len(vals) + 1
+
+
+def test_latest_feed_matches_latest_bars(spark, odd):
+    from bourse.operators import deliveries
+    from bourse.schema import FEED_COLUMNS
+
+    prices = tables.stock_prices(spark, odd)
+    assert spark_rows(deliveries.latest_feed(prices)) == spark_rows(
+        deliveries.latest_price_bars(prices).select(*FEED_COLUMNS)
+    )
+
+
+def test_csv_scan_strings_matches_csv_module(spark, odd):
+    import csv
+
+    import pandas as pd
+
+    from bourse.schema import MERGED_COLUMNS
+
+    lines = pd.read_parquet(os.path.join(odd, "price_lines.parquet"))
+    expected = []
+    for rec in lines.itertuples(index=False):
+        text = rec.line[:-1] if rec.line.endswith("\r") else rec.line
+        if rec.line_no == 1 or text == "":
+            continue
+        fields = next(csv.reader([text]))
+        # An empty field is NULL; the delivered files never quote an empty field.
+        cells = [(fields[i] or None) if i < len(fields) else None for i in range(len(MERGED_COLUMNS))]
+        expected.append((rec.file_name, rec.line_no, *cells))
+    got = jobs.csv_scan_strings(spark, odd)
+    assert spark_rows(got) == sorted(expected, key=repr)
