@@ -43,27 +43,15 @@ def shortest_decimal(x: str | Column) -> Column:
     """A double as its shortest round-trip decimal, with a fractional digit and no exponent.
 
     Spark prints doubles in scientific notation at and above 1e7 and below 1e-3
-    (for example ``1.23456789E7``); those are rewritten to plain notation by
-    moving the decimal point, so the digits are never re-rounded.
+    (for example ``1.23456789E7``). Such text is parsed exactly as a decimal,
+    printed in plain notation and trimmed of trailing zeros, so the digits are
+    never re-rounded. Magnitudes beyond 1e20 or below 1e-18 keep the
+    scientific form.
     """
     s = col(x).cast("string")
-    m = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
-    sign = F.regexp_extract(s, m, 1)
-    digits = F.regexp_replace(
-        F.concat(F.regexp_extract(s, m, 2), F.regexp_extract(s, m, 3)), "0+$", ""
-    )
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    exp = F.regexp_extract(s, m, 4).cast("int")
-    n = F.length(digits)
-    # Non-negative exponent: the point moves right by exp places.
-    int_part = F.when(
-        n <= exp + 1, F.concat(digits, F.repeat(F.lit("0"), exp + 1 - n))
-    ).otherwise(F.substring(digits, 1, exp + 1))
-    frac_part = F.when(n <= exp + 1, F.lit("0")).otherwise(F.substr(digits, exp + 2))
-    positive = F.concat(sign, int_part, F.lit("."), frac_part)
-    negative = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    sci = F.when(exp >= 0, positive).otherwise(negative)
-    return F.when(s.rlike(m), sci).otherwise(s)
+    plain = s.try_cast("decimal(38,18)").cast("string")
+    plain = F.regexp_replace(F.regexp_replace(plain, "0+$", ""), r"\.$", ".0")
+    return F.when(s.contains("E") & plain.isNotNull() & (plain != "0.0"), plain).otherwise(s)
 
 
 def fixed2(x: str | Column) -> Column:
