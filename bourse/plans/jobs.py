@@ -254,9 +254,16 @@ def _output(spark: SparkSession, name: str) -> str:
     return shared_folder(spark, "output", name)
 
 
+def stage_table_name(data_dir: str) -> str:
+    """The shared ticker-year stage table of one input folder."""
+    import zlib
+
+    return f"ticker_year_stage_{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
+
+
 def table_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     stage = ticker_year.ticker_year_table(tables.stock_prices(spark, data_dir))
-    return storage.create_table_if_absent(stage, "ticker_year_stage")
+    return storage.create_table_if_absent(stage, stage_table_name(data_dir))
 
 
 def load_price_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -167,8 +167,14 @@ def test_run_all_reports_counts(spark, sf001):
 
 
 def test_table_materialize_keeps_existing(spark, sf001):
-    first = jobs.table_materialize(spark, sf001).count()
-    assert jobs.table_materialize(spark, os.path.join(os.path.dirname(sf001), "sf0.001")).count() == first
+    from bourse.plans.storage import save_table
+
+    # An existing stage table is returned untouched, whatever it holds.
+    name = jobs.stage_table_name(sf001)
+    save_table(spark.range(3).toDF("marker"), name)
+    assert sorted(r.marker for r in jobs.table_materialize(spark, sf001).collect()) == [0, 1, 2]
+    spark.sql(f"DROP TABLE {name}")
+    assert jobs.table_materialize(spark, sf001).count() == jobs.ticker_year_summary(spark, sf001).count()
 
 
 def test_upsert_keeps_latest_delivery(spark, odd):

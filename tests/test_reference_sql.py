@@ -26,7 +26,7 @@ def test_matches_reference_sql(spark, data_root, folder_name, query):
     folder = os.path.join(data_root, folder_name)
     if query == "table_materialize":
         # The stage table is kept when it exists; start from none.
-        spark.sql("DROP TABLE IF EXISTS ticker_year_stage")
+        spark.sql(f"DROP TABLE IF EXISTS {jobs.stage_table_name(folder)}")
     expected = _duckdb(folder).sql(reference_sql(query)).df()
     actual = getattr(jobs, query)(spark, folder).select(*expected.columns)
     a, b = spark_rows(actual), rows_of(expected, expected.columns)
