@@ -79,3 +79,13 @@ def csv_quote(text: str | Column, always: bool = False) -> Column:
     if always:
         return quoted
     return F.when(c.rlike('[,"\r\n]'), quoted).otherwise(c)
+
+
+def first_token(text: str | Column, sep: str) -> Column:
+    """The text before the first separator (the whole text when there is none)."""
+    return F.get(F.split(col(text), sep, -1), 0)
+
+
+def strip_spaces(text: str | Column) -> Column:
+    """Remove every space, as in padded ticker lists."""
+    return F.replace(col(text), F.lit(" "), F.lit(""))

@@ -129,3 +129,32 @@ def industry_maxima(prices: DataFrame, listings: DataFrame) -> DataFrame:
         round2(F.max("chg")).alias("max_pct_change"),
         F.max("total").cast("bigint").alias("max_volume"),
     ).select("sector", "industry", "year", "max_pct_change", "max_volume")
+
+
+def rank_in_industry(ticker_years: DataFrame, metric: str, name: str) -> DataFrame:
+    """Number the tickers of each industry-year by a metric, largest first (NULL last),
+    ties by ticker."""
+    w = Window.partitionBy(*INDUSTRY_KEYS).orderBy(F.col(metric).desc_nulls_last(), "ticker")
+    return ticker_years.withColumn(name, F.row_number().over(w))
+
+
+def industry_report_by_joins(ticker_years: DataFrame, how: str = "left") -> DataFrame:
+    """Report 2 as three branches joined on the industry-year: totals, the rank-1
+    gainer and the rank-1 volume leader (``how`` is "inner" or "left").
+
+    Equal to ``industry_report_from_ticker_years``; that one aggregate avoids the
+    two joins and the window sorts, and is what the reports use.
+    """
+    totals = ticker_years.groupBy(*INDUSTRY_KEYS).agg(F.sum("first").alias("_first"), F.sum("last").alias("_last"))
+    gainers = rank_in_industry(ticker_years, "chg", "_r").filter("_r = 1").select(
+        *INDUSTRY_KEYS, F.col("ticker").alias("top_gainer"), round2("chg").alias("top_gainer_pct")
+    )
+    volumes = rank_in_industry(ticker_years, "total", "_r").filter("_r = 1").select(
+        *INDUSTRY_KEYS, F.col("ticker").alias("top_volume_ticker"), F.col("total").cast("bigint").alias("top_volume")
+    )
+    joined = totals.join(gainers, list(INDUSTRY_KEYS), how).join(volumes, list(INDUSTRY_KEYS), how)
+    return joined.select(
+        "sector", "year", "industry",
+        round2(percent_change("_first", "_last")).alias("industry_pct_change"),
+        "top_gainer", "top_gainer_pct", "top_volume_ticker", "top_volume",
+    )

@@ -177,3 +177,32 @@ def ticker_trend_partners(groups: DataFrame) -> DataFrame:
         F.min(F.col("years")[0]).cast("int").alias("first_year"),
         F.max(F.element_at("years", -1)).cast("int").alias("last_year"),
     )
+
+
+def consecutive_year_windows_by_join(changes: DataFrame, length: int = WINDOW_YEARS) -> DataFrame:
+    """Calendar windows by self-joins on (ticker, year + k), the same rows as
+    ``trend_windows(changes, length)``; the window version sorts each ticker's
+    years once instead of joining the table with itself ``length - 1`` times."""
+    present = changes.filter(F.col("change").isNotNull())
+    out = present.select("ticker", F.col("year").alias("start_year"), F.array("year").alias("years"), F.array("change").alias("pct_changes"))
+    for k in range(1, length):
+        nxt = present.select("ticker", (F.col("year") - k).alias("start_year"), F.col("year").alias("_y"), F.col("change").alias("_c"))
+        out = out.join(nxt, ["ticker", "start_year"]).select(
+            "ticker", "start_year", F.concat("years", F.array("_y")).alias("years"),
+            F.concat("pct_changes", F.array("_c")).alias("pct_changes"),
+        )
+    return out
+
+
+def shared_trend_counts(windows: DataFrame, min_tickers: int = MIN_TICKERS) -> DataFrame:
+    """Distinct tickers per (years, changes), kept from ``min_tickers`` up."""
+    return (
+        windows.groupBy("years", "pct_changes")
+        .agg(F.count_distinct("ticker").alias("n_tickers"))
+        .filter(F.col("n_tickers") >= min_tickers)
+    )
+
+
+def keep_shared_trends(windows: DataFrame, min_tickers: int = MIN_TICKERS) -> DataFrame:
+    """Windows whose trend is held by at least ``min_tickers`` tickers (a semi-join)."""
+    return windows.join(shared_trend_counts(windows, min_tickers), ["years", "pct_changes"], "left_semi")
