@@ -134,3 +134,46 @@ def upsert_price_deliveries(prices: DataFrame, accepted_lines: DataFrame) -> Dat
         F.col("_w.source").alias("source"),
         "deliveries",
     )
+
+
+def first_feed(prices: DataFrame) -> DataFrame:
+    """The feed with each bar reduced to its earliest delivered row (ties: smallest
+    close, then volume, NULL lowest)."""
+    order = F.struct("loaded_at", "close", "volume")
+    per_bar = prices.groupBy("ticker", "date").agg(
+        F.min_by(F.struct(*BAR_VALUE_COLUMNS, "loaded_at"), order).alias("_w")
+    )
+    return per_bar.select(
+        "ticker", *[F.col(f"_w.{c}").alias(c) for c in BAR_VALUE_COLUMNS], "date", F.col("_w.loaded_at").alias("loaded_at")
+    )
+
+
+def price_revision_impact(prices: DataFrame) -> DataFrame:
+    """How much revised deliveries move each ticker-year's close-to-close change.
+
+    Per ticker and year: the rounded change computed on each bar's first
+    delivery, the same on each bar's latest delivery, their difference and the
+    number of the year's bars delivered in more than one version.
+    """
+    from bourse.functions.expressions import percent_change, round2
+    from bourse.operators.ticker_year import ticker_year_summary
+
+    def changes(feed: DataFrame, name: str) -> DataFrame:
+        return ticker_year_summary(feed).select(
+            "ticker", "year", round2(percent_change("first_close", "last_close")).alias(name)
+        )
+
+    revised = revised_bars(prices).groupBy("ticker", F.year("date").alias("year")).agg(
+        F.count(F.lit(1)).alias("revised_bars")
+    )
+    joined = changes(first_feed(prices), "first_delivery_pct_change").join(
+        changes(latest_feed(prices), "latest_pct_change"), ["ticker", "year"]
+    ).join(revised, ["ticker", "year"], "left")
+    return joined.select(
+        "ticker",
+        F.col("year").cast("int").alias("year"),
+        "first_delivery_pct_change",
+        "latest_pct_change",
+        round2(F.col("latest_pct_change") - F.col("first_delivery_pct_change")).alias("revision_effect"),
+        F.coalesce("revised_bars", F.lit(0)).cast("bigint").alias("revised_bars"),
+    )

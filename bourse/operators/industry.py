@@ -65,29 +65,46 @@ def _gainer_order() -> Column:
     return F.struct(F.col("chg").isNull(), -F.col("chg"), F.col("ticker"))
 
 
-def industry_report_from_ticker_years(ticker_years: DataFrame, day_weighted: bool = False) -> DataFrame:
-    """One aggregate per industry-year picks the change and both leaders, with no join.
+def sector_ticker_years(prices: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per (sector, ticker, year) rows: each ticker once per sector, whatever its industries."""
+    dims = listing_dimension(listings).groupBy("ticker", "sector").agg(F.count(F.lit(1)).alias("_m"))
+    summary = ticker_year_summary(prices).join(bounded_broadcast(dims, listings.count()), "ticker")
+    return summary.select(
+        "sector",
+        "ticker",
+        F.col("year").cast("int").alias("year"),
+        F.col("first_close").alias("first"),
+        F.col("last_close").alias("last"),
+        percent_change("first_close", "last_close").alias("chg"),
+        (F.col("total_volume") * F.col("_m")).alias("total"),
+        (F.col("n_rows") * F.col("_m")).alias("n"),
+    )
 
-    The industry change is the percent change of the summed first closes to the
-    summed last closes (each ticker once); with ``day_weighted`` each ticker's
-    closes are weighted by its number of rows in the year.
-    """
+
+def sector_yearly_report(prices: DataFrame, listings: DataFrame) -> DataFrame:
+    """Report 2 rolled up to sectors: per sector and year, the change of the summed
+    first and last closes of its tickers, its top gainer and its most traded ticker."""
+    report = leaders_report(sector_ticker_years(prices, listings), ("sector", "year"))
+    return report.orderBy("sector", F.col("sector_pct_change").desc_nulls_last(), "year")
+
+
+def leaders_report(ticker_years: DataFrame, keys, day_weighted: bool = False) -> DataFrame:
+    """Change of summed closes and both leaders per group of ticker-years."""
     if day_weighted:
         first_sum = F.sum(F.col("first") * F.col("n"))
         last_sum = F.sum(F.col("last") * F.col("n"))
     else:
         first_sum, last_sum = F.sum("first"), F.sum("last")
-    agg = ticker_years.groupBy(*INDUSTRY_KEYS).agg(
+    agg = ticker_years.groupBy(*keys).agg(
         first_sum.alias("_first"),
         last_sum.alias("_last"),
         F.min_by(F.struct("ticker", "chg"), _gainer_order()).alias("_gainer"),
         F.min_by(F.struct("ticker", "total"), F.struct(-F.col("total"), F.col("ticker"))).alias("_volume"),
     )
+    level = "industry" if "industry" in keys else "sector"
     return agg.select(
-        "sector",
-        "year",
-        "industry",
-        round2(percent_change("_first", "_last")).alias("industry_pct_change"),
+        *keys,
+        round2(percent_change("_first", "_last")).alias(f"{level}_pct_change"),
         F.col("_gainer.ticker").alias("top_gainer"),
         round2("_gainer.chg").alias("top_gainer_pct"),
         F.col("_volume.ticker").alias("top_volume_ticker"),
@@ -95,6 +112,20 @@ def industry_report_from_ticker_years(ticker_years: DataFrame, day_weighted: boo
     )
 
 
+def industry_report_from_ticker_years(ticker_years: DataFrame, day_weighted: bool = False) -> DataFrame:
+    """One aggregate per industry-year picks the change and both leaders, with no join.
+
+    The industry change is the percent change of the summed first closes to the
+    summed last closes (each ticker once); with ``day_weighted`` each ticker's
+    closes are weighted by its number of rows in the year.
+    """
+    report = leaders_report(ticker_years, INDUSTRY_KEYS, day_weighted)
+    return report.select(
+        "sector", "year", "industry", "industry_pct_change", "top_gainer", "top_gainer_pct",
+        "top_volume_ticker", "top_volume",
+    )
+
+
 def order_industry_report(report: DataFrame) -> DataFrame:
     return report.orderBy(
         "sector", F.col("industry_pct_change").desc_nulls_last(), "industry", "year"

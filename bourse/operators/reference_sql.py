@@ -22,6 +22,7 @@ _CHAINS = {
     "industry_yearly_report_day_weighted": ("merged_rows", "industry_ticker_years"),
     "industry_rankings": ("merged_rows", "industry_ticker_years"),
     "industry_maxima": ("merged_rows", "industry_ticker_years"),
+    "sector_yearly_report": ("merged_rows", "industry_ticker_years"),
     "similar_trend_groups": ("merged_rows", "ticker_changes"),
     "trend_windows": ("merged_rows", "ticker_changes"),
     "similar_trend_groups_present_years": ("merged_rows", "ticker_changes"),
