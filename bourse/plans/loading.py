@@ -10,7 +10,7 @@ is simply replaced by identical rows. No file is ever loaded twice or in part.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.operators import cleaning, deliveries
@@ -18,7 +18,7 @@ from bourse.operators.layouts import merged_csv_line
 from bourse.plans.storage import save_table
 from bourse.schema import MERGED_COLUMNS
 from bourse.sources import delivered
-from bourse.sources.sinks import read_lines, write_lines
+from bourse.sources.sinks import number_rows, read_lines, write_lines
 
 MERGED_HEADER = ",".join(MERGED_COLUMNS)
 LOADED_COLUMNS = ("file_name", "line_no", "received_at") + MERGED_COLUMNS
@@ -57,10 +57,8 @@ def restartable_line_load(
     done = _read_progress(spark, progress_path)
     if done is not None:
         files = files.join(done, "file_name", "left_anti")
-    order = Window.orderBy("received_at", "file_name")
-    # One row per file: the pending file list is small and ordered once.
-    pending = files.withColumn("_batch", F.floor((F.row_number().over(order) - 1) / files_per_batch))
-    pending = pending.checkpoint()
+    numbered = number_rows(files, [F.col("received_at"), F.col("file_name")], "_file_no")
+    pending = numbered.withColumn("_batch", F.floor((F.col("_file_no") - 1) / files_per_batch)).checkpoint()
     n_batches = pending.agg(F.max("_batch")).first()[0]
     batches = 0 if n_batches is None else int(n_batches) + 1
     if max_batches is not None:
