@@ -159,7 +159,7 @@ def price_revision_impact(prices: DataFrame) -> DataFrame:
     from bourse.operators.ticker_year import ticker_year_summary
 
     def changes(feed: DataFrame, name: str) -> DataFrame:
-        return ticker_year_summary(feed).select(
+        return ticker_year_summary(feed, unique_days=True).select(
             "ticker", "year", round2(percent_change("first_close", "last_close")).alias(name)
         )
 

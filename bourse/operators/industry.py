@@ -14,7 +14,7 @@ from bourse.operators.ticker_year import ticker_year_summary
 INDUSTRY_KEYS = ("sector", "industry", "year")
 
 
-def industry_ticker_years(prices: DataFrame, listings: DataFrame) -> DataFrame:
+def industry_ticker_years(prices: DataFrame, listings: DataFrame, unique_days: bool = False) -> DataFrame:
     """Per (sector, industry, ticker, year): first, last, chg, total and n.
 
     Aggregates prices per ticker-year first, then joins the usable listings'
@@ -22,7 +22,7 @@ def industry_ticker_years(prices: DataFrame, listings: DataFrame) -> DataFrame:
     times repeats each merged price row m times, which multiplies the volume
     total and the row count by m and leaves the closes unchanged.
     """
-    return industry_ticker_years_from_summary(ticker_year_summary(prices), listings)
+    return industry_ticker_years_from_summary(ticker_year_summary(prices, unique_days=unique_days), listings)
 
 
 def industry_ticker_years_from_summary(summary: DataFrame, listings: DataFrame) -> DataFrame:
@@ -132,9 +132,12 @@ def order_industry_report(report: DataFrame) -> DataFrame:
     )
 
 
-def industry_yearly_report(prices: DataFrame, listings: DataFrame, day_weighted: bool = False) -> DataFrame:
+def industry_yearly_report(
+    prices: DataFrame, listings: DataFrame, day_weighted: bool = False, unique_days: bool = False
+) -> DataFrame:
     """Report 2 over the merged daily table, ordered by sector, then change descending."""
-    report = industry_report_from_ticker_years(industry_ticker_years(prices, listings), day_weighted)
+    ticker_years = industry_ticker_years(prices, listings, unique_days)
+    report = industry_report_from_ticker_years(ticker_years, day_weighted)
     return order_industry_report(report)
 
 

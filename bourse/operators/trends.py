@@ -30,13 +30,15 @@ def yearly_changes_from_summary(summary: DataFrame, start_year: int = START_YEAR
     )
 
 
-def yearly_changes(prices: DataFrame, listings: DataFrame, start_year: int = START_YEAR) -> DataFrame:
+def yearly_changes(
+    prices: DataFrame, listings: DataFrame, start_year: int = START_YEAR, unique_days: bool = False
+) -> DataFrame:
     """Ticker-year changes of the merged table: priced tickers with a usable listing.
 
     The date filter reaches the Parquet scan as a pushed predicate.
     """
     recent = prices.filter(F.col("date") >= F.make_date(F.lit(start_year), F.lit(1), F.lit(1)))
-    return listed_changes_from_summary(ticker_year_summary(recent), listings, start_year)
+    return listed_changes_from_summary(ticker_year_summary(recent, unique_days=unique_days), listings, start_year)
 
 
 def listed_changes_from_summary(summary: DataFrame, listings: DataFrame, start_year: int = START_YEAR) -> DataFrame:
@@ -90,9 +92,10 @@ def similar_trend_groups(
     length: int = WINDOW_YEARS,
     min_tickers: int = MIN_TICKERS,
     calendar: bool = True,
+    unique_days: bool = False,
 ) -> DataFrame:
     """Report 3 over the merged table, ordered by tickers, then years."""
-    changes = yearly_changes(prices, listings, start_year)
+    changes = yearly_changes(prices, listings, start_year, unique_days)
     return order_trend_groups(trend_groups(trend_windows(changes, length, calendar), min_tickers))
 
 

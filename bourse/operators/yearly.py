@@ -46,9 +46,9 @@ def attach_names(summary: DataFrame, listings: DataFrame) -> DataFrame:
     return summary.join(bounded_broadcast(names, listings.count()), "ticker")
 
 
-def yearly_stock_stats(prices: DataFrame, listings: DataFrame) -> DataFrame:
+def yearly_stock_stats(prices: DataFrame, listings: DataFrame, unique_days: bool = False) -> DataFrame:
     """Report 1 over the merged daily table, ordered by ticker, then year."""
-    summary = attach_names(ticker_year_summary(prices), listings)
+    summary = attach_names(ticker_year_summary(prices, unique_days=unique_days), listings)
     return yearly_stats_from_summary(summary).orderBy("ticker", "year", "name")
 
 

@@ -175,17 +175,17 @@ def revised_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_stock_stats_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 1 on the latest delivery of each bar, so re-deliveries are not counted twice."""
-    return yearly.yearly_stock_stats(*_latest_inputs(spark, data_dir))
+    return yearly.yearly_stock_stats(*_latest_inputs(spark, data_dir), unique_days=True)
 
 
 def industry_yearly_report_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 2 on the latest delivery of each bar."""
-    return industry.industry_yearly_report(*_latest_inputs(spark, data_dir))
+    return industry.industry_yearly_report(*_latest_inputs(spark, data_dir), unique_days=True)
 
 
 def similar_trend_groups_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 3 on the latest delivery of each bar, so revised closes decide the changes."""
-    return trends.similar_trend_groups(*_latest_inputs(spark, data_dir))
+    return trends.similar_trend_groups(*_latest_inputs(spark, data_dir), unique_days=True)
 
 
 # Profiles of the inputs.

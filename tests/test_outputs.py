@@ -235,3 +235,19 @@ def test_csv_scan_strings_matches_csv_module(spark, odd):
         expected.append((rec.file_name, rec.line_no, *cells))
     got = jobs.csv_scan_strings(spark, odd)
     assert spark_rows(got) == sorted(expected, key=repr)
+
+
+def test_unique_days_path_equals_general_path(spark, odd):
+    from bourse.operators import deliveries, industry, yearly
+
+    feed = deliveries.latest_feed(tables.stock_prices(spark, odd))
+    listings = tables.listings(spark, odd)
+    assert spark_rows(yearly.yearly_stock_stats(feed, listings, unique_days=True)) == spark_rows(
+        yearly.yearly_stock_stats(feed, listings)
+    )
+    assert spark_rows(industry.industry_yearly_report(feed, listings, unique_days=True)) == spark_rows(
+        industry.industry_yearly_report(feed, listings)
+    )
+    assert spark_rows(trends.similar_trend_groups(feed, listings, unique_days=True)) == spark_rows(
+        trends.similar_trend_groups(feed, listings)
+    )
