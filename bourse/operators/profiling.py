@@ -175,11 +175,18 @@ def yearly_close_series(prices: DataFrame) -> DataFrame:
     )
 
 
+# Ticker-year rows (five narrow columns) below which the aggregate is shipped to
+# every task, so the daily rows are joined where they are read.
+SUMMARY_BROADCAST_MAX_ROWS = 2_000_000
+
+
 def daily_year_context(prices: DataFrame) -> DataFrame:
     """Every row with a close, joined with its ticker-year's first and last close and total volume.
 
-    The join is on (ticker, year) of a per-ticker-year aggregate; adaptive
-    execution splits a hot ticker-year across tasks on the daily side.
+    The per-ticker-year aggregate is checkpointed and counted; when it is within
+    a row bound it is broadcast and the daily rows are never shuffled. Larger
+    aggregates are joined by shuffling both sides, where adaptive execution
+    splits a hot ticker-year across tasks.
     """
     summary = ticker_year_summary(prices).select(
         "ticker",
@@ -187,7 +194,8 @@ def daily_year_context(prices: DataFrame) -> DataFrame:
         F.col("first_close").alias("year_first_close"),
         F.col("last_close").alias("year_last_close"),
         F.col("total_volume").alias("year_total_volume"),
-    )
+    ).checkpoint()
+    summary = bounded_broadcast(summary, summary.count(), SUMMARY_BROADCAST_MAX_ROWS)
     rows = prices.filter(F.col("close").isNotNull()).withColumn("year", F.year("date"))
     return rows.join(summary, ["ticker", "year"]).select(
         *FEED_COLUMNS, "year_first_close", "year_last_close", "year_total_volume"
