@@ -35,8 +35,3 @@ def unquote(raw: Column) -> Column:
     return F.when(
         raw.startswith('"'), F.concat(content, F.regexp_extract(raw, _QUOTED, 2))
     ).otherwise(raw)
-
-
-def field(raws: Column, i: int) -> Column:
-    """Field i (0-based) of an array of raw fields, unquoted; NULL past the end."""
-    return unquote(F.get(raws, i))

@@ -35,10 +35,6 @@ def round2(x: str | Column) -> Column:
     return F.round(col(x) * F.lit(100.0)) / F.lit(100.0) + F.lit(0.0)
 
 
-def year_of(date: str | Column) -> Column:
-    return F.year(col(date))
-
-
 def shortest_decimal(x: str | Column) -> Column:
     """A double as its shortest round-trip decimal, with a fractional digit and no exponent.
 

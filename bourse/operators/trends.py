@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bourse.functions.expressions import percent_change, round2
 from bourse.operators.cleaning import listing_dimension
+from bourse.operators.columns import filter_min_year
 from bourse.operators.joins import bounded_broadcast
 from bourse.operators.ticker_year import ticker_year_summary
 
@@ -37,7 +38,7 @@ def yearly_changes(
 
     The date filter reaches the Parquet scan as a pushed predicate.
     """
-    recent = prices.filter(F.col("date") >= F.make_date(F.lit(start_year), F.lit(1), F.lit(1)))
+    recent = filter_min_year(prices, start_year)
     return listed_changes_from_summary(ticker_year_summary(recent, unique_days=unique_days), listings, start_year)
 
 

@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bourse.functions.expressions import csv_quote, leader_label, shortest_decimal
 from bourse.operators import industry, trends, yearly
+from bourse.operators.columns import filter_min_year
 from bourse.operators.ticker_year import ticker_year_summary
 from bourse.plans.storage import drop_table, save_table
 from bourse.sources import delivered
 from bourse.sources.sinks import write_lines
-from bourse.functions.expressions import csv_quote, leader_label, shortest_decimal
 
 YEARLY_HEADER = "Ticker,Name,Year,Percent Change,Min Price,Max Price,Avg Volume"
 INDUSTRY_HEADER = (
@@ -101,11 +102,6 @@ def run_all_reports(prices: DataFrame, listings: DataFrame, output_dir: str, sta
     return spark.createDataFrame(counts, "report int, rows bigint")
 
 
-def accepted_rows_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed rows of every accepted line in a folder of delivered CSV files."""
-    return delivered.parse_price_lines(delivered.read_delivered_files(spark, folder))
-
-
 def quarantine_rejected(spark: SparkSession, lines: DataFrame, path: str) -> None:
     """Set rejected lines aside, with file, line number, text and reason, as Parquet."""
     delivered.rejected_price_lines(lines).write.mode("overwrite").parquet(path)
@@ -138,7 +134,7 @@ def trend_groups_csv_report(spark: SparkSession, input_dir: str, output_dir: str
     """Report 3 from delivered CSV files."""
     lines = delivered.read_delivered_files(spark, input_dir)
     quarantine_rejected(spark, lines, f"{output_dir.rstrip('/')}/rejected")
-    rows = delivered.parse_price_lines(lines).filter(F.col("date") >= F.lit("2000-01-01").cast("date"))
+    rows = filter_min_year(delivered.parse_price_lines(lines), trends.START_YEAR)
     changes = trends.yearly_changes_from_summary(ticker_year_summary(rows))
     report = trends.trend_groups(trends.trend_windows(changes))
     stored = save_table(report, "trend_groups_csv_report")

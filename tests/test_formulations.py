@@ -42,6 +42,8 @@ def test_csv_round_trips(spark, sf001, scratch):
     extra = merged.filter(F.col("ticker") == merged.first().ticker)
     csv_files.csv_append(extra, path)
     assert spark_rows(csv_files.csv_scan_typed(spark, path)) == spark_rows(merged.unionAll(extra))
+    text = csv_files.csv_scan_text(spark, path)
+    assert dict(text.dtypes)["close"] == "string" and text.count() == merged.count() + extra.count()
     quoted = os.path.join(scratch, "quoted")
     csv_files.csv_sink_quoted(merged.select("ticker", "name"), quoted)
     line = spark.read.text(quoted).first().value
