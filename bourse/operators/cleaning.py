@@ -9,7 +9,7 @@ listings on the exact ticker text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.functions.expressions import null_if_spelled
@@ -31,81 +31,87 @@ def _any_null(columns) -> Column:
     return cond
 
 
-def company_donors(listings: DataFrame) -> DataFrame:
-    """Per company name, the sector and industry a missing value is filled from.
+def backfill_by_company(spelled: DataFrame) -> DataFrame:
+    """Fill a missing sector or industry from another listing of the same company name.
 
     The donor for a column is the same-name row with the smallest ticker that
     has a sector and a value in that column (the value breaks ties between rows
-    of one ticker). Input must already have NULL spellings read as NULL.
+    of one ticker). Present values are never overwritten; a NULL name matches
+    nothing. Input must already have NULL spellings read as NULL. The donors come
+    from windows over each company name: one small shuffle, no join.
     """
-    return (
-        listings.filter(F.col("name").isNotNull() & F.col("sector").isNotNull())
-        .groupBy("name")
-        .agg(
-            F.min_by("sector", F.struct("ticker", "sector")).alias("_donor_sector"),
-            F.min_by(
-                "industry",
-                F.when(F.col("industry").isNotNull(), F.struct("ticker", "industry")),
-            ).alias("_donor_industry"),
-        )
+    everything = Window.unboundedPreceding, Window.unboundedFollowing
+    by_name = Window.partitionBy("name")
+    named = F.col("name").isNotNull()
+    has_sector = named & F.col("sector").isNotNull()
+    donor_sector = F.first(F.when(has_sector, F.col("sector")), ignorenulls=True).over(
+        by_name.orderBy("ticker", "sector").rowsBetween(*everything)
     )
-
-
-def backfill_by_company(listings: DataFrame) -> DataFrame:
-    """Fill a missing sector or industry from another listing of the same company name.
-
-    Present values are never overwritten; a NULL name matches nothing.
-    """
-    filled = listings.join(company_donors(listings), "name", "left")
-    return filled.select(
+    donor_industry = F.first(
+        F.when(has_sector & F.col("industry").isNotNull(), F.col("industry")), ignorenulls=True
+    ).over(by_name.orderBy("ticker", "industry").rowsBetween(*everything))
+    return spelled.select(
         "ticker",
         "exchange",
         "name",
-        F.coalesce("sector", "_donor_sector").alias("sector"),
-        F.coalesce("industry", "_donor_industry").alias("industry"),
+        F.coalesce("sector", F.when(named, donor_sector)).alias("sector"),
+        F.coalesce("industry", F.when(named, donor_industry)).alias("industry"),
+        *[c for c in spelled.columns if c not in LISTING_COLUMNS],
     )
 
 
+def flagged_listings(listings: DataFrame) -> DataFrame:
+    """Listings after NULL spellings and backfill, with three flags.
+
+    ``_had_null``: a NULL before backfill; ``_incomplete``: still a NULL after
+    it; ``_bad``: some row of the same ticker is incomplete. The flag comes from
+    a window over each ticker, so the whole cleaning takes two small shuffles.
+    """
+    spelled = read_null_spellings(listings.select(*LISTING_COLUMNS))
+    filled = backfill_by_company(spelled.withColumn("_had_null", _any_null(LISTING_COLUMNS)))
+    filled = filled.withColumn("_incomplete", _any_null(LISTING_COLUMNS))
+    return filled.withColumn("_bad", F.max("_incomplete").over(Window.partitionBy("ticker")))
+
+
 def filled_listings(listings: DataFrame) -> DataFrame:
     """Listings with NULL spellings read and backfill applied, incomplete rows kept."""
-    return backfill_by_company(read_null_spellings(listings.select(*LISTING_COLUMNS)))
+    return flagged_listings(listings).select(*LISTING_COLUMNS)
 
 
 def clean_listings(listings: DataFrame) -> DataFrame:
     """Listings after NULL spellings and backfill, minus rows still holding a NULL."""
-    return filled_listings(listings).filter(~_any_null(LISTING_COLUMNS))
+    return flagged_listings(listings).filter(~F.col("_incomplete")).select(*LISTING_COLUMNS)
 
 
 def bad_tickers(listings: DataFrame) -> DataFrame:
     """Distinct tickers of listing rows that stay incomplete after backfill."""
     return (
-        filled_listings(listings)
-        .filter(_any_null(LISTING_COLUMNS) & F.col("ticker").isNotNull())
+        flagged_listings(listings)
+        .filter(F.col("_incomplete") & F.col("ticker").isNotNull())
         .select("ticker")
         .distinct()
     )
 
 
 def incomplete_listing_rows(listings: DataFrame) -> DataFrame:
-    """Rows holding a NULL after spellings, with completed = whether backfill fills them."""
+    """Rows holding a NULL after spellings, shown as read, with completed = whether
+    backfill fills them."""
     spelled = read_null_spellings(listings.select(*LISTING_COLUMNS))
-    rows = spelled.filter(_any_null(LISTING_COLUMNS)).join(
-        company_donors(spelled), "name", "left"
-    )
-    completed = (
-        F.col("ticker").isNotNull()
-        & F.col("exchange").isNotNull()
-        & F.col("name").isNotNull()
-        & F.coalesce("sector", "_donor_sector").isNotNull()
-        & F.coalesce("industry", "_donor_industry").isNotNull()
+    rows = spelled.select("*", *[F.col(c).alias(f"_read_{c}") for c in ("sector", "industry")])
+    filled = backfill_by_company(rows.withColumn("_had_null", _any_null(LISTING_COLUMNS)))
+    return filled.filter("_had_null").select(
+        "ticker",
+        "exchange",
+        "name",
+        F.col("_read_sector").alias("sector"),
+        F.col("_read_industry").alias("industry"),
+        (~_any_null(LISTING_COLUMNS)).alias("completed"),
     )
-    return rows.select(*LISTING_COLUMNS, completed.alias("completed"))
 
 
 def listing_dimension(listings: DataFrame) -> DataFrame:
     """Kept listing rows whose ticker is not bad: the rows prices are joined with."""
-    kept = clean_listings(listings)
-    return kept.join(bad_tickers(listings), "ticker", "left_anti")
+    return flagged_listings(listings).filter(~F.col("_bad")).select(*LISTING_COLUMNS)
 
 
 def clean_prices(prices: DataFrame, listings: DataFrame) -> DataFrame:
