@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bourse.operators import cleaning
 from bourse.operators.joins import bounded_broadcast
-from bourse.operators.quantiles import interpolated_quantiles
+from bourse.operators.quantiles import interpolated_quantiles, value_counts
 from bourse.operators.ticker_year import ticker_year_summary
 from bourse.schema import FEED_COLUMNS, LISTING_COLUMNS, NUMERIC_PRICE_COLUMNS
 
@@ -42,21 +42,30 @@ def null_counts(listings: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def describe_numeric(prices: DataFrame, columns=NUMERIC_PRICE_COLUMNS) -> DataFrame:
-    """n, mean, sample deviation, min, interpolated quartiles and max per numeric column."""
-    cells = _long_form(prices, columns, "double").filter(F.col("value").isNotNull())
-    moments = cells.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
+    """n, mean, sample deviation, min, interpolated quartiles and max per numeric column.
+
+    The cells are counted once per distinct (column, value) and that table is
+    checkpointed; the moments (mean, then the sum of squared deviations from it)
+    and the quartiles are both computed from it, so the price rows are read once.
+    """
+    cells = _long_form(prices, columns, "double")
+    counts = value_counts(cells, "column_name").checkpoint()
+    c, v = F.col("_c"), F.col("value")
+    means = counts.groupBy("column_name").agg(
+        F.sum("_c").alias("n"),
+        (F.sum(v * c) / F.sum("_c")).alias("mean"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    quartiles = interpolated_quantiles(cells, (0.25, 0.5, 0.75), key="column_name").select(
+    spread = counts.join(means.select("column_name", F.col("mean").alias("_mean")), "column_name").groupBy(
+        "column_name"
+    ).agg(F.sum(c * (v - F.col("_mean")) * (v - F.col("_mean"))).alias("_ss"))
+    quartiles = interpolated_quantiles(cells, (0.25, 0.5, 0.75), key="column_name", counts=counts).select(
         "column_name", F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75")
     )
-    return moments.join(quartiles, "column_name").select(
-        "column_name", "n", "mean",
-        F.when(F.col("n") >= 2, F.col("std")).alias("std"),
+    std = F.when(F.col("n") >= 2, F.sqrt(F.col("_ss") / (F.col("n") - 1)))
+    return means.join(spread, "column_name").join(quartiles, "column_name").select(
+        "column_name", F.col("n").cast("bigint").alias("n"), "mean", std.alias("std"),
         "min", "p25", "p50", "p75", "max",
     )
 

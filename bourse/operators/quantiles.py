@@ -15,9 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def value_ranks(values: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
-    """Per distinct (key, value): its count and the 0-based rank range [first_rank, last_rank]."""
-    counts = values.filter(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
+def value_counts(values: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
+    """Per distinct non-NULL (key, value): how often it occurs, as column ``_c``."""
+    return values.filter(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
+
+
+def value_ranks(counts: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
+    """Per distinct (key, value) of ``value_counts``: its count and the 0-based rank
+    range [first_rank, last_rank]."""
     ranged = counts.repartitionByRange(key, value).withColumn("_part", F.spark_partition_id())
     local = Window.partitionBy("_part", key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     ranged = ranged.withColumn("_local_end", F.sum("_c").over(local))
@@ -37,11 +42,18 @@ def value_ranks(values: DataFrame, key: str = "key", value: str = "value") -> Da
 
 
 def interpolated_quantiles(
-    values: DataFrame, probabilities: Sequence[float], key: str = "key", value: str = "value"
+    values: DataFrame,
+    probabilities: Sequence[float],
+    key: str = "key",
+    value: str = "value",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Per key: n and one column q{i} per probability, interpolated linearly between
-    sorted values at position p * (n - 1) from 0 (the pandas/NumPy default)."""
-    ranks = value_ranks(values, key, value)
+    sorted values at position p * (n - 1) from 0 (the pandas/NumPy default).
+
+    ``counts`` may pass in an already computed ``value_counts`` of ``values``.
+    """
+    ranks = value_ranks(value_counts(values, key, value) if counts is None else counts, key, value)
     n = ranks.groupBy(key).agg(F.sum("count").alias("n"))
     joined = ranks.join(n, key)
     aggs = []
