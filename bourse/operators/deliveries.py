@@ -25,7 +25,7 @@ def bar_versions(prices: DataFrame) -> DataFrame:
     )
 
 
-def _winner_order():
+def winner_order():
     # Latest delivery, then the largest close, volume, open, adj_close, low, high (NULL lowest).
     return F.struct("loaded_at", "close", "volume", "open", "adj_close", "low", "high")
 
@@ -34,7 +34,7 @@ def latest_price_bars(prices: DataFrame) -> DataFrame:
     """One row per (ticker, date): the latest delivered version, with delivery counts."""
     versions = bar_versions(prices)
     per_bar = versions.groupBy("ticker", "date").agg(
-        F.max_by(F.struct(*BAR_VALUE_COLUMNS, "loaded_at"), _winner_order()).alias("_w"),
+        F.max_by(F.struct(*BAR_VALUE_COLUMNS, "loaded_at"), winner_order()).alias("_w"),
         F.min("first_loaded_at").alias("first_loaded_at"),
         F.sum("deliveries").alias("deliveries"),
         F.count(F.lit(1)).alias("versions"),
@@ -57,7 +57,7 @@ def latest_feed(prices: DataFrame) -> DataFrame:
     per-ticker-year aggregate on top reuses that shuffle's partitioning.
     """
     per_bar = prices.groupBy("ticker", "date").agg(
-        F.max_by(F.struct(*BAR_VALUE_COLUMNS, "loaded_at"), _winner_order()).alias("_w")
+        F.max_by(F.struct(*BAR_VALUE_COLUMNS, "loaded_at"), winner_order()).alias("_w")
     )
     return per_bar.select(
         "ticker", *[F.col(f"_w.{c}").alias(c) for c in BAR_VALUE_COLUMNS], "date", F.col("_w.loaded_at").alias("loaded_at")
@@ -115,12 +115,14 @@ def upsert_price_deliveries(prices: DataFrame, accepted_lines: DataFrame) -> Dat
     """Merge delivered lines into the price table: per (ticker, date) the latest delivery wins.
 
     On equal delivery times a line beats a table row; lines are then ordered by
-    file name and line number, table rows by close and volume (largest wins).
+    file name and line number, table rows by close and volume (largest wins,
+    then the other values, so the choice never depends on row order).
     deliveries counts every candidate of the key, repeats included.
     """
     c = upsert_candidates(prices, accepted_lines)
     order = F.struct(
-        "updated_at", F.col("source") == "line", "_file", "_line", "close", "volume"
+        "updated_at", F.col("source") == "line", "_file", "_line",
+        "close", "volume", "open", "adj_close", "low", "high",
     )
     per_bar = c.groupBy("ticker", "date").agg(
         F.max_by(F.struct(*BAR_VALUE_COLUMNS, "updated_at", "source"), order).alias("_w"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bourse.operators import industry, trends, yearly
+from bourse.operators.deliveries import winner_order
 from bourse.operators.cleaning import listing_dimension
 from bourse.plans.refresh import overwrite_partitions
 from bourse.plans.storage import save_table
@@ -65,9 +66,8 @@ LATEST_SCHEMA = (
 
 
 def latest_bars_stream(prices: DataFrame) -> DataFrame:
-    order = F.struct("loaded_at", "close", "volume")
     agg = prices.groupBy("ticker", "date").agg(
-        F.max_by(F.struct(*BAR_VALUE_COLUMNS, "loaded_at"), order).alias("_w"),
+        F.max_by(F.struct(*BAR_VALUE_COLUMNS, "loaded_at"), winner_order()).alias("_w"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.count(F.lit(1)).alias("deliveries"),
     )
