@@ -167,9 +167,14 @@ def ticker_history_gaps(prices: DataFrame) -> DataFrame:
 
 
 def ticker_row_counts(prices: DataFrame) -> DataFrame:
-    """Rows per ticker and their share of all rows."""
-    total = prices.count()
-    return prices.groupBy("ticker").agg(F.count(F.lit(1)).alias("rows")).select(
+    """Rows per ticker and their share of all rows, in one pass over the price rows.
+
+    The per-ticker counts (one row per ticker) are checkpointed and the total
+    is summed from them, so the price rows are read once.
+    """
+    per_ticker = prices.groupBy("ticker").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    total = per_ticker.agg(F.sum("rows")).first()[0]
+    return per_ticker.select(
         "ticker", "rows", (F.col("rows") / F.lit(float(total) if total else None)).alias("share")
     )
 
@@ -236,7 +241,7 @@ def approx_price_quantiles(prices: DataFrame, accuracy: int = 10_000) -> DataFra
 
 
 def heavy_tickers(prices: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Tickers holding at least ``min_share`` of all rows, in one aggregation pass.
+    """Tickers holding at least ``min_share`` of all rows, in one pass over the rows.
 
     Counts are combined per task before the shuffle, so the pass moves one row
     per ticker and task; the shares are exact, well inside any estimate bound.
