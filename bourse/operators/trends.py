@@ -163,23 +163,25 @@ def maximal_trend_runs(changes: DataFrame, min_years: int = WINDOW_YEARS, min_ti
 def ticker_trend_partners(groups: DataFrame) -> DataFrame:
     """Ordered pairs of distinct tickers sharing at least one trend, with counts and year span.
 
-    The result is inherently one row per pair of co-members, so it grows with
-    the square of the largest trend; it is built by an equi-join on the trend
-    key followed by one aggregate per pair.
+    Trends are first combined per identical member list (how many, earliest
+    first year, latest last year), so a pair of share classes that moves
+    together for years is paired once, not once per trend. Pairs are then made
+    per member list by an equi-join on the list and combined per pair. The
+    result itself is one row per pair of co-members, so it grows with the
+    square of the largest trend.
     """
-    members = groups.select(
-        "years", "pct_changes", F.explode("tickers").alias("ticker")
-    )
-    partners = members.select(
-        "years", "pct_changes", F.col("ticker").alias("partner")
-    )
-    pairs = members.join(partners, ["years", "pct_changes"]).filter(
-        F.col("ticker") != F.col("partner")
-    )
+    lists = groups.groupBy("tickers").agg(
+        F.count(F.lit(1)).alias("_trends"),
+        F.min(F.col("years")[0]).alias("_first"),
+        F.max(F.element_at("years", -1)).alias("_last"),
+    )
+    members = lists.select("tickers", "_trends", "_first", "_last", F.explode("tickers").alias("ticker"))
+    partners = lists.select("tickers", F.explode("tickers").alias("partner"))
+    pairs = members.join(partners, "tickers").filter(F.col("ticker") != F.col("partner"))
     return pairs.groupBy("ticker", "partner").agg(
-        F.count(F.lit(1)).alias("shared_trends"),
-        F.min(F.col("years")[0]).cast("int").alias("first_year"),
-        F.max(F.element_at("years", -1)).cast("int").alias("last_year"),
+        F.sum("_trends").alias("shared_trends"),
+        F.min("_first").cast("int").alias("first_year"),
+        F.max("_last").cast("int").alias("last_year"),
     )
 
 

@@ -251,3 +251,30 @@ def test_unique_days_path_equals_general_path(spark, odd):
     assert spark_rows(trends.similar_trend_groups(feed, listings, unique_days=True)) == spark_rows(
         trends.similar_trend_groups(feed, listings)
     )
+
+
+def test_ticker_trend_partners_brute_force(spark):
+    import random
+
+    # Made-up trends: random member lists over a small ticker pool, many repeated lists.
+    rng = random.Random(5)
+    pool = [f"T{i}" for i in range(12)]
+    rows = []
+    for start in range(2000, 2016):
+        for _ in range(6):
+            members = sorted(rng.sample(pool, rng.choice([2, 2, 3, 5])))
+            changes = [float(rng.randint(-3, 3)) for _ in range(3)]
+            rows.append((members, [start, start + 1, start + 2], changes))
+    groups = spark.createDataFrame(rows, "tickers array<string>, years array<int>, pct_changes array<double>")
+    groups = groups.dropDuplicates(["years", "pct_changes"])
+    expected = defaultdict(lambda: [0, 9999, 0])
+    for r in groups.collect():
+        for a in r.tickers:
+            for b in r.tickers:
+                if a != b:
+                    e = expected[(a, b)]
+                    e[0] += 1
+                    e[1] = min(e[1], r.years[0])
+                    e[2] = max(e[2], r.years[-1])
+    got = {(r.ticker, r.partner): [r.shared_trends, r.first_year, r.last_year] for r in trends.ticker_trend_partners(groups).collect()}
+    assert got == dict(expected)
