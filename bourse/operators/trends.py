@@ -212,3 +212,24 @@ def shared_trend_counts(windows: DataFrame, min_tickers: int = MIN_TICKERS) -> D
 def keep_shared_trends(windows: DataFrame, min_tickers: int = MIN_TICKERS) -> DataFrame:
     """Windows whose trend is held by at least ``min_tickers`` tickers (a semi-join)."""
     return windows.join(shared_trend_counts(windows, min_tickers), ["years", "pct_changes"], "left_semi")
+
+
+def trend_group_stability(groups: DataFrame) -> DataFrame:
+    """Per first year of the window: how many trend groups there are and how many
+    persist, i.e. whose exact member set also forms a trend in the window that
+    starts one year later.
+    """
+    starts = groups.select("tickers", F.col("years")[0].alias("start_year")).distinct()
+    later = starts.select("tickers", (F.col("start_year") - 1).alias("start_year"), F.lit(True).alias("_next"))
+    flagged = groups.select("tickers", F.col("years")[0].alias("start_year")).join(
+        later, ["tickers", "start_year"], "left"
+    )
+    return flagged.groupBy("start_year").agg(
+        F.count(F.lit(1)).alias("groups"),
+        F.count_if(F.col("_next").isNotNull()).alias("persisting"),
+    ).select(
+        F.col("start_year").cast("int").alias("start_year"),
+        "groups",
+        "persisting",
+        (F.col("persisting") / F.col("groups")).alias("persisting_share"),
+    )

@@ -431,3 +431,8 @@ def sector_yearly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker-year, report 1's change on first versus latest deliveries, and the revised bars."""
     return deliveries.price_revision_impact(tables.stock_prices(spark, data_dir))
+
+
+def trend_group_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window start year, how many report 3 groups persist into the window a year later."""
+    return trends.trend_group_stability(similar_trend_groups(spark, data_dir))
