@@ -71,3 +71,22 @@ def test_stream_restart_counts_each_row_once(spark, scratch):
     assert got[("AAA", dt.datetime(2001, 12, 28))][2] == 15.0
     assert got[("AAA", dt.datetime(2001, 12, 28))][-1] == 2
     assert len(got) == 3
+
+
+def test_late_bar_counts_boundaries(spark, scratch):
+    # Made-up deliveries around the three-day boundary of 2001-01-02 (midnight UTC).
+    day = dt.date(2001, 1, 2)
+    loaded = [
+        dt.datetime(2001, 1, 3, 22, 0),        # next evening: on time, 1 day
+        dt.datetime(2001, 1, 5, 0, 0),         # exactly three days: on time
+        dt.datetime(2001, 1, 5, 0, 0, 1),      # one second later: late, 3 days
+        dt.datetime(2003, 6, 1, 12, 0),        # years later: late
+    ]
+    rows = [("AAA", 1.0, 1.0, 1.0, 1.0, 1.0, 1, day, t) for t in loaded]
+    source = os.path.join(scratch, "late")
+    spark.createDataFrame(rows, FEED).write.parquet(source)
+    got = feeds.streaming_late_bar_counts(spark, source, "t_late_counts", os.path.join(scratch, "cp")).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r.ticker, r.year, r.rows, r.late_rows) == ("AAA", 2001, 4, 2)
+    assert r.max_delay_days == (dt.date(2003, 6, 1) - day).days
