@@ -90,3 +90,31 @@ def test_late_bar_counts_boundaries(spark, scratch):
     r = got[0]
     assert (r.ticker, r.year, r.rows, r.late_rows) == ("AAA", 2001, 4, 2)
     assert r.max_delay_days == (dt.date(2003, 6, 1) - day).days
+
+
+def test_refresh_leaves_untouched_years_unwritten(spark, sf001):
+    from bourse.plans.storage import table_location
+
+    prices, listings = tables.stock_prices(spark, sf001), tables.listings(spark, sf001)
+    refresh.store_report(yearly.yearly_stock_stats(prices, listings), "t_refresh_grain", "year")
+    folder = table_location(spark, "t_refresh_grain").replace("file:", "")
+
+    def files():
+        out = {}
+        for part in os.listdir(folder):
+            if part.startswith("year="):
+                for name in os.listdir(os.path.join(folder, part)):
+                    path = os.path.join(folder, part, name)
+                    out[(part, name)] = os.stat(path).st_mtime_ns
+        return out
+
+    before = files()
+    batch = prices.filter(F.year("date") == 2005)
+    refresh.refresh_yearly_stats("t_refresh_grain", prices, batch, listings)
+    after = files()
+    untouched = {k: v for k, v in before.items() if k[0] != "year=2005"}
+    assert untouched and all(after.get(k) == v for k, v in untouched.items())
+    assert {k for k in after if k[0] == "year=2005"} != {k for k in before if k[0] == "year=2005"}
+    assert spark_rows(spark.table("t_refresh_grain").select(*yearly.yearly_stock_stats(prices, listings).columns)) == spark_rows(
+        yearly.yearly_stock_stats(prices, listings)
+    )
