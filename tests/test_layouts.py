@@ -34,11 +34,14 @@ def two(x) -> str:
     return "" if x is None else f"{x:.2f}"
 
 
-@pytest.fixture(scope="module")
-def reports(spark, sf001):
-    y = jobs.yearly_stock_stats(spark, sf001)
-    i = jobs.industry_yearly_report(spark, sf001)
-    t = jobs.similar_trend_groups(spark, sf001)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def reports(request, spark, data_root):
+    import os
+
+    folder = os.path.join(data_root, request.param)
+    y = jobs.yearly_stock_stats(spark, folder)
+    i = jobs.industry_yearly_report(spark, folder)
+    t = jobs.similar_trend_groups(spark, folder)
     ys = sorted(y.collect(), key=lambda r: (r.ticker, r.year, r.name))
     is_ = sorted(
         i.collect(),
