@@ -216,6 +216,21 @@ def daily_year_context(prices: DataFrame) -> DataFrame:
     )
 
 
+def running_last_close(prices: DataFrame) -> DataFrame:
+    """Every row with a close, with the close of its ticker's latest day up to that row.
+
+    The running frame of a date ordering ends with the row's own day, so the
+    value is that day's close; a day delivered more than once takes its largest
+    close, the same rule as the year's last close, so on a year's last day it
+    equals ``year_last_close``. The day closes are a partially combined
+    aggregate joined back on (ticker, date): a hot day is split across tasks by
+    the skew join instead of being buffered whole by one window task.
+    """
+    rows = prices.filter(F.col("close").isNotNull())
+    day_close = rows.groupBy("ticker", "date").agg(F.max("close").alias("running_last_close"))
+    return rows.join(day_close, ["ticker", "date"]).select(*FEED_COLUMNS, "running_last_close")
+
+
 def preview_rows(prices: DataFrame, n: int = 5) -> DataFrame:
     """The first n rows in a fixed total order (all columns ascending, NULLs first)."""
     order = [F.col(c).asc_nulls_first() for c in ("ticker", "date", "loaded_at", "open", "close", "adj_close", "low", "high", "volume")]

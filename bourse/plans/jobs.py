@@ -247,6 +247,11 @@ def daily_year_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.daily_year_context(tables.stock_prices(spark, data_dir))
 
 
+def running_last_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price row with the close of its ticker's latest day so far."""
+    return profiling.running_last_close(tables.stock_prices(spark, data_dir))
+
+
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five price rows in a fixed total order."""
     return profiling.preview_rows(tables.stock_prices(spark, data_dir))

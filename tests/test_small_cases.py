@@ -174,3 +174,48 @@ def test_null_report_before_and_after_backfill(spark):
     got = {(r.stage, r.column_name): r.nulls for r in listing_null_report(lst).collect()}
     assert got[("before_backfill", "sector")] == 2 and got[("after_backfill", "sector")] == 1
     assert got[("before_backfill", "ticker")] == 0
+
+
+def test_running_last_close_takes_the_days_largest_close(spark):
+    from bourse.operators import profiling
+
+    p = prices(spark, [
+        ("AAA", "2001-01-02", 10.0, 1, 50, 1),
+        ("AAA", "2001-01-02", 8.0, 1, 50, 1),
+        ("AAA", "2001-03-05", 9.0, 1, 50, 1),
+        ("AAA", "2001-12-28", 12.0, 1, 50, 1),
+        ("AAA", "2001-12-28", 16.0, 1, 50, 1),
+        ("BBB", "2001-12-28", 3.0, 1, 50, 1),
+    ]).unionByName(
+        # A row without a close is left out, as in every per-day profile.
+        spark.createDataFrame([("AAA", None, None, None, 1.0, 2.0, 5, d("2001-06-01"), LOADED)], FEED)
+    )
+    got = sorted((r.ticker, str(r.date), r.close, r.running_last_close) for r in profiling.running_last_close(p).collect())
+    assert got == [
+        ("AAA", "2001-01-02", 8.0, 10.0),
+        ("AAA", "2001-01-02", 10.0, 10.0),
+        ("AAA", "2001-03-05", 9.0, 9.0),
+        ("AAA", "2001-12-28", 12.0, 16.0),
+        ("AAA", "2001-12-28", 16.0, 16.0),
+        ("BBB", "2001-12-28", 3.0, 3.0),
+    ]
+
+
+def test_running_last_close_ends_the_year_on_its_last_close(spark, odd):
+    from pyspark.sql import functions as F
+
+    from bourse.operators import profiling
+    from bourse.sources import tables
+
+    feed = tables.stock_prices(spark, odd)
+    running = profiling.running_last_close(feed)
+    context = profiling.daily_year_context(feed)
+    assert running.count() == context.count()
+    last_days = context.groupBy("ticker", F.year("date").alias("year")).agg(
+        F.max("date").alias("date"), F.first("year_last_close").alias("year_last_close")
+    )
+    mismatched = (
+        running.join(last_days, ["ticker", "date"])
+        .filter(F.col("running_last_close") != F.col("year_last_close"))
+    )
+    assert mismatched.count() == 0
