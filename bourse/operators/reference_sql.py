@@ -30,6 +30,7 @@ _CHAINS = {
     "ticker_trend_partners": ("merged_rows", "ticker_changes"),
     "parameterized_trend_groups": ("merged_rows", "ticker_changes"),
     "trend_group_stability": ("merged_rows", "ticker_changes"),
+    "sector_trend_groups": ("merged_rows", "ticker_changes"),
     "incomplete_listing_rows": ("merged_rows",),
     "ticker_names": ("merged_rows",),
     "null_counts": ("merged_rows",),

@@ -100,6 +100,30 @@ def similar_trend_groups(
     return order_trend_groups(trend_groups(trend_windows(changes, length, calendar), min_tickers))
 
 
+def sector_trend_groups(
+    changes: DataFrame, listings: DataFrame, length: int = WINDOW_YEARS, min_tickers: int = MIN_TICKERS
+) -> DataFrame:
+    """Report 3 within each sector: tickers of one sector with equal changes over
+    the same consecutive calendar years, ordered by sector, tickers and years.
+
+    A move shared inside a sector but not across sectors shows here and not in
+    the market-wide report's larger groups. A ticker listed under several
+    sectors takes part in each (a NULL sector is a group of its own). The
+    distinct (ticker, sector) pairs are broadcast only when the listing master
+    is proven small.
+    """
+    sectors = listing_dimension(listings).select("ticker", "sector").distinct()
+    windows = trend_windows(changes, length).join(bounded_broadcast(sectors, listings.count()), "ticker")
+    groups = windows.groupBy("sector", "years", "pct_changes").agg(
+        F.sort_array(F.collect_set("ticker")).alias("tickers")
+    )
+    return (
+        groups.filter(F.size("tickers") >= min_tickers)
+        .select("sector", "tickers", "years", "pct_changes")
+        .orderBy("sector", "tickers", "years")
+    )
+
+
 def trend_groups_any_years(windows: DataFrame, min_tickers: int = MIN_TICKERS) -> DataFrame:
     """Match on the changes alone, whatever the years.
 

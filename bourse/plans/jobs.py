@@ -85,6 +85,11 @@ def similar_trend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.similar_trend_groups(tables.stock_prices(spark, data_dir), tables.listings(spark, data_dir))
 
 
+def sector_trend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report 3 within each sector: same-sector tickers with equal changes over the same three years."""
+    return trends.sector_trend_groups(_changes(spark, data_dir), tables.listings(spark, data_dir))
+
+
 def similar_trend_groups_present_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 3 with windows over each ticker's next present years, jumping missing years."""
     windows = trends.trend_windows(_changes(spark, data_dir), calendar=False)

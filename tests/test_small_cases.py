@@ -219,3 +219,26 @@ def test_running_last_close_ends_the_year_on_its_last_close(spark, odd):
         .filter(F.col("running_last_close") != F.col("year_last_close"))
     )
     assert mismatched.count() == 0
+
+
+def test_sector_trend_groups_stay_inside_sectors(spark):
+    # AAA and BBB share a sector and a trend; CCC has the same trend in another
+    # sector, DDD is listed under both sectors.
+    rows = []
+    for t in ("AAA", "BBB", "CCC", "DDD"):
+        for y in (2001, 2002, 2003):
+            rows += [(t, f"{y}-01-02", 10.0, 1, 50, 1), (t, f"{y}-12-28", 11.0, 1, 50, 1)]
+    p = prices(spark, rows)
+    lst = listings(spark, [
+        ("AAA", "NYSE", "A CO", "TECH", "TOOLS"),
+        ("BBB", "NYSE", "B CO", "TECH", "TOOLS"),
+        ("CCC", "NYSE", "C CO", "ENERGY", "OIL"),
+        ("DDD", "NYSE", "D CO", "TECH", "TOOLS"),
+        ("DDD", "NASDAQ", "D CO", "ENERGY", "OIL"),
+    ])
+    changes = trends.yearly_changes(p, lst)
+    got = [(r.sector, r.tickers, r.years) for r in trends.sector_trend_groups(changes, lst).collect()]
+    assert got == [
+        ("ENERGY", ["CCC", "DDD"], [2001, 2002, 2003]),
+        ("TECH", ["AAA", "BBB", "DDD"], [2001, 2002, 2003]),
+    ]
