@@ -106,8 +106,9 @@ def sector_trend_groups(
     """Report 3 within each sector: tickers of one sector with equal changes over
     the same consecutive calendar years, ordered by sector, tickers and years.
 
-    A move shared inside a sector but not across sectors shows here and not in
-    the market-wide report's larger groups. A ticker listed under several
+    Each market-wide trend is split by sector and kept where at least
+    ``min_tickers`` of its members share a sector, so a sector-wide move is told
+    apart from one that merely coincides across sectors. A ticker listed under several
     sectors takes part in each (a NULL sector is a group of its own). The
     distinct (ticker, sector) pairs are broadcast only when the listing master
     is proven small.
