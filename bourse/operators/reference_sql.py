@@ -31,6 +31,7 @@ _CHAINS = {
     "parameterized_trend_groups": ("merged_rows", "ticker_changes"),
     "trend_group_stability": ("merged_rows", "ticker_changes"),
     "sector_trend_groups": ("merged_rows", "ticker_changes"),
+    "industry_trend_groups": ("merged_rows", "ticker_changes"),
     "incomplete_listing_rows": ("merged_rows",),
     "ticker_names": ("merged_rows",),
     "null_counts": ("merged_rows",),

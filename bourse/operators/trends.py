@@ -101,27 +101,34 @@ def similar_trend_groups(
 
 
 def sector_trend_groups(
-    changes: DataFrame, listings: DataFrame, length: int = WINDOW_YEARS, min_tickers: int = MIN_TICKERS
+    changes: DataFrame,
+    listings: DataFrame,
+    length: int = WINDOW_YEARS,
+    min_tickers: int = MIN_TICKERS,
+    levels: tuple[str, ...] = ("sector",),
 ) -> DataFrame:
-    """Report 3 within each sector: tickers of one sector with equal changes over
-    the same consecutive calendar years, ordered by sector, tickers and years.
-
-    Each market-wide trend is split by sector and kept where at least
-    ``min_tickers`` of its members share a sector, so a sector-wide move is told
-    apart from one that merely coincides across sectors. A ticker listed under several
-    sectors takes part in each (a NULL sector is a group of its own). The
-    distinct (ticker, sector) pairs are broadcast only when the listing master
-    is proven small.
+    """Report 3 within each sector (or each value of the listing columns
+    ``levels``, such as sector and industry): tickers of one group with equal
+    changes over the same consecutive calendar years, ordered by the levels,
+    tickers and years.
+
+    Each market-wide trend is split by group and kept where at least
+    ``min_tickers`` of its members share a group, so a sector-wide move is told
+    apart from one that merely coincides across sectors. A ticker listed under
+    several groups takes part in each (a NULL is a group of its own). The
+    distinct (ticker, group) pairs are broadcast only when the listing master is
+    proven small.
     """
-    sectors = listing_dimension(listings).select("ticker", "sector").distinct()
-    windows = trend_windows(changes, length).join(bounded_broadcast(sectors, listings.count()), "ticker")
-    groups = windows.groupBy("sector", "years", "pct_changes").agg(
+    levels = list(levels)
+    groups_of = listing_dimension(listings).select("ticker", *levels).distinct()
+    windows = trend_windows(changes, length).join(bounded_broadcast(groups_of, listings.count()), "ticker")
+    groups = windows.groupBy(*levels, "years", "pct_changes").agg(
         F.sort_array(F.collect_set("ticker")).alias("tickers")
     )
     return (
         groups.filter(F.size("tickers") >= min_tickers)
-        .select("sector", "tickers", "years", "pct_changes")
-        .orderBy("sector", "tickers", "years")
+        .select(*levels, "tickers", "years", "pct_changes")
+        .orderBy(*levels, "tickers", "years")
     )
 
 

@@ -90,6 +90,13 @@ def sector_trend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.sector_trend_groups(_changes(spark, data_dir), tables.listings(spark, data_dir))
 
 
+def industry_trend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report 3 within each sector and industry, the grouping of report 2."""
+    return trends.sector_trend_groups(
+        _changes(spark, data_dir), tables.listings(spark, data_dir), levels=("sector", "industry")
+    )
+
+
 def similar_trend_groups_present_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 3 with windows over each ticker's next present years, jumping missing years."""
     windows = trends.trend_windows(_changes(spark, data_dir), calendar=False)

@@ -242,3 +242,23 @@ def test_sector_trend_groups_stay_inside_sectors(spark):
         ("ENERGY", ["CCC", "DDD"], [2001, 2002, 2003]),
         ("TECH", ["AAA", "BBB", "DDD"], [2001, 2002, 2003]),
     ]
+
+
+def test_industry_trend_groups_split_sectors_by_industry(spark):
+    # Four tickers with one trend: two industries of one sector, one other sector.
+    rows = []
+    for t in ("AAA", "BBB", "CCC", "DDD"):
+        for y in (2001, 2002, 2003):
+            rows += [(t, f"{y}-01-02", 10.0, 1, 50, 1), (t, f"{y}-12-28", 12.0, 1, 50, 1)]
+    lst = listings(spark, [
+        ("AAA", "NYSE", "A CO", "TECH", "TOOLS"),
+        ("BBB", "NYSE", "B CO", "TECH", "TOOLS"),
+        ("CCC", "NYSE", "C CO", "TECH", "CHIPS"),
+        ("DDD", "NYSE", "D CO", "ENERGY", "TOOLS"),
+    ])
+    changes = trends.yearly_changes(prices(spark, rows), lst)
+    got = [
+        (r.sector, r.industry, r.tickers)
+        for r in trends.sector_trend_groups(changes, lst, levels=("sector", "industry")).collect()
+    ]
+    assert got == [("TECH", "TOOLS", ["AAA", "BBB"])]
