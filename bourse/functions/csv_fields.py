@@ -14,9 +14,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field preceded by its separating comma (a comma is prepended to the line).
-_FIELD = r',("(?:[^"]|"")*(?:"[^,]*)?|[^",][^,]*|)'
+# Runs are matched possessively: the regex engine then needs no stack for long fields.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+(?:"[^,]*+)?|[^",][^,]*+|)'
 # A quoted field: the quoted content, then whatever follows the closing quote.
-_QUOTED = r'^"((?:[^"]|"")*)(?:"(.*))?$'
+_QUOTED = r'^"([^"]*+(?:""[^"]*+)*+)(?:"(.*))?$'
 
 
 def strip_one_cr(line: Column) -> Column:

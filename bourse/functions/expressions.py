@@ -39,20 +39,24 @@ def shortest_decimal(x: str | Column) -> Column:
     """A double as its shortest round-trip decimal, with a fractional digit and no exponent.
 
     Spark prints doubles in scientific notation at and above 1e7 and below 1e-3
-    (for example ``1.23456789E7``). Such text is parsed exactly as a decimal,
-    printed in plain notation and trimmed of trailing zeros, so the digits are
-    never re-rounded. Magnitudes beyond 1e20 or below 1e-18 keep the
-    scientific form.
+    (for example ``1.23456789E7``). There the decimal point is moved within the
+    text, so no digit changes at any magnitude.
     """
     s = col(x).cast("string")
-    plain = s.try_cast("decimal(38,18)").cast("string")
-    plain = F.regexp_replace(F.regexp_replace(plain, "0+$", ""), r"\.$", ".0")
-    return F.when(s.contains("E") & plain.isNotNull() & (plain != "0.0"), plain).otherwise(s)
+    part = lambda group: F.regexp_extract(s, r"^(-?)([0-9])\.([0-9]*?)0*E(-?[0-9]+)$", group)
+    digits, whole = F.concat(part(2), part(3)), part(4).try_cast("int") + 1
+    zeros = lambda n: F.repeat(F.lit("0"), n)
+    plain = (
+        F.when(whole <= 0, F.concat(F.lit("0."), zeros(-whole), digits))
+        .when(whole >= F.length(digits), F.concat(digits, zeros(whole - F.length(digits)), F.lit(".0")))
+        .otherwise(F.concat(F.substring(digits, F.lit(1), whole), F.lit("."), F.substring(digits, whole + 1, F.length(digits))))
+    )
+    return F.when(s.contains("E"), F.concat(part(1), plain)).otherwise(s)
 
 
 def fixed2(x: str | Column) -> Column:
     """Two decimals, as in the console layout; NULL stays NULL."""
-    return F.format_string("%.2f", col(x))
+    return F.when(col(x).isNotNull(), F.format_string("%.2f", col(x)))
 
 
 def pad_right(text: str | Column, width: int) -> Column:

@@ -24,6 +24,12 @@ def _long_form(df: DataFrame, columns, value_type: str) -> DataFrame:
     )
 
 
+def _every_column(described: DataFrame, columns) -> DataFrame:
+    """Adds a row for each column that has no value at all."""
+    names = described.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+    return names.join(described, "column_name", "left")
+
+
 def null_counts(listings: DataFrame, prices: DataFrame) -> DataFrame:
     """NULLs per column of both tables (listing NULL spellings count), with row counts."""
     def per_table(df: DataFrame, table: str, columns) -> DataFrame:
@@ -64,8 +70,9 @@ def describe_numeric(prices: DataFrame, columns=NUMERIC_PRICE_COLUMNS) -> DataFr
         "column_name", F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75")
     )
     std = F.when(F.col("n") >= 2, F.sqrt(F.col("_ss") / (F.col("n") - 1)))
-    return means.join(spread, "column_name").join(quartiles, "column_name").select(
-        "column_name", F.col("n").cast("bigint").alias("n"), "mean", std.alias("std"),
+    described = means.join(spread, "column_name").join(quartiles, "column_name")
+    return _every_column(described, columns).select(
+        "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mean", std.alias("std"),
         "min", "p25", "p50", "p75", "max",
     )
 
@@ -76,14 +83,15 @@ def describe_categorical(listings: DataFrame) -> DataFrame:
     cells = _long_form(spelled, LISTING_COLUMNS, "string").filter(F.col("value").isNotNull())
     per_value = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("freq"))
     top = F.min_by(F.struct("value", "freq"), F.struct(-F.col("freq"), F.col("value")))
-    return per_value.groupBy("column_name").agg(
+    described = per_value.groupBy("column_name").agg(
         F.sum("freq").alias("n"),
         F.count(F.lit(1)).alias("distinct_values"),
         top.alias("_top"),
-    ).select(
+    )
+    return _every_column(described, LISTING_COLUMNS).select(
         "column_name",
-        F.col("n").cast("bigint").alias("n"),
-        "distinct_values",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
         F.col("_top.value").alias("top"),
         F.col("_top.freq").alias("freq"),
     )

@@ -23,7 +23,8 @@ def value_counts(values: DataFrame, key: str = "key", value: str = "value") -> D
 def value_ranks(counts: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
     """Per distinct (key, value) of ``value_counts``: its count and the 0-based rank
     range [first_rank, last_rank]."""
-    ranged = counts.repartitionByRange(key, value).withColumn("_part", F.spark_partition_id())
+    # Checkpointed because a second range partitioning could cut elsewhere.
+    ranged = counts.repartitionByRange(key, value).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = Window.partitionBy("_part", key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     ranged = ranged.withColumn("_local_end", F.sum("_c").over(local))
     totals = ranged.groupBy("_part", key).agg(F.sum("_c").alias("_part_total"))

@@ -99,8 +99,8 @@ def loaded_rows(spark: SparkSession, target_dir: str) -> DataFrame:
     done = _read_progress(spark, f"{base}/progress")
     if done is None:
         return spark.createDataFrame([], delivered_schema())
-    rows = spark.read.parquet(f"{base}/rows").drop("file_part")
-    return rows.join(F.broadcast(done), "file_name", "left_semi").select(*LOADED_COLUMNS)
+    rows = spark.read.schema(delivered_schema()).parquet(f"{base}/rows")
+    return rows.join(done, "file_name", "left_semi").select(*LOADED_COLUMNS)
 
 
 def delivered_schema() -> str:

@@ -38,5 +38,5 @@ def create_table_if_absent(df: DataFrame, name: str) -> DataFrame:
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
-    """Drop a stage table this library created (its files go with it)."""
+    """Drop a stage table from the catalog. Its files stay in the work folder, where the next save replaces them."""
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")

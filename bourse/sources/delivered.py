@@ -8,6 +8,7 @@ as a typed price row, or rejected with the first reason that applies.
 
 from __future__ import annotations
 
+import csv
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -59,7 +60,8 @@ def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     )
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     relative = r"^.*?\Q" + re.sub(r"^file:", "", base) + r"\E/"
-    return scan.join(splits, ["_path", "_block"]).select(
+    # One row per file split: small beside the lines, which then need no shuffle.
+    return scan.join(F.broadcast(splits), ["_path", "_block"]).select(
         F.regexp_replace("_path", relative, "").alias("file_name"),
         "received_at",
         (F.col("_offset") + F.col("_row") - F.col("_first_row") + 1).alias("line_no"),
@@ -87,7 +89,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     Rejection reasons, first that applies: field_count (not 12 fields),
     missing_ticker, bad_date, missing_date, bad_number.
     """
-    staged = split_lines(spread(lines))
+    staged = split_lines(lines)
     texts = [F.get(F.col("_values"), i).alias(f"_{c}") for i, c in enumerate(MERGED_COLUMNS)]
     staged = staged.select(
         "file_name",
@@ -130,18 +132,6 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return staged.select("file_name", "received_at", "line_no", "line", parsed)
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread lines over all cores when the input has fewer partitions than cores.
-
-    Parsing is CPU-bound; a single delivered file read as one split would
-    otherwise be parsed by one task. Inputs with enough splits are left as is.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def parse_price_lines(lines: DataFrame) -> DataFrame:
     """Accepted lines as typed merged rows, with their file, line number and arrival time."""
     return classify_lines(lines).filter(F.col("kind") == "accepted").select(
@@ -175,16 +165,18 @@ def csv_scan_strings(lines: DataFrame) -> DataFrame:
     Every line but the first and empty ones gives a row; a header repeated
     later is an ordinary row. An empty unquoted field is NULL, any other text is
     kept as is; missing trailing fields are NULL and extra fields are dropped.
-    The column names come from the first line of the files (all files share
-    the merged layout).
+    The column names come from the header of the first file by name; all files
+    share one layout. Without any header the merged layout's names are used.
     """
+    header = lines.filter("line_no = 1").agg(F.min_by("line", "file_name")).first()[0]
+    names = next(csv.reader([header.rstrip("\r")])) if header else MERGED_COLUMNS
     staged = lines.withColumn("_text", strip_one_cr(F.col("line"))).filter(
         (F.col("_text") != "") & (F.col("line_no") != 1)
     )
     staged = staged.withColumn(
         "_cells", F.transform(raw_fields(F.col("_text")), lambda r: F.when(r != "", unquote(r)))
     )
-    cols = [F.get(F.col("_cells"), i).alias(c) for i, c in enumerate(MERGED_COLUMNS)]
+    cols = [F.get(F.col("_cells"), i).alias(c) for i, c in enumerate(names)]
     return staged.select("file_name", "line_no", *cols)
 
 

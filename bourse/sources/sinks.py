@@ -11,14 +11,15 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "line_no") -> Da
 
     The sort range-partitions the rows; each partition numbers its rows from a
     monotonically increasing id, and a table of per-partition counts (one row
-    per partition) gives each partition's offset. ``order`` must be a total
-    order so that the numbering is deterministic.
+    per partition) gives each partition's offset. The sorted rows are
+    checkpointed, as a second sort could cut them into other partitions.
+    ``order`` must be a total order so that the numbering is deterministic.
     """
     ordered = df.orderBy(*order).select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_id"),
-    )
+    ).checkpoint()
     parts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
@@ -47,11 +48,9 @@ def write_lines(
         head = lines.sparkSession.createDataFrame([(header, 0)], "value string, _k int")
         for c in order:
             head = head.withColumn(c, F.lit(None).cast(body.schema[c].dataType))
-        body = head.unionByName(body)
-    if single_file:
-        out = body.repartition(1).sortWithinPartitions("_k", *order)
-    else:
-        out = body.repartitionByRange("_k", F.xxhash64("value")).sortWithinPartitions("_k")
+        # The header is the union's first partition, so it starts the first part file.
+        body = head.coalesce(1).unionByName(body)
+    out = body.repartition(1).sortWithinPartitions("_k", *order) if single_file else body
     out.select("value").write.mode("overwrite").text(path)
 
 

@@ -86,7 +86,8 @@ def test_number_rows_is_a_global_order(spark):
     "value, text",
     [(20.0, "20.0"), (-36.15, "-36.15"), (12345678.9, "12345678.9"), (1e7, "10000000.0"),
      (0.0001, "0.0001"), (-2.5e-05, "-0.000025"), (123456789012.5, "123456789012.5"), (0.5, "0.5"),
-     (1e-20, "1.0E-20"), (0.0, "0.0")],
+     (1e-20, "0." + "0" * 19 + "1"), (0.0, "0.0"), (1.2345678901234567e300, "12345678901234567" + "0" * 284 + ".0"),
+     (-1.234567890123e-300, "-0." + "0" * 299 + "1234567890123"), (0.00012345678901234567, "0.00012345678901234567")],
 )
 def test_shortest_decimal(spark, value, text):
     df = spark.createDataFrame([(value,)], "x double")
