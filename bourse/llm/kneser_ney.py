@@ -75,7 +75,7 @@ def _continuations(grams: DataFrame, order: int) -> pd.DataFrame:
     found = level[0]
     for more in level[1:]:
         found = found.unionByName(more)
-    return found.toPandas()
+    return found.toArrow().to_pandas()
 
 
 def build_model(pairs: pd.DataFrame, order: int) -> SuffixAutomaton:

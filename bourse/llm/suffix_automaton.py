@@ -31,7 +31,7 @@ class SuffixAutomaton:
 
     def __init__(self, contexts: np.ndarray, log_probs: np.ndarray, column: np.ndarray):
         order = np.argsort(contexts)
-        contexts, self._log_probs, self._column = contexts[order], log_probs[order].astype(np.float32), column.astype(np.int64)
+        contexts, self._log_probs, self._column = contexts[order], log_probs[order].astype(np.float32, copy=False), column.astype(np.int64)
         lengths = context_lengths(contexts)
         self.depth = int(lengths.max())
         width = log_probs.shape[1]

@@ -82,7 +82,7 @@ def _next_bytes(grams: DataFrame, rule: TreeRule) -> pd.DataFrame:
     pairs = stored(pairs, "next-bytes")
     least = pairs.where("context = 1").agg(F.sum("n")).first()[0] or 0
     frequent = pairs.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= rule.least_share * least)
-    return pairs.join(frequent.select("context"), "context").toPandas()
+    return pairs.join(frequent.select("context"), "context").toArrow().to_pandas()
 
 
 def _without_inner_ends(contexts: np.ndarray) -> np.ndarray:
@@ -99,7 +99,7 @@ def count_matrix(pairs: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarra
     met = np.unique(pairs["next"].to_numpy())
     column = np.full(256, len(met))
     column[met] = np.arange(len(met))
-    counts = np.zeros((len(contexts), len(met) + 1))
+    counts = np.zeros((len(contexts), len(met) + 1), np.float32)
     counts[row[:-1], column[pairs["next"].to_numpy()]] = pairs["n"].to_numpy()
     return contexts, counts, column
 
@@ -110,6 +110,10 @@ def parents(contexts: np.ndarray) -> np.ndarray:
     return np.searchsorted(contexts, (contexts & ((1 << 8 * lengths) - 1)) | (1 << 8 * lengths))
 
 
+def _parts(rows: np.ndarray, size: int = 10_000) -> list[np.ndarray]:
+    return np.split(rows, range(size, len(rows), size))
+
+
 def build_tree(pairs: pd.DataFrame, rule: TreeRule) -> SuffixAutomaton:
     """Keeps the contexts that pass the divergence test and smooths their distributions.
 
@@ -117,17 +121,15 @@ def build_tree(pairs: pd.DataFrame, rule: TreeRule) -> SuffixAutomaton:
     for N occurrences with T different next bytes; the empty context gives one
     count to every byte, so that all stay possible.
     """
-    contexts, counts, column = count_matrix(pairs)
-    total, kinds = counts.sum(axis=1, keepdims=True), (counts > 0).sum(axis=1, keepdims=True)
-    probs, up, lengths = counts / np.maximum(total, 1), parents(contexts), context_lengths(contexts)
-    seen = probs.copy()
-    probs[0] = (counts[0] + 1) / (total[0] + 256)
-    for length in range(1, rule.depth + 1):
-        at = np.flatnonzero(lengths == length)
-        probs[at] = (counts[at] + kinds[at] * probs[up[at]]) / (total[at] + kinds[at])
-    gain = (seen * np.log2(probs / probs[up])).sum(axis=1)
-    kept = gain >= rule.least_gain
-    kept[0] = True
+    contexts, probs, column = count_matrix(pairs)
+    up, lengths = parents(contexts), context_lengths(contexts)
+    probs[0] = (probs[0] + 1) / (probs[0].sum() + 256)
+    kept = lengths == 0
+    for at in (part for n in range(1, rule.depth + 1) for part in _parts(np.flatnonzero(lengths == n))):
+        counts, shorter = probs[at], probs[up[at]]
+        total, kinds = counts.sum(axis=1, keepdims=True), (counts > 0).sum(axis=1, keepdims=True)
+        probs[at] = (counts + kinds * shorter) / (total + kinds)
+        kept[at] = (counts / total * np.log2(probs[at] / shorter)).sum(axis=1) >= rule.least_gain
     for length in range(1, rule.depth + 1):
         plainer = np.flatnonzero((lengths == length) & ~kept)
         probs[plainer] = probs[up[plainer]]
@@ -183,7 +185,7 @@ def score_documents(
     words = counts.where(F.col("kind") == WORD)
     total, distinct, ends = words.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("code") == END_OF_TEXT, F.col("n")))).first()
     total, ends = total or 0, ends or 0
-    common = words.where((F.col("n") >= common_share * total) & (F.col("code") != END_OF_TEXT)).select("code", "n").toPandas().sort_values("code")
+    common = words.where((F.col("n") >= common_share * total) & (F.col("code") != END_OF_TEXT)).select("code", "n").toArrow().to_pandas().sort_values("code")
     shared = context.broadcast((common["code"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
     tree = context.broadcast(build_tree(_next_bytes(counts.where(F.col("kind") == GRAM), rule), rule))
 
