@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.llm.stored import stored
+from bourse.llm.words import slices
 from bourse.operators.joins import bounded_broadcast
 
 ARC_FIELDS = {
@@ -116,10 +117,11 @@ def _warc_record(row: dict) -> bytes:
 
 def _compose(batches):
     for batch in batches:
-        yield pa.RecordBatch.from_arrays([pa.array([_warc_record(row) for row in batch.to_pylist()], pa.binary())], ["value"])
+        for part in slices(batch, "block"):
+            yield pa.RecordBatch.from_arrays([pa.array([_warc_record(row) for row in part.to_pylist()], pa.binary())], ["value"])
 
 
-def convert_to_warc(records: DataFrame, folder: str, least_bytes: int = 0, records_per_file: int = 5000) -> None:
+def convert_to_warc(records: DataFrame, folder: str, least_bytes: int = 0, records_per_file: int = 1000) -> None:
     """Writes ARC records (see :func:`read_arc`) as WARC files into a new folder.
 
     Of records with equal payloads of ``least_bytes`` or more, the latest capture
