@@ -1,11 +1,9 @@
 """Loading delivered CSV lines into typed tables.
 
-``restartable_line_load`` loads files in batches, in arrival order. Each file's
-rows form their own table partition, written with dynamic partition overwrite:
-a batch's partitions replace whatever a stopped earlier attempt left, and they
-appear only when the batch's job commits. A progress table records the loaded
-files afterwards, so a restart skips them; a file loaded but not yet recorded
-is simply replaced by identical rows. No file is ever loaded twice or in part.
+``restartable_line_load`` parses all pending files in one job and records them
+afterwards. Each load has its own folder, named by the number after the last
+recorded load. A run stopped before its files were recorded is not read, and the
+next run replaces its folder, so no file is loaded twice or in part.
 """
 
 from __future__ import annotations
@@ -15,13 +13,23 @@ from pyspark.sql import functions as F
 
 from bourse.operators import cleaning, deliveries
 from bourse.operators.layouts import merged_csv_line
-from bourse.plans.storage import save_table
+from bourse.plans.storage import save_table, table_location
+from bourse.plans.versions import VersionedTable
 from bourse.schema import MERGED_COLUMNS
 from bourse.sources import delivered
-from bourse.sources.sinks import number_rows, read_lines, write_lines
+from bourse.sources.sinks import read_lines, write_lines
 
 MERGED_HEADER = ",".join(MERGED_COLUMNS)
 LOADED_COLUMNS = ("file_name", "line_no", "received_at") + MERGED_COLUMNS
+LOADED = (
+    "file_name string, line_no bigint, received_at timestamp, ticker string, open double, "
+    "close double, adj_close double, low double, high double, volume bigint, date date, "
+    "exchange string, name string, sector string, industry string"
+)
+UPSERTED = (
+    "ticker string, open double, close double, adj_close double, low double, high double, volume bigint, "
+    "date date, updated_at timestamp, source string, deliveries bigint"
+)
 
 
 def load_price_table(lines: DataFrame, table: str) -> DataFrame:
@@ -31,84 +39,57 @@ def load_price_table(lines: DataFrame, table: str) -> DataFrame:
 
 
 def upsert_price_deliveries(prices: DataFrame, lines: DataFrame, table: str) -> DataFrame:
-    """Merge accepted delivered lines into the price table keyed by (ticker, date)."""
+    """Merge accepted delivered lines into the price table keyed by (ticker, date).
+
+    Only bars that change are written; the same files again write nothing.
+    """
     save_table(delivered.rejected_price_lines(lines), f"{table}_rejected")
     merged = deliveries.upsert_price_deliveries(prices, delivered.parse_price_lines(lines))
-    return save_table(merged, table)
-
-
-def restartable_line_load(
-    spark: SparkSession,
-    lines: DataFrame,
-    target_dir: str,
-    files_per_batch: int = 100,
-    max_batches: int | None = None,
-) -> DataFrame:
-    """Load files in (received_at, file_name) order, resuming after any stop.
-
-    ``target_dir`` holds ``rows`` (accepted rows, one partition per file),
-    ``rejected`` (quarantined lines, likewise) and ``progress`` (loaded files).
-    ``max_batches`` limits how many batches this run loads (a planned stop).
-    Returns the loaded rows.
+    stored = VersionedTable(prices.sparkSession, table_location(prices.sparkSession, table), UPSERTED, ["date", "ticker"])
+    stored.replace(stored.rows(), merged, stored.next_update())
+    return stored.rows()
+
+
+def write_load(lines: DataFrame, target_dir: str, load: int) -> None:
+    """Parse lines and store accepted and rejected ones as one load; writing it again replaces it."""
+    classified = delivered.classify_lines(lines).where(F.col("kind").isin("accepted", "rejected"))
+    text = F.when(F.col("kind") == "rejected", F.col("line")).alias("line")
+    rows = classified.select(*LOADED_COLUMNS, text, "reason", "kind")
+    rows.write.mode("overwrite").partitionBy("kind").parquet(f"{target_dir}/lines/load={load}")
+
+
+def _stored_lines(spark: SparkSession, target_dir: str) -> DataFrame:
+    return spark.read.schema(f"{LOADED}, line string, reason string, load bigint, kind string").parquet(f"{target_dir}/lines")
+
+
+def accepted_rows(spark: SparkSession, target_dir: str) -> DataFrame:
+    return _stored_lines(spark, target_dir).where("kind = 'accepted'").select(*LOADED_COLUMNS)
+
+
+def rejected_lines(spark: SparkSession, target_dir: str) -> DataFrame:
+    return _stored_lines(spark, target_dir).where("kind = 'rejected'").select("file_name", "line_no", "line", "reason")
+
+
+def restartable_line_load(spark: SparkSession, lines: DataFrame, target_dir: str, max_files: int | None = None) -> DataFrame:
+    """Load the files of ``lines`` that ``target_dir`` does not have yet and return all loaded rows.
+
+    ``max_files`` loads only the first files by (received_at, file_name) and leaves the rest to the next run.
     """
     base = target_dir.rstrip("/")
-    progress_path, rows_path, rejected_path = f"{base}/progress", f"{base}/rows", f"{base}/rejected"
-    files = lines.select("file_name", "received_at").distinct()
-    done = _read_progress(spark, progress_path)
-    if done is not None:
-        files = files.join(done, "file_name", "left_anti")
-    numbered = number_rows(files, [F.col("received_at"), F.col("file_name")], "_file_no")
-    pending = numbered.withColumn("_batch", F.floor((F.col("_file_no") - 1) / files_per_batch)).checkpoint()
-    n_batches = pending.agg(F.max("_batch")).first()[0]
-    batches = 0 if n_batches is None else int(n_batches) + 1
-    if max_batches is not None:
-        batches = min(batches, max_batches)
-    for b in range(batches):
-        batch_files = pending.filter(F.col("_batch") == b).select("file_name")
-        batch_lines = lines.join(F.broadcast(batch_files), "file_name")
-        classified = delivered.classify_lines(batch_lines)
-        for kind, path, cols in (
-            ("accepted", rows_path, list(LOADED_COLUMNS)),
-            ("rejected", rejected_path, ["file_name", "line_no", "line", "reason"]),
-        ):
-            (
-                classified.filter(F.col("kind") == kind)
-                .select(*cols)
-                .withColumn("file_part", F.col("file_name"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("file_part")
-                .parquet(path)
-            )
-        batch_files.withColumn("batch", F.lit(b)).write.mode("append").parquet(progress_path)
-    return loaded_rows(spark, target_dir)
-
-
-def _read_progress(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).select("file_name").distinct()
-    except Exception as error:  # a first run has no progress yet
-        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-            return None
-        raise
-
-
-def loaded_rows(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The rows of every file recorded as loaded."""
-    base = target_dir.rstrip("/")
-    done = _read_progress(spark, f"{base}/progress")
-    if done is None:
-        return spark.createDataFrame([], delivered_schema())
-    rows = spark.read.schema(delivered_schema()).parquet(f"{base}/rows")
-    return rows.join(done, "file_name", "left_semi").select(*LOADED_COLUMNS)
-
-
-def delivered_schema() -> str:
-    return (
-        "file_name string, line_no bigint, received_at timestamp, ticker string, open double, "
-        "close double, adj_close double, low double, high double, volume bigint, date date, "
-        "exchange string, name string, sector string, industry string"
-    )
+    progress = f"{base}/progress"
+    spark.createDataFrame([], "file_name string").write.mode("ignore").parquet(f"{progress}/load=-1")
+    done = spark.read.schema("file_name string, load bigint").parquet(progress)
+    last = done.agg(F.max("load")).first()[0]
+    load = 0 if last is None else last + 1
+    same_file = lines["file_name"].eqNullSafe(done["file_name"])
+    pending = lines.join(done, same_file, "left_anti")
+    files = pending.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+    if max_files is not None:
+        files = files.orderBy("received_at", "file_name").limit(max_files).checkpoint()
+        pending = pending.join(files.select(F.col("file_name").alias("chosen")), F.col("file_name").eqNullSafe(F.col("chosen")), "left_semi")
+    write_load(pending, base, load)
+    files.select("file_name").write.mode("overwrite").parquet(f"{progress}/load={load}")
+    return accepted_rows(spark, base)
 
 
 def merged_csv_export(prices: DataFrame, listings: DataFrame, output_dir: str, single_file: bool = False) -> DataFrame:

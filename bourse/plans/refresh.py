@@ -1,114 +1,120 @@
 """Bringing stored reports up to date with newly delivered price rows.
 
-A stored report is a table partitioned by year (report 3: by the first year of
-its window). A batch of new rows touches some ticker-years; only the report
-rows those can change are recomputed, from all price rows of the affected
-ticker-years, and only the partitions of the touched years are overwritten,
-each with a static ``INSERT OVERWRITE ... PARTITION``. Partitions of other years
-are neither read for writing nor rewritten, and running the same batch again
-writes the same rows.
+A batch of new rows touches some ticker-years. Only the report rows those can
+change are computed again, from the prices of the affected years, and only rows
+that come out different are stored. Files written earlier stay as they are, and
+running the same batch again stores nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.operators import industry, trends, yearly
 from bourse.operators.cleaning import listing_dimension
 from bourse.operators.joins import bounded_broadcast
 from bourse.operators.ticker_year import ticker_year_summary
-from bourse.plans.storage import save_table
+from bourse.plans.versions import VersionedTable
+
+
+def yearly_stats_table(spark: SparkSession, folder: str) -> VersionedTable:
+    schema = "ticker string, name string, year int, pct_change double, min_price double, max_price double, avg_volume double"
+    return VersionedTable(spark, folder, schema, ["year", "ticker", "name"])
+
+
+def industry_report_table(spark: SparkSession, folder: str) -> VersionedTable:
+    schema = (
+        "sector string, year int, industry string, industry_pct_change double, top_gainer string, "
+        "top_gainer_pct double, top_volume_ticker string, top_volume bigint"
+    )
+    return VersionedTable(spark, folder, schema, ["year", "sector", "industry"])
+
+
+def trend_groups_table(spark: SparkSession, folder: str) -> VersionedTable:
+    schema = "tickers array<string>, years array<int>, pct_changes array<double>, start_year int"
+    return VersionedTable(spark, folder, schema, ["start_year", "years", "pct_changes"])
 
 
-def store_report(report: DataFrame, table: str, partition_column: str) -> DataFrame:
-    """Store a report as a table partitioned by ``partition_column``."""
-    return save_table(report, table, partition_by=[partition_column])
+def store_report(report: DataFrame, table: VersionedTable) -> None:
+    """Make ``report`` the content of the table."""
+    table.replace(table.rows(), report, table.next_update())
 
 
 def touched_ticker_years(batch: DataFrame) -> DataFrame:
     return batch.select("ticker", F.year("date").cast("int").alias("year")).distinct()
 
 
-def _years(df: DataFrame, column: str = "year") -> list[int]:
+def distinct_years(df: DataFrame) -> list[int]:
     # One value per calendar year: a few dozen at most.
-    return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
+    return sorted(r[0] for r in df.select("year").distinct().collect() if r[0] is not None)
 
 
-def overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, column: str, values: list[int]) -> None:
-    """Replace the given partitions of ``table`` with ``rows`` (a partition with no rows is emptied)."""
-    if not values:
-        return
-    staged = rows.checkpoint()  # cut lineage: the table is read above and written below
-    view = f"_refresh_{table}"
-    staged.createOrReplaceTempView(view)
-    columns = ", ".join(f"`{c}`" for c in spark.table(table).columns if c != column)
-    for v in values:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE `{table}` PARTITION (`{column}` = {int(v)}) "
-            f"SELECT {columns} FROM `{view}` WHERE `{column}` = {int(v)}"
-        )
-    spark.catalog.dropTempView(view)
+def dated_in(years: list[int]) -> Column:
+    """Whether a row's date lies in one of the years, as date ranges that reach the Parquet scan."""
+    ranges = (F.col("date").between(F.lit(dt.date(y, 1, 1)), F.lit(dt.date(y, 12, 31))) for y in years)
+    return reduce(Column.__or__, ranges, F.lit(False))
 
 
-def refresh_yearly_stats(table: str, prices: DataFrame, batch: DataFrame, listings: DataFrame) -> DataFrame:
-    """Rewrite the ticker-years of report 1 that ``batch`` touches.
+def _prices_of(prices: DataFrame, ticker_years: DataFrame, years: list[int]) -> DataFrame:
+    dated = prices.where(dated_in(years)).withColumn("year", F.year("date").cast("int"))
+    return dated.join(ticker_years, ["ticker", "year"], "left_semi").drop("year")
+
+
+def refresh_yearly_stats(folder: str, prices: DataFrame, batch: DataFrame, listings: DataFrame) -> DataFrame:
+    """Update the ticker-years of report 1 that ``batch`` touches.
 
     ``prices`` is the whole price table, the batch included.
     """
-    spark = prices.sparkSession
+    table = yearly_stats_table(prices.sparkSession, folder)
     touched = touched_ticker_years(batch)
-    years = _years(touched)
-    affected = prices.withColumn("year", F.year("date").cast("int")).join(touched, ["ticker", "year"], "left_semi")
-    summary = yearly.attach_names(ticker_year_summary(affected.drop("year")), listings)
-    recomputed = yearly.yearly_stats_from_summary(summary)
-    stored = spark.table(table).filter(F.col("year").isin(years))
-    kept = stored.join(touched, ["ticker", "year"], "left_anti")
-    overwrite_partitions(spark, table, kept.unionByName(recomputed.select(*kept.columns)), "year", years)
-    return spark.table(table).select(*recomputed.columns)
-
-
-def refresh_industry_report(table: str, prices: DataFrame, batch: DataFrame, listings: DataFrame) -> DataFrame:
-    """Rewrite the industry-years of report 2 that ``batch`` touches."""
-    spark = prices.sparkSession
+    years = distinct_years(touched)
+    summary = yearly.attach_names(ticker_year_summary(_prices_of(prices, touched, years)), listings)
+    old = table.rows().where(F.col("year").isin(years)).join(touched, ["ticker", "year"], "left_semi")
+    table.replace(old, yearly.yearly_stats_from_summary(summary), table.next_update())
+    return table.rows()
+
+
+def refresh_industry_report(folder: str, prices: DataFrame, batch: DataFrame, listings: DataFrame) -> DataFrame:
+    """Update the industry-years of report 2 that ``batch`` touches."""
+    table = industry_report_table(prices.sparkSession, folder)
     dims = bounded_broadcast(
         listing_dimension(listings).select("ticker", "sector", "industry").distinct(), listings.count()
     )
-    touched_iy = touched_ticker_years(batch).join(dims, "ticker").select("sector", "industry", "year").distinct()
-    years = _years(touched_iy)
-    affected_ty = dims.join(touched_iy, ["sector", "industry"]).select("ticker", "year").distinct()
-    affected = prices.withColumn("year", F.year("date").cast("int")).join(affected_ty, ["ticker", "year"], "left_semi")
-    ticker_years = industry.industry_ticker_years_from_summary(ticker_year_summary(affected.drop("year")), listings)
-    ticker_years = ticker_years.join(touched_iy, ["sector", "industry", "year"], "left_semi")
-    recomputed = industry.industry_report_from_ticker_years(ticker_years)
-    stored = spark.table(table).filter(F.col("year").isin(years))
-    kept = stored.join(touched_iy, ["sector", "industry", "year"], "left_anti")
-    overwrite_partitions(spark, table, kept.unionByName(recomputed.select(*kept.columns)), "year", years)
-    return spark.table(table).select(*recomputed.columns)
+    touched = touched_ticker_years(batch).join(dims, "ticker").select("sector", "industry", "year").distinct()
+    years = distinct_years(touched)
+    members = dims.join(touched, ["sector", "industry"]).select("ticker", "year").distinct()
+    summary = ticker_year_summary(_prices_of(prices, members, years))
+    ticker_years = industry.industry_ticker_years_from_summary(summary, listings)
+    ticker_years = ticker_years.join(touched, ["sector", "industry", "year"], "left_semi")
+    old = table.rows().where(F.col("year").isin(years)).join(touched, ["sector", "industry", "year"], "left_semi")
+    table.replace(old, industry.industry_report_from_ticker_years(ticker_years), table.next_update())
+    return table.rows()
 
 
 def with_start_year(groups: DataFrame) -> DataFrame:
     return groups.withColumn("start_year", F.col("years")[0])
 
 
+def touched_windows(years: list[int], start_year: int = trends.START_YEAR) -> tuple[list[int], list[int]]:
+    """Start years of the windows that hold one of the years, and all years those windows span."""
+    length = trends.WINDOW_YEARS
+    starts = sorted({s for y in years for s in range(y - length + 1, y + 1) if s >= start_year})
+    return starts, sorted({y for s in starts for y in range(s, s + length)})
+
+
 def refresh_trend_groups(
-    table: str, prices: DataFrame, batch: DataFrame, listings: DataFrame, start_year: int = trends.START_YEAR
+    folder: str, prices: DataFrame, batch: DataFrame, listings: DataFrame, start_year: int = trends.START_YEAR
 ) -> DataFrame:
-    """Recompute report 3 trends whose years include a touched year.
-
-    A change in year y can only alter windows starting in y-2, y-1 or y, so
-    those start-year partitions are recomputed from every ticker's changes in
-    the years they span, and replaced whole (emptied when no trend is left).
-    """
-    spark = prices.sparkSession
-    touched = _years(touched_ticker_years(batch).filter(F.col("year") >= start_year))
-    starts = sorted({s for y in touched for s in (y - 2, y - 1, y) if s >= start_year})
-    if not starts:
-        return spark.table(table)
-    span = sorted({y for s in starts for y in range(s, s + trends.WINDOW_YEARS)})
-    window_prices = prices.filter(F.year("date").isin(span))
-    changes = trends.listed_changes_from_summary(ticker_year_summary(window_prices), listings, start_year)
-    windows = trends.trend_windows(changes).filter(F.col("start_year").isin(starts))
-    recomputed = with_start_year(trends.trend_groups(windows))
-    overwrite_partitions(spark, table, recomputed, "start_year", starts)
-    return spark.table(table)
+    """Update the report 3 trends whose years include a touched one; trends left with one ticker disappear."""
+    table = trend_groups_table(prices.sparkSession, folder)
+    starts, span = touched_windows(distinct_years(touched_ticker_years(batch)), start_year)
+    summary = ticker_year_summary(prices.where(dated_in(span)))
+    changes = trends.listed_changes_from_summary(summary, listings, start_year)
+    groups = trends.trend_groups(trends.trend_windows(changes).where(F.col("start_year").isin(starts)))
+    old = table.rows().where(F.col("start_year").isin(starts))
+    table.replace(old, with_start_year(groups), table.next_update())
+    return table.rows().drop("start_year")

@@ -3,26 +3,33 @@
 Every stream aggregates in Spark's checkpointed state store, in update mode and
 without a watermark: a row delivered years after its trading day still updates
 its own key, and state and progress survive a restart through the checkpoint.
-Each micro-batch's changed keys are merged into a year-partitioned table by
-overwriting only the partitions of the years they touch; replaying a batch
-after a failure writes the same rows again, so nothing is counted twice.
+Each micro-batch adds the new versions of the rows it changes to a versioned
+table; replaying a batch after a failure replaces its own versions, so nothing is
+counted twice. A stream keeps its tables and its checkpoint in one work folder.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bourse.operators import industry, trends, yearly
 from bourse.operators.deliveries import winner_order
 from bourse.operators.cleaning import listing_dimension
-from bourse.plans.refresh import overwrite_partitions
-from bourse.plans.storage import save_table
-from bourse.schema import BAR_VALUE_COLUMNS, FEED, MERGED_COLUMNS
-from bourse.sources import delivered
+from bourse.plans.loading import accepted_rows, write_load
+from bourse.plans.refresh import (
+    distinct_years,
+    industry_report_table,
+    touched_windows,
+    trend_groups_table,
+    with_start_year,
+    yearly_stats_table,
+)
+from bourse.plans.versions import VersionedTable
+from bourse.schema import BAR_VALUE_COLUMNS, FEED, LINES
 
 
 def price_stream(spark: SparkSession, folder: str, files_per_batch: int = 4) -> DataFrame:
@@ -43,25 +50,11 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, sink: Callable[[Data
     return query
 
 
-def ensure_table(spark: SparkSession, table: str, schema: str, partition_column: str) -> None:
-    if not spark.catalog.tableExists(table):
-        save_table(spark.createDataFrame([], schema), table, partition_by=[partition_column])
-
-
-def upsert_by_key(spark: SparkSession, table: str, changed: DataFrame, keys: list[str], partition_column: str) -> None:
-    """Replace the rows of ``changed`` keys in a year-partitioned table."""
-    changed = changed.checkpoint()
-    years = sorted(r[0] for r in changed.select(partition_column).distinct().collect())
-    current = spark.table(table).filter(F.col(partition_column).isin(years))
-    merged = current.join(changed.select(*keys), keys, "left_anti").unionByName(changed.select(*current.columns))
-    overwrite_partitions(spark, table, merged, partition_column, years)
-
-
 # Latest version of every bar.
 
 LATEST_SCHEMA = (
     "ticker string, open double, close double, adj_close double, low double, high double, volume bigint, "
-    "date date, loaded_at timestamp, first_loaded_at timestamp, deliveries bigint, year int"
+    "date date, loaded_at timestamp, first_loaded_at timestamp, deliveries bigint"
 )
 
 
@@ -74,20 +67,13 @@ def latest_bars_stream(prices: DataFrame) -> DataFrame:
     return agg.select(
         "ticker", *[F.col(f"_w.{c}").alias(c) for c in BAR_VALUE_COLUMNS], "date",
         F.col("_w.loaded_at").alias("loaded_at"), "first_loaded_at", "deliveries",
-        F.year("date").cast("int").alias("year"),
     )
 
 
-def streaming_latest_bars(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
-    ensure_table(spark, table, LATEST_SCHEMA, "year")
-
-    def sink(batch: DataFrame, _epoch: int) -> None:
-        upsert_by_key(spark, table, batch, ["ticker", "date"], "year")
-
-    run_until_caught_up(latest_bars_stream(price_stream(spark, source)), checkpoint, sink)
-    return spark.table(table).select(
-        "ticker", *BAR_VALUE_COLUMNS, "date", "loaded_at", "first_loaded_at", "deliveries"
-    )
+def streaming_latest_bars(spark: SparkSession, source: str, work: str) -> DataFrame:
+    table = VersionedTable(spark, f"{work}/bars", LATEST_SCHEMA, ["date", "ticker"])
+    run_until_caught_up(latest_bars_stream(price_stream(spark, source)), f"{work}/checkpoint", table.write)
+    return table.rows()
 
 
 # Late deliveries per ticker and year.
@@ -106,23 +92,15 @@ def late_bar_counts_stream(prices: DataFrame, allowed_delay_days: int = 3) -> Da
     )
 
 
-def streaming_late_bar_counts(spark: SparkSession, source: str, table: str, checkpoint: str, allowed_delay_days: int = 3) -> DataFrame:
-    ensure_table(spark, table, LATE_SCHEMA, "year")
-
-    def sink(batch: DataFrame, _epoch: int) -> None:
-        upsert_by_key(spark, table, batch, ["ticker", "year"], "year")
-
-    run_until_caught_up(late_bar_counts_stream(price_stream(spark, source), allowed_delay_days), checkpoint, sink)
-    return spark.table(table).select("ticker", "year", "rows", "late_rows", "max_delay_days")
+def streaming_late_bar_counts(spark: SparkSession, source: str, work: str, allowed_delay_days: int = 3) -> DataFrame:
+    table = VersionedTable(spark, f"{work}/counts", LATE_SCHEMA, ["year", "ticker"])
+    counts = late_bar_counts_stream(price_stream(spark, source), allowed_delay_days)
+    run_until_caught_up(counts, f"{work}/checkpoint", table.write)
+    return table.rows()
 
 
 # The reports.
 
-YEARLY_COLUMNS = ("ticker", "name", "year", "pct_change", "min_price", "max_price", "avg_volume")
-INDUSTRY_COLUMNS = (
-    "sector", "year", "industry", "industry_pct_change", "top_gainer", "top_gainer_pct", "top_volume_ticker", "top_volume",
-)
-
 TICKER_YEAR_SCHEMA = (
     "ticker string, year int, first_date date, last_date date, first_close double, last_close double, "
     "min_low double, max_high double, total_volume bigint, volume_rows bigint, n_rows bigint"
@@ -149,144 +127,73 @@ def ticker_year_stream(prices: DataFrame) -> DataFrame:
     )
 
 
-def _maintain_ticker_years(spark: SparkSession, source: str, table: str, checkpoint: str, on_change) -> None:
-    ensure_table(spark, table, TICKER_YEAR_SCHEMA, "year")
+def _maintain_ticker_years(
+    spark: SparkSession, source: str, work: str, on_change: Callable[[DataFrame, DataFrame, int], None]
+) -> None:
+    """Keep the ticker-year table; ``on_change`` gets it with each batch's changed rows and the batch number."""
+    table = VersionedTable(spark, f"{work}/ticker_years", TICKER_YEAR_SCHEMA, ["year", "ticker"])
 
-    def sink(batch: DataFrame, _epoch: int) -> None:
+    def sink(batch: DataFrame, epoch: int) -> None:
         changed = batch.checkpoint()
-        upsert_by_key(spark, table, changed, ["ticker", "year"], "year")
-        on_change(changed)
+        table.write(changed, epoch)
+        on_change(table.rows(), changed, epoch)
 
-    run_until_caught_up(ticker_year_stream(price_stream(spark, source)), checkpoint, sink)
+    run_until_caught_up(ticker_year_stream(price_stream(spark, source)), f"{work}/checkpoint", sink)
 
 
-def streaming_yearly_stats(spark: SparkSession, source: str, listings: DataFrame, work: str, table: str) -> DataFrame:
-    """Report 1 kept current: changed ticker-years rewrite their own report rows."""
-    schema = "ticker string, name string, year int, pct_change double, min_price double, max_price double, avg_volume double"
-    ensure_table(spark, table, schema, "year")
+def streaming_yearly_stats(spark: SparkSession, source: str, listings: DataFrame, work: str) -> DataFrame:
+    """Report 1 kept current: changed ticker-years give their own report rows."""
+    report = yearly_stats_table(spark, f"{work}/report")
 
-    def on_change(changed: DataFrame) -> None:
-        rows = yearly.yearly_stats_from_summary(yearly.attach_names(changed, listings))
-        upsert_by_key(spark, table, rows, ["ticker", "name", "year"], "year")
+    def on_change(_ticker_years: DataFrame, changed: DataFrame, epoch: int) -> None:
+        report.write(yearly.yearly_stats_from_summary(yearly.attach_names(changed, listings)), epoch)
 
-    _maintain_ticker_years(spark, source, f"{table}_ticker_years", f"{work}/checkpoint", on_change)
-    return spark.table(table).select(*YEARLY_COLUMNS)
+    _maintain_ticker_years(spark, source, work, on_change)
+    return report.rows()
 
 
-def streaming_industry_report(spark: SparkSession, source: str, listings: DataFrame, work: str, table: str) -> DataFrame:
-    """Report 2 kept current: each changed ticker-year recomputes its industry-years
-    from the maintained ticker-year table."""
-    ensure_table(spark, table, str(industry_schema()), "year")
-    ty_table = f"{table}_ticker_years"
+def streaming_industry_report(spark: SparkSession, source: str, listings: DataFrame, work: str) -> DataFrame:
+    """Report 2 kept current: the industry-years of changed ticker-years are computed again."""
+    report = industry_report_table(spark, f"{work}/report")
     dims = listing_dimension(listings).select("ticker", "sector", "industry").distinct()
 
-    def on_change(changed: DataFrame) -> None:
+    def on_change(ticker_years: DataFrame, changed: DataFrame, epoch: int) -> None:
         touched = changed.select("ticker", "year").join(dims, "ticker").select("sector", "industry", "year").distinct()
         members = dims.join(touched, ["sector", "industry"]).select("ticker", "year")
-        summary = spark.table(ty_table).join(members, ["ticker", "year"], "left_semi")
-        ticker_years = industry.industry_ticker_years_from_summary(summary, listings).join(
-            touched, ["sector", "industry", "year"], "left_semi"
-        )
-        rows = industry.industry_report_from_ticker_years(ticker_years)
-        upsert_by_key(spark, table, rows, ["sector", "industry", "year"], "year")
-
-    _maintain_ticker_years(spark, source, ty_table, f"{work}/checkpoint", on_change)
-    return spark.table(table).select(*INDUSTRY_COLUMNS)
+        current = ticker_years.where(F.col("year").isin(distinct_years(changed)))
+        summary = current.join(members, ["ticker", "year"], "left_semi")
+        rows = industry.industry_ticker_years_from_summary(summary, listings)
+        rows = rows.join(touched, ["sector", "industry", "year"], "left_semi")
+        report.write(industry.industry_report_from_ticker_years(rows), epoch)
 
+    _maintain_ticker_years(spark, source, work, on_change)
+    return report.rows()
 
-def industry_schema() -> str:
-    return (
-        "sector string, year int, industry string, industry_pct_change double, top_gainer string, "
-        "top_gainer_pct double, top_volume_ticker string, top_volume bigint"
-    )
 
+def streaming_trend_groups(spark: SparkSession, source: str, listings: DataFrame, work: str) -> DataFrame:
+    """Report 3 kept current: a changed year computes the trends whose windows include it again."""
+    report = trend_groups_table(spark, f"{work}/report")
 
-def streaming_trend_groups(spark: SparkSession, source: str, listings: DataFrame, work: str, table: str) -> DataFrame:
-    """Report 3 kept current: a changed year recomputes the trends whose windows include it."""
-    schema = "tickers array<string>, years array<int>, pct_changes array<double>, start_year int"
-    ensure_table(spark, table, schema, "start_year")
-    ty_table = f"{table}_ticker_years"
+    def on_change(ticker_years: DataFrame, changed: DataFrame, epoch: int) -> None:
+        starts, span = touched_windows(distinct_years(changed))
+        changes = trends.listed_changes_from_summary(ticker_years.where(F.col("year").isin(span)), listings)
+        windows = trends.trend_windows(changes).where(F.col("start_year").isin(starts))
+        # A replayed batch must find the rows that it found the first time.
+        old = report.rows(before=epoch).where(F.col("start_year").isin(starts))
+        report.replace(old, with_start_year(trends.trend_groups(windows)), epoch)
 
-    def on_change(changed: DataFrame) -> None:
-        touched = sorted(r[0] for r in changed.select("year").distinct().collect())
-        starts = sorted({s for y in touched for s in (y - 2, y - 1, y) if s >= trends.START_YEAR})
-        if not starts:
-            return
-        span = sorted({y for s in starts for y in range(s, s + trends.WINDOW_YEARS)})
-        summary = spark.table(ty_table).filter(F.col("year").isin(span))
-        changes = trends.listed_changes_from_summary(summary, listings)
-        windows = trends.trend_windows(changes).filter(F.col("start_year").isin(starts))
-        groups = trends.trend_groups(windows).withColumn("start_year", F.col("years")[0])
-        overwrite_partitions(spark, table, groups, "start_year", starts)
+    _maintain_ticker_years(spark, source, work, on_change)
+    return report.rows().drop("start_year")
 
-    _maintain_ticker_years(spark, source, ty_table, f"{work}/checkpoint", on_change)
-    return spark.table(table).drop("start_year")
 
+# Delivered lines.
 
-# Delivered CSV files.
 
+def streaming_line_ingest(spark: SparkSession, source: str, work: str, files_per_batch: int = 100) -> DataFrame:
+    """Parse delivered lines as they land in ``source``, as Parquet files with the columns of ``LINES``.
 
-def line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream delivered files as raw lines with their file's path, split offset and time.
-
-    Files are picked up oldest first by modification time, each file whole
-    within one micro-batch.
+    Accepted rows are returned; ``loading.rejected_lines`` reads the quarantine.
     """
-    return (
-        spark.readStream.option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .text(folder)
-        .select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-        )
-    )
-
-
-def number_batch_lines(batch: DataFrame, folder: str) -> DataFrame:
-    """Give a micro-batch's raw lines their file name and line number."""
-    import re
-
-    scan = batch.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    splits = scan.groupBy("_path", "_block").agg(F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    base = re.sub(r"^file:", "", folder.rstrip("/"))
-    return scan.join(splits, ["_path", "_block"]).select(
-        F.regexp_replace("_path", r"^.*?\Q" + base + r"\E/", "").alias("file_name"),
-        "received_at",
-        (F.col("_offset") + F.col("_row") - F.col("_first_row") + 1).alias("line_no"),
-        "line",
-    )
-
-
-def streaming_line_ingest(spark: SparkSession, folder: str, work: str) -> DataFrame:
-    """Parse delivered files as they arrive: accepted rows to ``rows``, rejected lines to
-    ``rejected``, one partition per file, so a replayed batch replaces its own files."""
-    base = work.rstrip("/")
-
-    def sink(batch: DataFrame, _epoch: int) -> None:
-        classified = delivered.classify_lines(number_batch_lines(batch, folder)).checkpoint()
-        for kind, path, cols in (
-            ("accepted", f"{base}/rows", ["file_name", "line_no", "received_at", *MERGED_COLUMNS]),
-            ("rejected", f"{base}/rejected", ["file_name", "line_no", "line", "reason"]),
-        ):
-            (
-                classified.filter(F.col("kind") == kind)
-                .select(*cols)
-                .withColumn("file_part", F.col("file_name"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("file_part")
-                .parquet(path)
-            )
-
-    run_until_caught_up(line_stream(spark, folder), f"{base}/checkpoint", sink, mode="append")
-    return spark.read.schema(
-        "file_name string, line_no bigint, received_at timestamp, ticker string, open double, close double, "
-        "adj_close double, low double, high double, volume bigint, date date, exchange string, name string, "
-        "sector string, industry string, file_part string"
-    ).parquet(f"{base}/rows").drop("file_part")
+    lines = spark.readStream.schema(LINES).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    run_until_caught_up(lines, f"{work}/checkpoint", lambda batch, epoch: write_load(batch, work, epoch), mode="append")
+    return accepted_rows(spark, work)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 from pyspark.sql import functions as F
 
 from bourse.operators import industry, trends, yearly
-from bourse.plans import refresh
-from bourse.schema import FEED
+from bourse.plans import loading, refresh
+from bourse.plans.versions import VersionedTable
+from bourse.schema import FEED, LINES
 from bourse.sources import tables
 from bourse.streaming import feeds
 from tests.helpers import spark_rows
@@ -22,31 +24,68 @@ def _split(spark, folder):
     return prices, prices.filter(F.col("loaded_at") < F.lit(CUT)), prices.filter(F.col("loaded_at") >= F.lit(CUT))
 
 
-def test_refresh_twice_equals_full(spark, odd):
-    prices, early, late = _split(spark, odd)
-    listings = tables.listings(spark, odd)
-    refresh.store_report(yearly.yearly_stock_stats(early, listings), "t_refresh_yearly", "year")
-    once = spark_rows(refresh.refresh_yearly_stats("t_refresh_yearly", prices, late, listings))
-    twice = spark_rows(refresh.refresh_yearly_stats("t_refresh_yearly", prices, late, listings))
-    assert once == twice == spark_rows(yearly.yearly_stock_stats(prices, listings))
-
-    refresh.store_report(industry.industry_yearly_report(early, listings), "t_refresh_industry", "year")
-    got = refresh.refresh_industry_report("t_refresh_industry", prices, late, listings)
-    assert spark_rows(got) == spark_rows(industry.industry_yearly_report(prices, listings).select(*got.columns))
-
-    stored = refresh.with_start_year(trends.similar_trend_groups(early, listings))
-    refresh.store_report(stored, "t_refresh_trends", "start_year")
-    got = refresh.refresh_trend_groups("t_refresh_trends", prices, late, listings).drop("start_year")
-    assert spark_rows(got) == spark_rows(trends.similar_trend_groups(prices, listings))
+def _files(folder):
+    """Every stored data file with its time of writing."""
+    found = glob.glob(f"{folder}/**/*.parquet", recursive=True)
+    return {path: os.stat(path).st_mtime_ns for path in found}
 
 
-def test_refresh_with_empty_batch_changes_nothing(spark, odd):
-    prices, _, _ = _split(spark, odd)
+def test_refresh_twice_equals_full(spark, odd, scratch):
+    prices, early, late = _split(spark, odd)
     listings = tables.listings(spark, odd)
-    full = yearly.yearly_stock_stats(prices, listings)
-    refresh.store_report(full, "t_refresh_noop", "year")
-    got = refresh.refresh_yearly_stats("t_refresh_noop", prices, prices.limit(0), listings)
-    assert spark_rows(got) == spark_rows(full)
+    trend_rows = lambda rows: refresh.with_start_year(trends.similar_trend_groups(rows, listings))
+    for name, table, update, report in (
+        ("yearly", refresh.yearly_stats_table, refresh.refresh_yearly_stats, lambda rows: yearly.yearly_stock_stats(rows, listings)),
+        ("industry", refresh.industry_report_table, refresh.refresh_industry_report, lambda rows: industry.industry_yearly_report(rows, listings)),
+        ("trends", refresh.trend_groups_table, refresh.refresh_trend_groups, trend_rows),
+    ):
+        folder = os.path.join(scratch, name)
+        refresh.store_report(report(early), table(spark, folder))
+        before = _files(folder)
+        got = update(folder, prices, late, listings)
+        assert spark_rows(got) == spark_rows(report(prices).select(*got.columns))
+        after = _files(folder)
+        assert before.items() <= after.items()
+        assert spark_rows(update(folder, prices, late, listings)) == spark_rows(got)
+        assert spark_rows(update(folder, prices, prices.limit(0), listings)) == spark_rows(got)
+        assert _files(folder) == after
+
+
+def test_dissolved_trend_disappears(spark, scratch):
+    # Made-up closes: both tickers rise alike until BBB's last close of 2002 is delivered again.
+    bar = lambda ticker, year, month, close, loaded: (ticker, *[close] * 5, 1, dt.date(year, month, 5), dt.datetime(loaded, 1, 1))
+    rows = [bar(t, y, m, c, 2004) for t in ("AAA", "BBB") for y in (2000, 2001, 2002) for m, c in ((1, 10.0), (12, 11.0))]
+    late = spark.createDataFrame([bar("BBB", 2002, 12, 20.0, 2005)], FEED)
+    early = spark.createDataFrame(rows, FEED)
+    listings = spark.createDataFrame([(t, "X", t, "S", "I") for t in ("AAA", "BBB")], "ticker string, exchange string, name string, sector string, industry string")
+    stored = refresh.with_start_year(trends.similar_trend_groups(early, listings))
+    refresh.store_report(stored, refresh.trend_groups_table(spark, scratch))
+    assert refresh.trend_groups_table(spark, scratch).rows().count() == 1
+    assert refresh.refresh_trend_groups(scratch, early.union(late), late, listings).count() == 0
+
+
+def test_replayed_update_replaces_itself(spark, scratch):
+    table = VersionedTable(spark, scratch, "k string, v int", ["k"])
+    rows = lambda *values: spark.createDataFrame(list(values), "k string, v int")
+    table.write(rows(("a", 1), (None, 2), ("b", 3)), 0)
+    for _ in range(2):
+        table.replace(table.rows(before=1), rows(("a", 1), (None, 5)), 1)
+        assert {tuple(r) for r in table.rows().collect()} == {("a", 1), (None, 5)}
+
+
+def test_load_resumes_after_any_stop(spark, scratch):
+    # Made-up lines: two files, the second without one acceptable line.
+    good = "AAA,1.0,1.0,1.0,1.0,1.0,5,2001-01-02,NYSE,A Corp,S,I"
+    at = dt.datetime(2001, 1, 3, 1, 2, 3, 456789)
+    lines = spark.createDataFrame([("a.csv", at, 1, good), ("b.csv", at, 1, "x"), ("b.csv", at, 2, "y")], LINES)
+    rejected_only = os.path.join(scratch, "rejected")
+    assert loading.restartable_line_load(spark, lines.where("file_name = 'b.csv'"), rejected_only).count() == 0
+    work = os.path.join(scratch, "load")
+    loading.write_load(lines, work, 0)  # a run that stopped before it recorded its files
+    for _ in range(2):
+        rows = loading.restartable_line_load(spark, lines, work, max_files=1)
+        assert [(r.file_name, r.received_at) for r in rows.collect()] == [("a.csv", at)]
+    assert loading.rejected_lines(spark, work).count() == 2
 
 
 def test_stream_restart_counts_each_row_once(spark, scratch):
@@ -61,11 +100,11 @@ def test_stream_restart_counts_each_row_once(spark, scratch):
     ]
     source = os.path.join(scratch, "source")
     spark.createDataFrame(rows1, FEED).write.parquet(source)
-    checkpoint = os.path.join(scratch, "checkpoint")
-    feeds.streaming_latest_bars(spark, source, "t_stream_latest", checkpoint)
+    work = os.path.join(scratch, "work")
+    feeds.streaming_latest_bars(spark, source, work)
     spark.createDataFrame(rows2, FEED).write.mode("append").parquet(source)
-    first = spark_rows(feeds.streaming_latest_bars(spark, source, "t_stream_latest", checkpoint))
-    again = spark_rows(feeds.streaming_latest_bars(spark, source, "t_stream_latest", checkpoint))
+    first = spark_rows(feeds.streaming_latest_bars(spark, source, work))
+    again = spark_rows(feeds.streaming_latest_bars(spark, source, work))
     assert first == again
     got = {(r[0], r[7]): r for r in first}
     assert got[("AAA", dt.datetime(2001, 12, 28))][2] == 15.0
@@ -85,36 +124,8 @@ def test_late_bar_counts_boundaries(spark, scratch):
     rows = [("AAA", 1.0, 1.0, 1.0, 1.0, 1.0, 1, day, t) for t in loaded]
     source = os.path.join(scratch, "late")
     spark.createDataFrame(rows, FEED).write.parquet(source)
-    got = feeds.streaming_late_bar_counts(spark, source, "t_late_counts", os.path.join(scratch, "cp")).collect()
+    got = feeds.streaming_late_bar_counts(spark, source, os.path.join(scratch, "work")).collect()
     assert len(got) == 1
     r = got[0]
     assert (r.ticker, r.year, r.rows, r.late_rows) == ("AAA", 2001, 4, 2)
     assert r.max_delay_days == (dt.date(2003, 6, 1) - day).days
-
-
-def test_refresh_leaves_untouched_years_unwritten(spark, sf001):
-    from bourse.plans.storage import table_location
-
-    prices, listings = tables.stock_prices(spark, sf001), tables.listings(spark, sf001)
-    refresh.store_report(yearly.yearly_stock_stats(prices, listings), "t_refresh_grain", "year")
-    folder = table_location(spark, "t_refresh_grain").replace("file:", "")
-
-    def files():
-        out = {}
-        for part in os.listdir(folder):
-            if part.startswith("year="):
-                for name in os.listdir(os.path.join(folder, part)):
-                    path = os.path.join(folder, part, name)
-                    out[(part, name)] = os.stat(path).st_mtime_ns
-        return out
-
-    before = files()
-    batch = prices.filter(F.year("date") == 2005)
-    refresh.refresh_yearly_stats("t_refresh_grain", prices, batch, listings)
-    after = files()
-    untouched = {k: v for k, v in before.items() if k[0] != "year=2005"}
-    assert untouched and all(after.get(k) == v for k, v in untouched.items())
-    assert {k for k in after if k[0] == "year=2005"} != {k for k in before if k[0] == "year=2005"}
-    assert spark_rows(spark.table("t_refresh_grain").select(*yearly.yearly_stock_stats(prices, listings).columns)) == spark_rows(
-        yearly.yearly_stock_stats(prices, listings)
-    )
