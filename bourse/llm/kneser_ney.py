@@ -1,9 +1,9 @@
 """Text quality from an n-gram model of trusted text.
 
-An interpolated modified Kneser-Ney model over bytes is trained on documents
-labelled as good. Every document gets its perplexity; those outside the range
-that trusted documents of the same language keep to are rejected: a high value
-means unfamiliar text, a very low one repetition.
+Interpolated modified Kneser-Ney models over bytes are trained on documents
+labelled as good. Every document gets its perplexity under a model that has not
+seen it; those outside the range that trusted documents of the same language keep
+to are rejected: a high value means unfamiliar text, a very low one repetition.
 """
 
 from __future__ import annotations
@@ -20,16 +20,20 @@ from bourse.llm.stored import stored
 from bourse.llm.suffix_automaton import END, SuffixAutomaton, context_lengths
 from bourse.llm.suffix_tree import count_matrix, parents
 from bourse.llm.words import slices, text_bytes
+from bourse.operators.joins import bounded_broadcast
+
+QUANTILE_ACCURACY = 100_000
 
 
 @dataclass(frozen=True)
 class QualityRule:
     """Training and decision parameters.
 
-    ``training_docs`` bounds the trusted documents used, half of them to train
-    the model and half to find the limits. A document's limits are the trusted
-    quantiles ``low`` and ``high`` of its language, widened by ``slack``. Short
-    texts are judged as if followed by ``steadying`` bytes of typical text.
+    ``training_docs`` bounds the trusted documents that train the two models. A
+    document's limits are the quantiles ``low`` and ``high`` of all trusted
+    documents of its language, widened by ``slack``; fewer than ``least_docs``
+    are too few to set limits alone. Short texts are judged as if followed by
+    ``steadying`` bytes of typical text.
     """
 
     order: int = 5
@@ -38,6 +42,7 @@ class QualityRule:
     high: float = 0.998
     slack: float = 1.03
     steadying: int = 200
+    least_docs: int = 30
 
 
 def _lines_joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -114,39 +119,55 @@ def judge_quality(
 ) -> DataFrame:
     """Every document with its ``perplexity`` per byte, its language's ``lowest`` and ``highest``, and ``accepted``.
 
-    ``trusted`` holds the keys of documents known to be good; a fixed sample of
-    them, by hash of the key, trains the model and sets the limits. Languages
-    without trusted documents, and NULL ones, get the limits of all together.
-    NULL and empty texts have no perplexity and are rejected. Without trusted
-    documents every text that is not empty is accepted.
+    ``trusted`` holds the keys of documents known to be good. A fixed sample of
+    them, by hash of the key, trains two models, one on each half of the hashes.
+    Every document is judged by the model of the other half, which has not seen
+    it, so all trusted documents can set the limits. Languages without trusted
+    documents, and NULL ones, get the limits of all together; those with few get
+    limits wide enough for all together and for their own. NULL and empty texts
+    have no perplexity and are rejected. With fewer than ``least_docs`` trusted
+    documents in all, every text that is not empty is accepted.
     """
     context = docs.sparkSession.sparkContext
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    chosen = trusted.select(F.col(key).alias("key")).where("key is not null").distinct()
-    chosen = chosen.withColumn("place", F.xxhash64("key")).orderBy("place", "key").limit(rule.training_docs)
-    chosen = stored(chosen, "trusted-keys")
-    known = stored(rows.join(F.broadcast(chosen), "key"), "trusted-texts")
-    grams = known.where("place % 2 = 0").select("text").mapInArrow(_grams("text", rule.order), "code bigint, n bigint")
-    grams = stored(grams.groupBy("code").agg(F.sum("n").alias("n")), "trusted-grams")
-    model = context.broadcast(build_model(_continuations(grams, rule.order), rule.order))
+    half = F.pmod(F.coalesce(F.xxhash64("key"), F.lit(0)), F.lit(2))
+    keys = stored(trusted.select(F.col(key).alias("key")).where("key is not null").distinct(), "trusted-keys")
+    chosen = stored(keys.orderBy(F.xxhash64("key"), "key").limit(rule.training_docs), "training-keys")
+    known = rows.join(F.broadcast(chosen), "key").select("text", half.cast("int").alias("half"))
+    known = stored(known, "training-texts")
 
     kind = docs.schema[key].dataType.simpleString()
-    measure = lambda df: df.select("key", "lang", "text").mapInArrow(
-        _perplexities(model, ["key", "lang"], "text"), f"key {kind}, lang string, log10_sum double, bytes bigint"
-    )
-    held = measure(known.where("place % 2 != 0")).where("bytes > 1")
-    typical = held.agg(F.sum("log10_sum") / F.sum("bytes")).first()[0] or 0.0
+    judged = []
+    for number in (0, 1):
+        grams = known.where(F.col("half") != number).select("text").mapInArrow(_grams("text", rule.order), "code bigint, n bigint")
+        grams = stored(grams.groupBy("code").agg(F.sum("n").alias("n")), "training-grams")
+        model = context.broadcast(build_model(_continuations(grams, rule.order), rule.order))
+        judged.append(
+            rows.where(half == number).mapInArrow(
+                _perplexities(model, ["key", "lang"], "text"), f"key {kind}, lang string, log10_sum double, bytes bigint"
+            )
+        )
+    judged = stored(judged[0].unionByName(judged[1]), "judged-texts")
+
+    good = judged.where("bytes > 1").join(bounded_broadcast(keys, keys.count(), 2_000_000), "key", "left_semi")
+    typical = good.agg(F.sum("log10_sum") / F.sum("bytes")).first()[0] or 0.0
     steadied = F.pow(F.lit(10.0), -(F.col("log10_sum") + rule.steadying * typical) / (F.col("bytes") + rule.steadying))
+    quantile = lambda share: F.percentile_approx("perplexity", F.lit(share), F.lit(QUANTILE_ACCURACY))
     limits = lambda df: df.agg(
-        (F.percentile("perplexity", F.lit(rule.low)) / rule.slack).alias("lowest"),
-        (F.percentile("perplexity", F.lit(rule.high)) * rule.slack).alias("highest"),
+        F.count("*").alias("n"), (quantile(rule.low) / rule.slack).alias("lowest"), (quantile(rule.high) * rule.slack).alias("highest")
+    )
+    good = good.withColumn("perplexity", steadied)
+    overall = limits(good).first()
+    enough = overall["n"] >= rule.least_docs
+    least, most = (F.lit(overall["lowest"]), F.lit(overall["highest"])) if enough else (F.lit(0.0), F.lit(float("inf")))
+    few = F.col("n") < rule.least_docs
+    by_lang = limits(good.groupBy("lang")).select(
+        "lang",
+        F.when(few, F.least("lowest", least)).otherwise(F.col("lowest")).alias("lowest"),
+        F.when(few, F.greatest("highest", most)).otherwise(F.col("highest")).alias("highest"),
     )
-    held = stored(held.withColumn("perplexity", steadied), "trusted-perplexities")
-    overall = limits(held).first()
-    by_lang = F.broadcast(limits(held.groupBy("lang")))
-    judged = measure(rows).withColumn("perplexity", F.when(F.col("bytes") > 1, steadied)).join(by_lang, "lang", "left")
-    lowest = F.coalesce("lowest", F.lit(overall["lowest"]), F.lit(0.0))
-    highest = F.coalesce("highest", F.lit(overall["highest"]), F.lit(float("inf")))
+    judged = judged.withColumn("perplexity", F.when(F.col("bytes") > 1, steadied)).join(F.broadcast(by_lang), "lang", "left")
+    lowest, highest = F.coalesce("lowest", least), F.coalesce("highest", most)
     accepted = F.coalesce(F.col("perplexity").between(lowest, highest), F.lit(False))
     return judged.select(
         F.col("key").alias(key), F.col("lang").alias(lang), "perplexity", lowest.alias("lowest"), highest.alias("highest"), accepted.alias("accepted")

@@ -65,3 +65,12 @@ def test_junk_is_rejected_and_clean_text_kept(spark):
     assert sum(found[i] for i in range(300) if i % 10) >= 265
     nobody = {r.doc_id: r.accepted for r in judge_quality(docs, trusted.limit(0)).collect()}
     assert nobody[10] and nobody[11] and not nobody[901]
+
+
+def test_clean_text_of_languages_with_few_trusted_documents_is_kept(spark):
+    texts = [(i, prose(i, 60 + i % 40), "rare" if i % 40 < 2 else "aa") for i in range(240)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string, lang string")
+    trusted = spark.createDataFrame([(i,) for i in range(120)], "doc_id bigint")
+    rows = judge_quality(docs, trusted).collect()
+    assert all(r.accepted for r in rows if r.doc_id < 120)
+    assert sum(r.accepted for r in rows if r.lang == "rare") >= 11
