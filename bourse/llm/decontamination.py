@@ -1,19 +1,17 @@
 """Benchmark passages in training documents.
 
-SimHash fingerprints of windows as long as the benchmark items are compared with
-the items' own. The fingerprint is cut into blocks; a table of all block values
-within the radius's share of an item's block finds every fingerprint within the
-radius. Candidates are aligned and decided by the weighted similarity of their
-word shingles.
+A passage that is like an item shares most of its word shingles, so it holds at
+least one of any fifth of them. The fifth that the fewest other items hold is
+looked up for every word of a document; where one stands, the passages around it
+are decided by the weighted similarity of their shingles.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations, islice
-from math import log
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,75 +21,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from bourse.llm.words import PUNCTUATED, lower_words, mixed, slices
 
-BITS, BLOCKS = 64, 4
-BLOCK_BITS = BITS // BLOCKS
-
 
 @dataclass(frozen=True)
 class Leak:
-    """A passage is a leak when its shingles of ``words`` words are ``percent`` or more like an item's.
-
-    Fingerprints within ``radius`` bits are candidates. Window lengths grow by
-    the factor ``growth``; windows begin every ``length / steps`` words.
-    """
+    """A passage as long as an item is a leak when its shingles of ``words`` words are ``percent`` or more like the item's."""
 
     words: int = 5
     percent: int = 80
-    radius: int = 11
-    growth: float = 1.25
-    steps: int = 8
-
-
-def _sums(words: np.ndarray) -> np.ndarray:
-    """Running counts, at every second word, of the fingerprint bits that pairs of neighbouring words set."""
-    pairs = np.zeros(len(words) + len(words) % 2, np.uint64)
-    pairs[: max(len(words) - 1, 0)] = mixed(words[:-1] * np.uint64(3) + words[1:])
-    bits = np.unpackbits(pairs.view(np.uint8)).reshape(-1, 2, BITS)
-    sums = np.zeros((BITS, len(bits) + 1), np.int16)
-    np.cumsum((bits[:, 0] + bits[:, 1]).T, axis=1, dtype=np.int16, out=sums[:, 1:])
-    return np.ascontiguousarray(sums.T)
-
-
-def _fingerprints(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """SimHashes of the word windows [start, end), whose edges may be off by a word."""
-    a, b = starts // 2, ends // 2
-    count = np.take(sums, b, axis=0) - np.take(sums, a, axis=0)
-    return np.packbits((count > (b - a).astype(np.int16)[:, None]).ravel()).view(np.uint64)
-
-
-def _block(prints: np.ndarray, number: int) -> np.ndarray:
-    return ((prints >> np.uint64(number * BLOCK_BITS)) & np.uint64((1 << BLOCK_BITS) - 1)).astype(np.int64)
-
-
-class HammingIndex:
-    """Finds all stored fingerprints within a radius.
-
-    Two fingerprints that differ in at most ``radius`` bits differ in at most
-    ``radius // BLOCKS`` bits in one of their blocks, so each block's table lists
-    the fingerprints under every block value that near.
-    """
-
-    def __init__(self, prints: np.ndarray, radius: int):
-        self._prints, self._radius, self._tables = prints, radius, []
-        masks = [sum(1 << b for b in bits) for n in range(radius // BLOCKS + 1) for bits in combinations(range(BLOCK_BITS), n)]
-        for number in range(BLOCKS):
-            values = (_block(prints, number)[:, None] ^ np.array(masks)).ravel()
-            order = np.argsort(values, kind="stable")
-            counts = np.bincount(values, minlength=1 << BLOCK_BITS)
-            self._tables.append((np.cumsum(counts) - counts, counts, order // len(masks)))
-
-    def within_radius(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (position in ``prints``, position among the stored fingerprints), each once."""
-        found = []
-        for number, (first, counts, stored) in enumerate(self._tables):
-            value = _block(prints, number)
-            hits = np.flatnonzero(counts[value])
-            n = counts[value[hits]]
-            query = np.repeat(hits, n)
-            match = stored[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - first[value[hits]], n)]
-            near = np.bitwise_count(prints[query] ^ self._prints[match]) <= self._radius
-            found.append(query[near] * len(self._prints) + match[near])
-        return np.divmod(np.unique(np.concatenate(found)), max(len(self._prints), 1))
 
 
 class PassageFinder:
@@ -101,57 +37,77 @@ class PassageFinder:
         self._like = like
         words, offsets = lower_words(pa.array(texts, pa.string()), PUNCTUATED)
         items = [(i, words[a:b]) for i, a, b in zip(ids, offsets[:-1], offsets[1:]) if b - a >= like.words]
-        self._classes = []
-        by_length = defaultdict(list)
-        for item in items:
-            by_length[round(log(len(item[1])) / log(like.growth))].append(item)
-        for step, group in sorted(by_length.items()):
-            prints = np.array([_fingerprints(_sums(w), np.array([0]), np.array([len(w)]))[0] for _, w in group])
-            bags = [(i, len(w), self._shingles(w)) for i, w in group]
-            self._classes.append((round(like.growth**step), HammingIndex(prints, like.radius), bags))
-
-    def _shingles(self, words: np.ndarray) -> list[int]:
+        self._items = [(i, *np.unique(self._shingles(w), return_counts=True)) for i, w in items]
+        holders = Counter(s for _, shingles, _ in self._items for s in shingles.tolist())
+        marks = [self._marks(shingles, times, holders) for _, shingles, times in self._items]
+        owner = np.repeat(np.arange(len(marks)), [len(m) for m in marks])
+        marks = np.concatenate([np.zeros(0, np.uint64), *marks])
+        order = np.argsort(marks, kind="stable")
+        self._owner = owner[order]
+        self._marked, self._first, self._n = np.unique(marks[order], return_index=True, return_counts=True)
+
+    def _marks(self, shingles: np.ndarray, times: np.ndarray, holders: Counter) -> np.ndarray:
+        """The item's rarest shingles, so many that a passage without any of them is less than ``percent`` like it."""
+        order = np.argsort([holders[s] for s in shingles.tolist()], kind="stable")
+        spare = times.sum() * (100 - self._like.percent) // 100
+        return shingles[order[: np.searchsorted(np.cumsum(times[order]), spare, side="right") + 1]]
+
+    def _shingles(self, words: np.ndarray) -> np.ndarray:
         n = self._like.words
         total = np.zeros(max(len(words) - n + 1, 0), np.uint64)
         for k in range(n):
             total = mixed(total + words[k : k + len(total)])
-        return total.tolist()
+        return total
 
-    def _similarity(self, words: np.ndarray, length: int, item: list[int]) -> tuple[float, int]:
-        """The best weighted Jaccard similarity of a passage of the item's length, and where it begins.
+    def _best(self, passage: np.ndarray, shingles: np.ndarray, times: np.ndarray) -> tuple[float, int, int]:
+        """The best weighted Jaccard similarity of a run as long as the item, where it begins, and its shingles.
 
-        A shingle's weight is the number of times it occurs.
+        A shingle's weight is the number of times it occurs. Runs are tried by
+        their number of shingles that the item has, which bounds the similarity.
         """
-        shingles, bag = self._shingles(words), Counter(item)
-        best = (0.0, 0)
-        if bag.keys() & set(shingles):
-            for at in range(max(len(words) - length, 0) + 1):
-                here = Counter(shingles[at : at + len(item)])
-                common = (here & bag).total()
-                best = max(best, (common / (here.total() + len(item) - common), -at))
-        return best[0], -best[1]
+        size = int(times.sum())
+        length = min(size, len(passage))
+        place = np.minimum(np.searchsorted(shingles, passage), len(shingles) - 1)
+        shared = shingles[place] == passage
+        before = np.concatenate([[0], np.cumsum(shared)])
+        most = np.minimum(before[length:] - before[:-length], size)
+        starts = np.flatnonzero(most * 100 >= self._like.percent * (length + size - most))
+        best = (0, 0)
+        for at in starts[np.argsort(-most[starts], kind="stable")].tolist():
+            if (most[at], -at) <= best:
+                break
+            here = np.bincount(place[at : at + length][shared[at : at + length]], minlength=len(times))
+            best = max(best, (int(np.minimum(here, times).sum()), -at))
+        return best[0] / (length + size - best[0]), -best[1], length
 
     def find(self, texts: pa.Array) -> list[tuple]:
         """Rows (text number, item id, similarity, first word, words) of leaks, the best for each text and item."""
         words, offsets = lower_words(texts, PUNCTUATED)
-        size, like, best = np.diff(offsets), self._like, {}
-        sums = _sums(words)
-        for length, index, items in self._classes:
-            long = np.flatnonzero(size >= max(2, length * like.percent / 100 / like.growth))
-            room, step = np.maximum(size[long] - length, 0), max(1, length // like.steps)
-            n = -(-room // step) + 1
-            text = np.repeat(long, n)
-            begin = np.minimum((np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)) * step, np.repeat(room, n))
-            start = offsets[text] + begin
-            end = np.minimum(start + length, offsets[text + 1])
-            for window, item in zip(*index.within_radius(_fingerprints(sums, start, end))):
-                name, item_words, shingles = items[item]
-                spare = step + abs(item_words - length)
-                owner = text[window]
-                a, b = max(start[window] - spare, offsets[owner]), min(end[window] + spare, offsets[owner + 1])
-                alike, at = self._similarity(words[a:b], item_words, shingles)
-                if alike * 100 >= like.percent and alike > best.get((owner, name), (0,))[0]:
-                    best[owner, name] = (alike, int(a - offsets[owner] + at), item_words)
+        shingles, best = self._shingles(words), {}
+        if not len(shingles) or not len(self._marked):
+            return []
+        place = np.minimum(np.searchsorted(self._marked, shingles), len(self._marked) - 1)
+        hits = np.flatnonzero(self._marked[place] == shingles)
+        text = np.searchsorted(offsets, hits, side="right") - 1
+        whole = hits + self._like.words <= offsets[text + 1]
+        hits, text = hits[whole], text[whole]
+        n = self._n[place[hits]]
+        item = self._owner[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - self._first[place[hits]], n)]
+        hits, text = np.repeat(hits, n), np.repeat(text, n)
+        order = np.lexsort((hits, item, text))
+        hits, text, item = hits[order], text[order], item[order]
+        size = np.array([times.sum() for _, _, times in self._items])[item]
+        new = np.ones(len(hits), bool)
+        new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (np.diff(hits) >= 2 * size[1:])
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(hits))[: len(first)] - 1
+        begin = np.maximum(hits[first] - size[first] + 1, offsets[text[first]])
+        end = np.minimum(hits[last] + size[first], offsets[text[first] + 1] - self._like.words + 1)
+        for owner, number, a, b in zip(text[first].tolist(), item[first].tolist(), begin.tolist(), end.tolist()):
+            name, *bag = self._items[number]
+            alike, at, length = self._best(shingles[a:b], *bag)
+            if alike * 100 >= self._like.percent and alike > best.get((owner, name), (0,))[0]:
+                best[owner, name] = (alike, int(a - offsets[owner] + at), length + self._like.words - 1)
         return [(owner, name, *row) for (owner, name), row in best.items()]
 
 

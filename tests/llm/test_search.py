@@ -3,6 +3,8 @@
 import base64
 import hashlib
 import math
+import random
+from collections import Counter
 
 import numpy as np
 
@@ -42,6 +44,27 @@ def test_planted_items_are_found_and_nothing_else(spark, odd_docs, no_docs):
     assert benchmark_passages(no_docs, benchmark).count() == benchmark_passages(odd_docs, benchmark.limit(0)).count() == 0
 
 
+def test_every_passage_that_plain_comparison_finds_is_found(spark):
+    rng = random.Random(5)
+    items = [(i, prose(3000 + i, 6 + i % 60)) for i in range(240)]
+    docs = []
+    for i, text in items:
+        words = text.split()
+        for _ in range(i % 4):
+            words[rng.randrange(len(words))] = "changed"
+        docs.append((i, " ".join([prose(4000 + i, 31 + i % 17), *words, prose(5000 + i, 40)])))
+    bag = lambda words: Counter(tuple(words[k : k + 5]) for k in range(len(words) - 4))
+    want = {}
+    for (i, text), (_, doc) in zip(items, docs):
+        item, words = text.split(), doc.split()
+        runs = [bag(words[k : k + len(item)]) for k in range(len(words) - len(item) + 1)]
+        alike = max((run & bag(item)).total() / (run | bag(item)).total() for run in runs)
+        if alike >= 0.8:
+            want[i] = round(alike, 9)
+    found = benchmark_passages(spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    assert {r.doc_id: round(r.similarity, 9) for r in found.collect() if r.doc_id == r.item_id} == want and len(want) > 80
+
+
 def test_licence_rules(spark, no_docs):
     texts = {
         "Released under the MIT License.": ("", "mit"),
