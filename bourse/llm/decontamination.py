@@ -30,12 +30,18 @@ class Leak:
     percent: int = 80
 
 
+def _folded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words with case differences of every script removed, and each text's offset among them."""
+    folded = [text and text.casefold() for text in texts.to_pylist()]
+    return lower_words(pa.array(folded, pa.large_string()), PUNCTUATED)
+
+
 class PassageFinder:
     """Looks for a set of benchmark items in texts."""
 
     def __init__(self, ids: list, texts: list[str], like: Leak):
         self._like = like
-        words, offsets = lower_words(pa.array(texts, pa.string()), PUNCTUATED)
+        words, offsets = _folded_words(pa.array(texts, pa.string()))
         items = [(i, words[a:b]) for i, a, b in zip(ids, offsets[:-1], offsets[1:]) if b - a >= like.words]
         self._items = [(i, *np.unique(self._shingles(w), return_counts=True)) for i, w in items]
         holders = Counter(s for _, shingles, _ in self._items for s in shingles.tolist())
@@ -82,7 +88,7 @@ class PassageFinder:
 
     def find(self, texts: pa.Array) -> list[tuple]:
         """Rows (text number, item id, similarity, first word, words) of leaks, the best for each text and item."""
-        words, offsets = lower_words(texts, PUNCTUATED)
+        words, offsets = _folded_words(texts)
         shingles, best = self._shingles(words), {}
         if not len(shingles) or not len(self._marked):
             return []
@@ -117,7 +123,7 @@ def benchmark_passages(
 ) -> DataFrame:
     """Documents that hold a benchmark item: key, item, ``similarity``, ``first_word`` and ``n_words`` of the passage.
 
-    Words are runs of letters and digits, A-Z in lower case. Items with fewer
+    Words are runs of letters and digits, whatever their case. Items with fewer
     words than a shingle, which ordinary phrases would match, and NULL texts are
     never found. Items go to the tasks in groups of ``most_items``; a larger
     benchmark takes one pass over the documents for each group.

@@ -39,8 +39,7 @@ def test_planted_items_are_found_and_nothing_else(spark, odd_docs, no_docs):
     docs += [(100 + i, prose(2000 + i, 400)) for i in range(20)] + [(200, items[5][1]), (201, None), (202, "")]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     found = benchmark_passages(spark.createDataFrame(docs, "doc_id bigint, text string"), benchmark).collect()
-    # ASCII letters alone are folded, so the item in capitals counts only where it has no accents.
-    assert {(r.doc_id, r.item_id) for r in found} - {(3, 3)} == {(i, i) for i in range(20) if i != 3} | {(200, 5)}
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(20)} | {(200, 5)}
     assert benchmark_passages(no_docs, benchmark).count() == benchmark_passages(odd_docs, benchmark.limit(0)).count() == 0
 
 
