@@ -23,11 +23,12 @@ DOCUMENTS_PER_PAGE = 500
 MOST_PAGES = 1 << 13
 
 
-def line_hashes(texts: pa.Array, min_chars: int = 1) -> tuple[np.ndarray, np.ndarray]:
+def line_hashes(texts: pa.Array, min_chars: int = 1, long_chars: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """128-bit hashes of all lines' keys as two rows, and each text's offset among the lines.
 
     A key is the line without ASCII white space at its ends, A-Z in lower case.
-    Keys of fewer than ``min_chars`` characters have the hash 0.
+    Keys of fewer than ``min_chars`` characters have the hash 0. With
+    ``long_chars`` the lowest bit of the second row tells keys at least that long.
     """
     data, offsets = text_bytes(texts)
     breaks = np.flatnonzero(data == 0x0A)
@@ -45,19 +46,23 @@ def line_hashes(texts: pa.Array, min_chars: int = 1) -> tuple[np.ndarray, np.nda
     full = end > first
     begin, size = solid[first[full]], solid[end[full] - 1] + 1 - solid[first[full]]
     chars = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])
-    long = chars[begin + size] - chars[begin] >= min_chars
+    n_chars = chars[begin + size] - chars[begin]
+    kept = n_chars >= min_chars
+    found = span_hashes(LOWER[data], begin[kept], size[kept], parts=2)
+    if long_chars is not None:
+        found[1] = found[1] & ~np.uint64(1) | (n_chars[kept] >= long_chars)
     hashes = np.zeros((2, len(ends)), np.uint64)
-    hashes[:, np.flatnonzero(full)[long]] = span_hashes(LOWER[data], begin[long], size[long], parts=2)
+    hashes[:, np.flatnonzero(full)[kept]] = found
     return hashes, before
 
 
-def _document_lines(key: str, text: str, min_chars: int):
+def _document_lines(key: str, text: str, min_chars: int, long_chars: int | None):
     """Each document's distinct line hashes."""
 
     def run(batches):
         for batch in batches:
             for part in slices(batch, text):
-                hashes, before = line_hashes(part.column(text), min_chars)
+                hashes, before = line_hashes(part.column(text), min_chars, long_chars)
                 owner = np.repeat(np.arange(part.num_rows), np.diff(before))
                 order = np.lexsort((hashes[0], owner))
                 order = order[hashes[0][order] != 0]
@@ -156,26 +161,32 @@ def _without_lines(text: str, min_chars: int):
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_docs: int = 10, min_chars: int = 1, keep_first: bool = False, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, min_docs: int = 10, min_chars: int = 1, keep_first: bool = False, key: str = "doc_id", text: str = "text",
+    long_chars: int | None = None, long_docs: int = 2,
 ) -> DataFrame:
     """``docs`` without the lines whose key occurs in ``min_docs`` documents or more.
 
     Returns all columns with the shortened text, ``n_lines`` before dropping and
     ``n_dropped`` (columns of these names are replaced). With ``keep_first`` the
-    document with the smallest key keeps such a line. A NULL or empty text is one
+    document with the smallest key keeps such a line. With ``long_chars``, lines
+    of that many characters go from ``long_docs`` documents on: a short line may
+    recur by chance, a whole passage is a copy. A NULL or empty text is one
     empty line and stays as it is; every row counts as a document, also one that
     repeats a key, and rows without a key are shortened like others.
     """
     docs = docs.drop("n_lines", "n_dropped", "dropped_lines")
     kind = docs.schema[key].dataType.simpleString()
-    lines = docs.select(F.col(key), F.col(text)).mapInArrow(_document_lines(key, text, min_chars), f"doc {kind}, line bigint, check bigint")
+    lines = docs.select(F.col(key), F.col(text)).mapInArrow(_document_lines(key, text, min_chars, long_chars), f"doc {kind}, line bigint, check bigint")
     lines = stored(lines, "line-hashes")
     pages = min(MOST_PAGES, docs.count() // DOCUMENTS_PER_PAGE + 1)
     seen_again = docs.sparkSession.sparkContext.broadcast(_repeat_filter(lines, pages))
     suspects = stored(lines.mapInArrow(_suspects(seen_again, pages), lines.schema), "suspected-lines")
 
     common = suspects.groupBy("line", "check").agg(F.count("*").alias("n"), F.min("doc").alias("first"))
-    common = stored(common.where(F.col("n") >= min_docs).drop("n"), "common-lines")
+    least = F.lit(min_docs)
+    if long_chars is not None:
+        least = F.when(F.col("check").bitwiseAND(1) == 1, long_docs).otherwise(min_docs)
+    common = stored(common.where(F.col("n") >= least).drop("n"), "common-lines")
     drops = suspects.join(bounded_broadcast(common, common.count()), ["line", "check"])
     if keep_first:
         drops = drops.where(~F.col("doc").eqNullSafe(F.col("first")))

@@ -20,6 +20,9 @@ from bourse.llm.near_duplicates import near_duplicates
 from bourse.llm.stored import stored
 from bourse.operators.joins import bounded_broadcast
 
+# Characters from which a line is a passage of its own, about 40 words.
+LONG_LINE = 200
+
 
 def _only(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Documents whose id is among ``keys`` (left_semi) or not (left_anti)."""
@@ -34,8 +37,11 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leaves a line that ten or more documents hold only in the first of them; documents left without text go."""
-    kept = drop_repeated_lines(docs, keep_first=True)
+    """Leaves a line that ten or more documents hold, or a long one that two hold, only in the first of them.
+
+    Documents left without text go.
+    """
+    kept = drop_repeated_lines(docs, keep_first=True, long_chars=LONG_LINE)
     emptied = (F.col("n_dropped") > 0) & (F.btrim("text", F.lit(" \t\n\x0b\x0c\r")) == "")
     kept = kept.where(~F.coalesce(emptied, F.lit(False)))
     changed = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))

@@ -6,6 +6,7 @@ import pytest
 
 from bourse.llm.line_dedup import drop_repeated_lines
 from bourse.llm.near_duplicates import Likeness, near_duplicates
+from corpus_pipeline import line_dedup
 from tests.llm.conftest import prose
 
 LOWER = str.maketrans({chr(65 + i): chr(97 + i) for i in range(26)})
@@ -66,3 +67,11 @@ def test_lines_equal_plain_counting(spark, odd_texts, keep_first):
         text = texts[r.doc_id]
         want = text if text is None else "\n".join(x for x, drop in zip(lines[r.doc_id], gone) if not drop)
         assert (r.text, r.n_lines, r.n_dropped, r.line) == (want, len(gone), sum(gone), "x")
+
+
+def test_pipeline_leaves_long_shared_lines_in_one_document(spark):
+    passage = prose(7, 60)
+    rows = [(i, f"{prose(10 + i, 50)}\nshort line\n{passage}", 0) for i in range(3)] + [(3, passage, 0), (4, prose(20, 60), 0)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint")
+    found = {r.doc_id: r.text for r in line_dedup(spark, docs, "").collect()}
+    assert found == {0: rows[0][1], **{i: f"{prose(10 + i, 50)}\nshort line" for i in (1, 2)}, 4: rows[4][1]}
