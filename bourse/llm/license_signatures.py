@@ -110,6 +110,100 @@ proprietary 50 0.8 permission may not be (?:reproduced|copied|distributed|publis
 commercial 50 0.8 commercial (?:under a|commercial) commercial licen[cs]e
 eula 50 0.8 eula (?:end user licen[cs]e agreement|eula)
 eula 50 0.8 agreement end user licen[cs]e agreement
+afl-3.0 75 0.95 licen academic free licen[cs]e (?:version |v ?)?3(?: 0)?
+afl 60 0.95 licen academic free licen[cs]e
+osl-3.0 75 0.95 licen open software licen[cs]e (?:version |v ?)?3(?: 0)?
+osl 60 0.95 licen open software licen[cs]e
+zpl 60 0.95 licen zope public licen[cs]e
+w3c 60 0.95 licen w3c (?:software|document)(?: and document)?(?: notice and)? licen[cs]e
+ncsa 60 0.95 licen (?:university of illinois )?ncsa open source licen[cs]e
+cecill-b 75 0.95 cecill cecill b
+cecill-c 75 0.95 cecill cecill c
+cecill 60 0.9 cecill cecill
+apsl 60 0.95 licen apple public source licen[cs]e
+ipl-1.0 60 0.95 licen ibm public licen[cs]e
+spl-1.0 60 0.95 licen sun public licen[cs]e
+sissl 60 0.95 licen sun industry standards source licen[cs]e
+npl 60 0.95 licen netscape public licen[cs]e
+lpl 60 0.95 licen lucent public licen[cs]e
+qpl-1.0 60 0.95 licen (?:the )?q public licen[cs]e
+rpl 60 0.95 licen reciprocal public licen[cs]e
+cpal-1.0 60 0.95 licen common public attribution licen[cs]e
+rpsl 60 0.95 licen realnetworks public source licen[cs]e
+nokia 60 0.95 licen nokia open source licen[cs]e
+intel 60 0.95 licen intel open source licen[cs]e
+watcom-1.0 60 0.95 licen sybase open watcom public licen[cs]e
+sleepycat 60 0.95 licen sleepycat licen[cs]e
+lppl 60 0.95 licen latex project public licen[cs]e
+ecl-2.0 60 0.95 licen educational community licen[cs]e
+upl-1.0 60 0.95 licen universal permissive licen[cs]e
+blueoak-1.0.0 60 0.95 licen blue oak model licen[cs]e
+mulanpsl 60 0.95 licen mulan (?:permissive software|psl) licen[cs]e
+eiffel 60 0.95 licen eiffel forum licen[cs]e
+vovida 60 0.95 licen vovida software licen[cs]e
+simpl-2.0 60 0.95 licen simple public licen[cs]e
+ngpl 90 0.95 licen nethack general public licen[cs]e
+hpnd 60 0.95 disclaimer historical permission notice and disclaimer
+nasa-1.3 60 0.95 nasa nasa open source agreement
+cern-ohl 60 0.95 licen cern open hardware licen[cs]e
+tapr-ohl 60 0.95 licen tapr open hardware licen[cs]e
+solderpad 60 0.95 licen solderpad (?:hardware )?licen[cs]e
+free-art 60 0.95 licen (?:free art licen[cs]e|licen[cs]e art libre)
+dsl 60 0.95 licen design science licen[cs]e
+opl 60 0.95 licen open publication licen[cs]e
+opencontent 60 0.95 licen open ?content licen[cs]e
+info-zip 60 0.95 licen info zip licen[cs]e
+libpng 60 0.95 licen libpng licen[cs]e
+freetype 60 0.95 licen freetype (?:project )?licen[cs]e
+imagemagick 60 0.95 licen imagemagick licen[cs]e
+vim 60 0.95 licen vim licen[cs]e
+curl 60 0.95 licen curl licen[cs]e
+tcl 60 0.95 licen tcl(?: tk)? licen[cs]e
+ntp 60 0.95 licen ntp licen[cs]e
+icu 60 0.95 licen icu licen[cs]e
+unicode 60 0.95 licen unicode licen[cs]e
+json 70 1.0 evil the software shall be used for good not evil
+beerware 60 0.95 licen beer ?ware licen[cs]e
+jabber 60 0.95 licen jabber open source licen[cs]e
+bittorrent 60 0.95 licen bittorrent open source licen[cs]e
+ubuntu-font 60 0.95 licen ubuntu font licen[cs]e
+arphic 60 0.95 licen arphic public licen[cs]e
+ipa-font 60 0.95 licen ipa font licen[cs]e
+ofl-1.1 50 0.9 licen open font licen[cs]e
+commons-clause 60 0.95 licen commons clause licen[cs]e
+polyform 60 0.95 licen polyform (?:noncommercial|small business|shield|strict|perimeter|free trial|internal use) licen[cs]e
+parity 60 0.95 licen parity public licen[cs]e
+prosperity 60 0.95 licen prosperity public licen[cs]e
+hippocratic 60 0.95 licen hippocratic licen[cs]e
+anti-996 60 0.95 licen anti 996 licen[cs]e
+confluent 60 0.95 licen confluent community licen[cs]e
+redis 60 0.95 licen redis source available licen[cs]e
+timescale 60 0.95 licen timescale licen[cs]e
+fsl-1.1 60 0.95 licen functional source licen[cs]e
+openrail 60 0.95 licen open ?rail(?: m)? licen[cs]e
+llama 60 0.95 licen llama (?:[234] )?(?:[0-9] )?community licen[cs]e
+cdla 60 0.95 licen community data licen[cs]e agreement
+dbcl-1.0 60 0.95 licen database contents licen[cs]e
+etalab 60 0.95 licen (?:licen[cs]e ouverte|etalab open licen[cs]e)
+oclc-2.0 60 0.95 licen oclc research public licen[cs]e
+gfdl 70 0.95 licen gnu fdl licen[cs]e
+mit 55 0.9 licen (?:mit x11|x11 mit|expat) licen[cs]e
+mit 55 0.9 licen licen[cs]e mit
+apache-2.0 75 0.95 licen licen[cs]e apache 2(?: 0)?
+apache-2.0 75 0.95 licen spdx licen[cs]e identifier apache 2 0
+bsd 55 0.9 licen (?:berkeley software distribution|modified berkeley) licen[cs]e
+bsd-2-clause 80 0.95 licen spdx licen[cs]e identifier bsd 2 clause
+bsd-3-clause 80 0.95 licen spdx licen[cs]e identifier bsd 3 clause
+gpl-2.0 80 0.95 licen spdx licen[cs]e identifier gpl 2 0(?: only| or later)?
+gpl-3.0 80 0.95 licen spdx licen[cs]e identifier gpl 3 0(?: only| or later)?
+mpl-2.0 80 0.95 licen spdx licen[cs]e identifier mpl 2 0
+gnu-all-permissive 70 1.0 medium copying and distribution of this file with or without modification are permitted in any medium
+cc-by-sa 90 0.95 bedingungen namensnennung weitergabe unter gleichen bedingungen
+cc-by-nc 90 0.95 commerciale attribution pas d utilisation commerciale
+cc-by-sa 90 0.95 compartir (?:reconocimiento|atribución) compartir ?igual
+reserved 50 0.9 vorbehalten alle rechte vorbehalten
+reserved 50 0.9 réservés tous droits réservés
+reserved 50 0.9 reservados todos los derechos reservados
 copyright 30 0.6 copyright copyright (?:c )?(?:19|20)[0-9][0-9](?: (?:19|20)[0-9][0-9])?
 copyright 20 0.5 copyright copyright (?:c|by|holders?)
 """

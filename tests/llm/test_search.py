@@ -82,6 +82,18 @@ def test_licence_rules(spark, no_docs):
     assert scan_licenses(no_docs).count() == 0
 
 
+def test_licence_families_have_labels_of_their_own(spark):
+    texts = {
+        "Distributed under the CeCILL-B license": "cecill-b", "University of Illinois/NCSA Open Source License": "ncsa",
+        "Academic Free License v3.0": "afl-3.0", "the Open Software License": "osl", "Zope Public License": "zpl",
+        "W3C Software Notice and License": "w3c", "LaTeX Project Public Licence": "lppl", "Alle Rechte vorbehalten.": "reserved",
+        "Tous droits réservés": "reserved", "SPDX-License-Identifier: GPL-2.0-only": "gpl-2.0", "an open software project": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.labels for r in scan_licenses(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_archives_come_back_whole(spark, scratch):
     bodies = [b"same", b"own\r\n\r\nWARC/1.1\r\n", b"same", b"", b"same", b""]
     block = lambda body: b"HTTP/1.1 200 OK\r\nA: b\r\n\r\n" + body
