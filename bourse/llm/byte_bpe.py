@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
-Words are read by a merge transducer, so a token leaves as soon as no later byte
-can change it within its piece. Decoding feeds token bytes to an incremental
+Words are read by a merge transducer; the tokens of a piece are traced back from
+its end once it is read, so a piece is held whole. Decoding feeds token bytes to an incremental
 UTF-8 decoder, which holds back a character until its last byte has come.
 """
 
