@@ -19,12 +19,14 @@ from bourse.llm.kneser_ney import judge_quality
 from bourse.llm.licenses import scan_licenses
 from bourse.llm.line_dedup import drop_repeated_lines
 from bourse.llm.near_duplicates import Likeness, near_duplicates
+from bourse.llm.shards import assign_shards
 from bourse.llm.suffix_tree import score_documents
 from bourse.llm.top_k import integer_vectors, top_k
 from bourse.llm.word_bpe import count_tokens
 
 HELD_OUT_REMAINDER = 2
 CONTEXT_TOKENS = 2048
+SHARDS = 8
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -87,3 +89,12 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents."""
     return benchmark_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in eight shards of nearly equal size; documents with the same text share one."""
+    text = F.coalesce("text", F.lit(""))
+    size, checksum = F.octet_length(text).cast("bigint") + 1, F.crc32(text)
+    docs = table(spark, data_dir, "documents").select("doc_id", size.alias("size"), checksum.alias("text_crc32"), F.md5(text).alias("text_md5"))
+    placed = assign_shards(docs, SHARDS, "size", "text_md5")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
