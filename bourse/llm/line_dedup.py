@@ -191,6 +191,6 @@ def drop_repeated_lines(
     if keep_first:
         drops = drops.where(~F.col("doc").eqNullSafe(F.col("first")))
     drops = stored(drops.groupBy("doc").agg(F.collect_set("line").alias("dropped_lines")), "dropped-lines")
-    marked = docs.join(bounded_broadcast(drops, drops.count()), docs[key].eqNullSafe(drops["doc"]), "left").drop("doc")
+    marked = docs.join(bounded_broadcast(drops, drops.count()), docs[key].eqNullSafe(drops["doc"]), "left").drop(drops["doc"])
     counts = [StructField(c, LongType()) for c in ("n_lines", "n_dropped")]
     return marked.mapInArrow(_without_lines(text, min_chars), StructType([*docs.schema, *counts]))

@@ -99,7 +99,7 @@ def merkle_manifest(leaves: DataFrame, part: str = "source", order: str = "doc_i
     leaves = leaves.drop("subroot", "root", "siblings")
     kept = [F.col(f"item.`{c}`") for c in leaves.columns]
     rows = leaves.select(F.col(part).alias("part"), F.col(order).alias("by"), F.col(leaf).alias("node"), F.struct("*").alias("item"))
-    rows = number_rows(rows, [F.col("part"), F.col("by"), F.col("node")], "number")
+    rows = number_rows(stored(rows, "leaves"), [F.col("part"), F.col("by"), F.col("node")], "number")
     trees = stored(rows.groupBy("part").agg(F.min("number").alias("tree"), F.count("*").alias("size")), "trees")
     trees_of = bounded_broadcast(trees.withColumnRenamed("part", "of"), trees.count())
     nodes = rows.join(trees_of, F.col("part").eqNullSafe(F.col("of"))).withColumn("place", F.col("number") - F.col("tree"))

@@ -70,7 +70,7 @@ def lower_words(texts: pa.Array, gaps: np.ndarray = WHITE_SPACE) -> tuple[np.nda
     return span_hashes(data, starts, ends - starts), offsets
 
 
-def slices(batch: pa.RecordBatch, column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cuts a batch into runs of rows with about ``most`` bytes of text, to bound the memory of array work."""
     if not batch.num_rows:
         return

@@ -57,7 +57,7 @@ def test_no_documents(no_docs):
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_lines_equal_plain_counting(spark, odd_texts, keep_first):
     texts = odd_texts + [f"own {i}\n Shared line \nshared LINE\n{'often' if i % 2 else 'seldom'}" for i in range(6)]
-    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id bigint, text string, line string").repartition(4)
+    docs = spark.createDataFrame([(i, t, "x", i) for i, t in enumerate(texts)], "doc_id bigint, text string, line string, doc int").repartition(4)
     key = lambda line: line.strip(BLANKS).translate(LOWER)
     lines = {i: (t or "").split("\n") for i, t in enumerate(texts)}
     times = Counter(k for some in lines.values() for k in {key(line) for line in some})
@@ -66,7 +66,7 @@ def test_lines_equal_plain_counting(spark, odd_texts, keep_first):
         gone = [bool(key(x)) and times[key(x)] >= 3 and not (keep_first and first[key(x)] == r.doc_id) for x in lines[r.doc_id]]
         text = texts[r.doc_id]
         want = text if text is None else "\n".join(x for x, drop in zip(lines[r.doc_id], gone) if not drop)
-        assert (r.text, r.n_lines, r.n_dropped, r.line) == (want, len(gone), sum(gone), "x")
+        assert (r.text, r.n_lines, r.n_dropped, r.line, r.doc) == (want, len(gone), sum(gone), "x", r.doc_id)
 
 
 def test_pipeline_leaves_long_shared_lines_in_one_document(spark):
