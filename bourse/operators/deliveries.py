@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bourse.operators.joins import bounded_broadcast
 from bourse.schema import BAR_VALUE_COLUMNS, FEED_COLUMNS, PRICE_COLUMNS
 
 
@@ -179,3 +180,32 @@ def price_revision_impact(prices: DataFrame) -> DataFrame:
         round2(F.col("latest_pct_change") - F.col("first_delivery_pct_change")).alias("revision_effect"),
         F.coalesce("revised_bars", F.lit(0)).cast("bigint").alias("revised_bars"),
     )
+
+
+def delivered_bars(accepted_lines: DataFrame) -> DataFrame:
+    """The bar that counts for each delivered (ticker, date): of the file received last, then by larger file name and line number."""
+    order = F.struct("received_at", "file_name", "line_no")
+    bars = accepted_lines.groupBy("ticker", "date").agg(
+        F.max_by(F.struct(*BAR_VALUE_COLUMNS, "received_at", "file_name", "line_no"), order).alias("_bar")
+    )
+    return bars.select("ticker", "date", "_bar.*")
+
+
+def reconcile_deliveries(prices: DataFrame, accepted_lines: DataFrame) -> DataFrame:
+    """Every delivered bar against the feed's latest version of it: equal, different (in which columns) or missing.
+
+    The feed is first reduced to the delivered keys, broadcast if they are few, so
+    that other bars are neither shuffled nor compared.
+    """
+    bars = delivered_bars(accepted_lines).checkpoint()
+    keys = bounded_broadcast(bars.select("ticker", "date"), bars.count(), max_rows=1_000_000)
+    feed = latest_feed(prices.join(keys, ["ticker", "date"], "left_semi"))
+    feed = feed.select("ticker", "date", F.struct(*BAR_VALUE_COLUMNS).alias("feed"))
+    differs = [F.when(~F.col(c).eqNullSafe(F.col(f"feed.{c}")), F.lit(c)) for c in BAR_VALUE_COLUMNS]
+    differing = F.when(F.col("feed").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differs)))
+    status = F.when(F.col("feed").isNull(), "missing").when(F.size("differing") > 0, "different").otherwise("equal")
+    joined = bars.join(feed, ["ticker", "date"], "left").withColumn("differing", differing)
+    return joined.select(
+        "ticker", "date", status.alias("status"), "differing", F.col("close").alias("delivered_close"),
+        F.col("feed.close").alias("feed_close"), "file_name", "line_no",
+    )

@@ -41,10 +41,13 @@ _CHAINS = {
     "ticker_year_summary": ("feed_ticker_years",),
     "table_materialize": ("feed_ticker_years",),
     "daily_year_context": ("feed_ticker_years",),
+    "listing_history": ("counting_records",),
+    "merge_prices_as_listed": ("counting_records",),
+    "quarantine_erroneous_prices": ("judged_prices",),
 }
 
 # CTE chains that are not queries of their own.
-_BASES = {"merged_rows", "industry_ticker_years", "ticker_changes", "bar_versions", "feed_ticker_years"}
+_BASES = {"merged_rows", "industry_ticker_years", "ticker_changes", "bar_versions", "feed_ticker_years", "counting_records", "judged_prices"}
 
 
 def _read(name: str, folder: Path = _HERE) -> str:

@@ -15,12 +15,10 @@ from bourse.operators.ticker_year import ticker_year_summary
 def yearly_stats_from_summary(summary: DataFrame) -> DataFrame:
     """Report 1 from a ticker-year summary keyed by (ticker, name, year).
 
-    The change runs from the first to the last close of the year; a year with a
-    single trading day gives 0. Prices and mean volume are rounded to cents.
+    The change runs from the first to the last close of the year: from the smallest
+    to the largest one if all closes are of a single day. Prices and mean volume are
+    rounded to cents.
     """
-    change = F.when(F.col("first_date") == F.col("last_date"), F.lit(0.0)).otherwise(
-        round2(percent_change("first_close", "last_close"))
-    )
     avg_volume = F.when(
         F.col("volume_rows") > 0, round2(F.col("total_volume") / F.col("volume_rows"))
     )
@@ -28,7 +26,7 @@ def yearly_stats_from_summary(summary: DataFrame) -> DataFrame:
         "ticker",
         "name",
         F.col("year").cast("int").alias("year"),
-        change.alias("pct_change"),
+        round2(percent_change("first_close", "last_close")).alias("pct_change"),
         round2("min_low").alias("min_price"),
         round2("max_high").alias("max_price"),
         avg_volume.alias("avg_volume"),

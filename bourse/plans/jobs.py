@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from bourse.operators import (
     cleaning,
+    comovement,
     deliveries,
+    erroneous,
     industry,
     layouts,
+    listing_records,
     profiling,
     scaling,
     ticker_year,
@@ -19,7 +22,7 @@ from bourse.operators import (
     yearly,
 )
 from bourse.plans import loading, prepare, reports, storage
-from bourse.schema import MERGED_COLUMNS
+from bourse.schema import FEED_COLUMNS, MERGED_COLUMNS, PRICE_COLUMNS
 from bourse.session import shared_folder
 from bourse.sources import delivered, sinks, tables
 
@@ -453,3 +456,37 @@ def price_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_group_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window start year, how many report 3 groups persist into the window a year later."""
     return trends.trend_group_stability(similar_trend_groups(spark, data_dir))
+
+
+# Dated listing records and erroneous prices.
+
+
+def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's dated history from delivered listing records, one period per state; stored as a table."""
+    return storage.save_table(listing_records.listing_history(tables.listing_changes(spark, data_dir)), "listing_history")
+
+
+def merge_prices_as_listed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price rows with the company record in force on their day; rows without one go to a table of their own."""
+    merged = listing_records.prices_as_listed(tables.stock_prices(spark, data_dir), tables.listing_changes(spark, data_dir))
+    listed = F.col("effective_from").isNotNull()
+    return storage.save_split(merged, listed, "prices_as_listed", "prices_before_listing", PRICE_COLUMNS)
+
+
+def quarantine_erroneous_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erroneous price rows with their reason; all others go to the cleaned price table ``sound_prices``."""
+    judged = erroneous.judge_prices(tables.stock_prices(spark, data_dir))
+    return storage.save_split(judged, F.col("reason").isNotNull(), "erroneous_prices", "sound_prices", FEED_COLUMNS)
+
+
+def sector_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each ticker's monthly returns follow the rest of its sector, without erroneous prices."""
+    prices, listings = _inputs(spark, data_dir)
+    return comovement.sector_comovement(erroneous.sound_prices(prices), listings)
+
+
+def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bar of the delivered files against the price feed; rejected lines go to a quarantine table."""
+    lines = tables.price_lines(spark, data_dir)
+    storage.save_table(delivered.rejected_price_lines(lines), "reconciled_lines_rejected")
+    return deliveries.reconcile_deliveries(tables.stock_prices(spark, data_dir), delivered.parse_price_lines(lines))

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bourse.session import shared_folder
 
@@ -40,3 +42,22 @@ def create_table_if_absent(df: DataFrame, name: str) -> DataFrame:
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop a stage table from the catalog. Its files stay in the work folder, where the next save replaces them."""
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+
+
+def save_split(df: DataFrame, condition: Column, where_true: str, where_false: str, false_columns: Sequence[str]) -> DataFrame:
+    """Write ``df`` once as two named tables, replacing both, and return the first.
+
+    Rows that fulfil ``condition`` go to ``where_true``, all others (also those for
+    which it is NULL) to ``where_false``, a table with ``false_columns`` only.
+    """
+    spark, folder = df.sparkSession, table_location(df.sparkSession, f"{where_true}.split")
+    kind = F.when(condition, where_true).otherwise(where_false)
+    df.withColumn("table", kind).write.mode("overwrite").partitionBy("table").parquet(folder)
+    for name, columns in ((where_true, df.columns), (where_false, false_columns)):
+        schema = StructType([df.schema[c] for c in columns])
+        path = f"{folder}/table={name}"
+        # An empty file, so that a table without rows exists as well.
+        spark.createDataFrame([], schema).write.mode("append").parquet(path)
+        drop_table(spark, name)
+        spark.catalog.createTable(name, path, "parquet", schema)
+    return spark.table(where_true)

@@ -2,7 +2,8 @@
 
 A data folder holds one Parquet dataset per table: ``listings`` (the listing
 master, all text), ``stock_prices`` (the daily price feed with its delivery
-time ``loaded_at``) and ``price_lines`` (delivered CSV files, one row per line).
+time ``loaded_at``), ``price_lines`` (delivered CSV files, one row per line) and
+``listing_changes`` (dated listing records).
 """
 
 from __future__ import annotations
@@ -32,3 +33,9 @@ def price_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "price_lines").select(
         "file_name", "received_at", "line_no", "line"
     )
+
+
+def listing_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "listing_changes").select(
+        "ticker", "effective_from", *LISTING_COLUMNS[1:], "loaded_at"
+    )

@@ -15,7 +15,7 @@ from tests.helpers import diff, rows_of, spark_rows
 def _duckdb(folder: str):
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
-    for table in ("listings", "stock_prices", "price_lines"):
+    for table in ("listings", "stock_prices", "price_lines", "listing_changes"):
         con.sql(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
     return con
 
