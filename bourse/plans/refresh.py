@@ -64,23 +64,26 @@ def _prices_of(prices: DataFrame, ticker_years: DataFrame, years: list[int]) ->
     return dated.join(ticker_years, ["ticker", "year"], "left_semi").drop("year")
 
 
-def refresh_yearly_stats(folder: str, prices: DataFrame, batch: DataFrame, listings: DataFrame) -> DataFrame:
+def refresh_yearly_stats(folder: str, prices: DataFrame, batch: DataFrame, listings: DataFrame, update: int | None = None) -> DataFrame:
     """Update the ticker-years of report 1 that ``batch`` touches.
 
-    ``prices`` is the whole price table, the batch included.
+    ``prices`` is the whole price table, the batch included. The rows are stored as
+    ``update``, by default the next one; the same update again replaces itself.
     """
     table = yearly_stats_table(prices.sparkSession, folder)
+    update = table.next_update() if update is None else update
     touched = touched_ticker_years(batch)
     years = distinct_years(touched)
     summary = yearly.attach_names(ticker_year_summary(_prices_of(prices, touched, years)), listings)
-    old = table.rows().where(F.col("year").isin(years)).join(touched, ["ticker", "year"], "left_semi")
-    table.replace(old, yearly.yearly_stats_from_summary(summary), table.next_update())
+    old = table.rows(before=update).where(F.col("year").isin(years)).join(touched, ["ticker", "year"], "left_semi")
+    table.replace(old, yearly.yearly_stats_from_summary(summary), update)
     return table.rows()
 
 
-def refresh_industry_report(folder: str, prices: DataFrame, batch: DataFrame, listings: DataFrame) -> DataFrame:
+def refresh_industry_report(folder: str, prices: DataFrame, batch: DataFrame, listings: DataFrame, update: int | None = None) -> DataFrame:
     """Update the industry-years of report 2 that ``batch`` touches."""
     table = industry_report_table(prices.sparkSession, folder)
+    update = table.next_update() if update is None else update
     dims = bounded_broadcast(
         listing_dimension(listings).select("ticker", "sector", "industry").distinct(), listings.count()
     )
@@ -90,8 +93,8 @@ def refresh_industry_report(folder: str, prices: DataFrame, batch: DataFrame, li
     summary = ticker_year_summary(_prices_of(prices, members, years))
     ticker_years = industry.industry_ticker_years_from_summary(summary, listings)
     ticker_years = ticker_years.join(touched, ["sector", "industry", "year"], "left_semi")
-    old = table.rows().where(F.col("year").isin(years)).join(touched, ["sector", "industry", "year"], "left_semi")
-    table.replace(old, industry.industry_report_from_ticker_years(ticker_years), table.next_update())
+    old = table.rows(before=update).where(F.col("year").isin(years)).join(touched, ["sector", "industry", "year"], "left_semi")
+    table.replace(old, industry.industry_report_from_ticker_years(ticker_years), update)
     return table.rows()
 
 
@@ -107,14 +110,16 @@ def touched_windows(years: list[int], start_year: int = trends.START_YEAR) -> tu
 
 
 def refresh_trend_groups(
-    folder: str, prices: DataFrame, batch: DataFrame, listings: DataFrame, start_year: int = trends.START_YEAR
+    folder: str, prices: DataFrame, batch: DataFrame, listings: DataFrame, update: int | None = None,
+    start_year: int = trends.START_YEAR,
 ) -> DataFrame:
     """Update the report 3 trends whose years include a touched one; trends left with one ticker disappear."""
     table = trend_groups_table(prices.sparkSession, folder)
+    update = table.next_update() if update is None else update
     starts, span = touched_windows(distinct_years(touched_ticker_years(batch)), start_year)
     summary = ticker_year_summary(prices.where(dated_in(span)))
     changes = trends.listed_changes_from_summary(summary, listings, start_year)
     groups = trends.trend_groups(trends.trend_windows(changes).where(F.col("start_year").isin(starts)))
-    old = table.rows().where(F.col("start_year").isin(starts))
-    table.replace(old, with_start_year(groups), table.next_update())
+    old = table.rows(before=update).where(F.col("start_year").isin(starts))
+    table.replace(old, with_start_year(groups), update)
     return table.rows().drop("start_year")

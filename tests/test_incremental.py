@@ -6,15 +6,16 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from bourse.operators import industry, trends, yearly
-from bourse.plans import loading, refresh
+from bourse.operators import deliveries, industry, trends, yearly
+from bourse.plans import delivery_run, loading, refresh, versions
 from bourse.plans.versions import VersionedTable
 from bourse.schema import FEED, LINES
-from bourse.sources import tables
+from bourse.sources import delivered, tables
 from bourse.streaming import feeds
-from tests.helpers import spark_rows
+from tests.helpers import _norm, spark_rows
 
 CUT = dt.datetime(2012, 1, 1)
 
@@ -129,3 +130,51 @@ def test_late_bar_counts_boundaries(spark, scratch):
     r = got[0]
     assert (r.ticker, r.year, r.rows, r.late_rows) == ("AAA", 2001, 4, 2)
     assert r.max_delay_days == (dt.date(2003, 6, 1) - day).days
+
+
+def test_delivery_run_resumes_after_any_stop(spark, odd, tmp_path, monkeypatch):
+    listings, lines = tables.listings(spark, odd), tables.price_lines(spark, odd)
+    feed = deliveries.latest_feed(tables.stock_prices(spark, odd))
+    whole, stopped = str(tmp_path / "whole"), str(tmp_path / "stopped")
+    for folder in (whole, stopped):
+        delivery_run.create_tables(folder, feed, listings)
+    summary = spark_rows(delivery_run.apply_new_deliveries(whole, lines, listings))
+    assert sum(r[-1] for r in summary) > 0
+
+    # Runs that stop before the second, the third and the last report is written.
+    before = spark_rows(delivery_run.read_table(spark, stopped, "prices"))
+    for step in ("refresh_yearly_stats", "refresh_industry_report", "refresh_trend_groups"):
+        with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+            broken.setattr(refresh, step, lambda *_: 1 / 0)
+            delivery_run.apply_new_deliveries(stopped, lines, listings)
+        assert spark_rows(delivery_run.read_table(spark, stopped, "prices")) == before
+    assert spark_rows(delivery_run.apply_new_deliveries(stopped, lines, listings)) == summary
+
+    prices = delivery_run.read_table(spark, stopped, "prices")
+    merged = {(r.ticker, r.date): r for r in feed.collect()}
+    accepted = delivered.parse_price_lines(lines).collect()
+    for r in sorted(accepted, key=lambda r: (r.received_at, r.file_name, r.line_no)):
+        if (r.ticker, r.date) not in merged or merged[r.ticker, r.date][8] <= r.received_at:
+            merged[r.ticker, r.date] = (*r[3:11], r.received_at)
+    assert spark_rows(prices) == sorted((tuple(map(_norm, r)) for r in merged.values()), key=repr)
+    reports = [yearly.yearly_stock_stats(prices, listings), industry.industry_yearly_report(prices, listings), trends.similar_trend_groups(prices, listings)]
+    for n, report in enumerate(reports, start=1):
+        assert spark_rows(delivery_run.read_table(spark, stopped, f"report{n}").select(report.columns)) == spark_rows(report)
+        assert summary[n - 1][2] == report.count()
+    again = delivery_run.apply_new_deliveries(stopped, lines, listings).collect()
+    assert [(r.rows_before, r.rows_after, r.added + r.removed + r.changed) for r in sorted(again)] == [(r[2], r[2], 0) for r in summary]
+
+
+def test_snapshots_keep_all_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(versions, "SNAPSHOT_EVERY", 2)
+    table = VersionedTable(spark, f"{scratch}/t", "k string, v int", ["k"])
+    for update in range(6):
+        changed = spark.createDataFrame([("all", update, False), (f"k{update}", 0, False), (f"k{update - 2}", None, True)], "k string, v int, removed boolean")
+        early = table.rows()
+        table.write(changed, update)
+        # A reader that began before the update, or before a snapshot, is not disturbed.
+        assert ("all", update) not in {tuple(r) for r in early.collect()}
+        want = {("all", update), *((f"k{u}", 0) for u in (update - 1, update) if u >= 0)}
+        assert {tuple(r) for r in table.rows().collect()} == want
+    assert {tuple(r) for r in table.rows(before=2).collect()} == {("all", 1), ("k0", 0), ("k1", 0)}
+    assert "snapshots/4" in " ".join(table.rows().inputFiles())
