@@ -9,18 +9,20 @@ listings on the exact ticker text.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.functions.expressions import null_if_spelled
 from bourse.operators.joins import bounded_broadcast
-from bourse.schema import LISTING_COLUMNS, MERGED_COLUMNS, PRICE_COLUMNS
+from bourse.schema import LISTING_COLUMNS, MERGED_COLUMNS, NULL_SPELLINGS, PRICE_COLUMNS
 
 
-def read_null_spellings(df: DataFrame, columns=LISTING_COLUMNS) -> DataFrame:
+def read_null_spellings(df: DataFrame, columns=LISTING_COLUMNS, spellings: Iterable[str] = NULL_SPELLINGS) -> DataFrame:
     """Replace missing-value spellings by NULL in the given text columns."""
     return df.select(
-        *[null_if_spelled(c).alias(c) if c in columns else F.col(c) for c in df.columns]
+        *[null_if_spelled(c, spellings).alias(c) if c in columns else F.col(c) for c in df.columns]
     )
 
 
@@ -60,14 +62,14 @@ def backfill_by_company(spelled: DataFrame) -> DataFrame:
     )
 
 
-def flagged_listings(listings: DataFrame) -> DataFrame:
+def flagged_listings(listings: DataFrame, spellings: Iterable[str] = NULL_SPELLINGS) -> DataFrame:
     """Listings after NULL spellings and backfill, with three flags.
 
     ``_had_null``: a NULL before backfill; ``_incomplete``: still a NULL after
     it; ``_bad``: some row of the same ticker is incomplete. The flag comes from
     a window over each ticker, so the whole cleaning takes two small shuffles.
     """
-    spelled = read_null_spellings(listings.select(*LISTING_COLUMNS))
+    spelled = read_null_spellings(listings.select(*LISTING_COLUMNS), spellings=spellings)
     filled = backfill_by_company(spelled.withColumn("_had_null", _any_null(LISTING_COLUMNS)))
     filled = filled.withColumn("_incomplete", _any_null(LISTING_COLUMNS))
     return filled.withColumn("_bad", F.max("_incomplete").over(Window.partitionBy("ticker")))
@@ -78,15 +80,15 @@ def filled_listings(listings: DataFrame) -> DataFrame:
     return flagged_listings(listings).select(*LISTING_COLUMNS)
 
 
-def clean_listings(listings: DataFrame) -> DataFrame:
+def clean_listings(listings: DataFrame, spellings: Iterable[str] = NULL_SPELLINGS) -> DataFrame:
     """Listings after NULL spellings and backfill, minus rows still holding a NULL."""
-    return flagged_listings(listings).filter(~F.col("_incomplete")).select(*LISTING_COLUMNS)
+    return flagged_listings(listings, spellings).filter(~F.col("_incomplete")).select(*LISTING_COLUMNS)
 
 
-def bad_tickers(listings: DataFrame) -> DataFrame:
+def bad_tickers(listings: DataFrame, spellings: Iterable[str] = NULL_SPELLINGS) -> DataFrame:
     """Distinct tickers of listing rows that stay incomplete after backfill."""
     return (
-        flagged_listings(listings)
+        flagged_listings(listings, spellings)
         .filter(F.col("_incomplete") & F.col("ticker").isNotNull())
         .select("ticker")
         .distinct()
@@ -109,22 +111,22 @@ def incomplete_listing_rows(listings: DataFrame) -> DataFrame:
     )
 
 
-def listing_dimension(listings: DataFrame) -> DataFrame:
+def listing_dimension(listings: DataFrame, spellings: Iterable[str] = NULL_SPELLINGS) -> DataFrame:
     """Kept listing rows whose ticker is not bad: the rows prices are joined with."""
-    return flagged_listings(listings).filter(~F.col("_bad")).select(*LISTING_COLUMNS)
+    return flagged_listings(listings, spellings).filter(~F.col("_bad")).select(*LISTING_COLUMNS)
 
 
-def clean_prices(prices: DataFrame, listings: DataFrame) -> DataFrame:
+def clean_prices(prices: DataFrame, listings: DataFrame, spellings: Iterable[str] = NULL_SPELLINGS) -> DataFrame:
     """Price rows minus those of bad tickers; unlisted tickers' rows stay."""
-    bad = bounded_broadcast(bad_tickers(listings), listings.count())
+    bad = bounded_broadcast(bad_tickers(listings, spellings), listings.count())
     return prices.join(bad, "ticker", "left_anti").select(*prices.columns)
 
 
-def prepare_dataset(prices: DataFrame, listings: DataFrame) -> DataFrame:
+def prepare_dataset(prices: DataFrame, listings: DataFrame, spellings: Iterable[str] = NULL_SPELLINGS) -> DataFrame:
     """The merged daily table: every price row of a good ticker with each of its kept listings.
 
     A ticker listed twice doubles its prices, as an inner join does. The listing
     side is broadcast only when the listing master is proven small.
     """
-    dim = bounded_broadcast(listing_dimension(listings), listings.count())
+    dim = bounded_broadcast(listing_dimension(listings, spellings), listings.count())
     return prices.select(*PRICE_COLUMNS).join(dim, "ticker").select(*MERGED_COLUMNS)

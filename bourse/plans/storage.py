@@ -1,19 +1,24 @@
 """Named tables and folders in the shared work location.
 
 Tables are Parquet folders under ``spark.checkpoint.dir`` registered in the
-session catalog, so any executor can read them and they outlive a lost task.
+session catalog, so any executor can read them and they outlive a lost task. With
+``spark.checkpoint.dir`` set, later sessions find them again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bourse.session import shared_folder
 
+# The only column of what is left of a dropped table.
+DROPPED = "dropped_table"
+
 
 def table_location(spark: SparkSession, name: str) -> str:
     return shared_folder(spark, "tables", name)
@@ -31,17 +36,32 @@ def save_table(
     return spark.table(name)
 
 
-def create_table_if_absent(df: DataFrame, name: str) -> DataFrame:
-    """Store ``df`` as the named table only when no such table exists; return the table."""
-    spark = df.sparkSession
+def find_table(spark: SparkSession, name: str) -> DataFrame | None:
+    """The named table, also if an earlier session stored it; None if there is none or it was dropped."""
     if not spark.catalog.tableExists(name):
-        save_table(df, name, mode="ignore")
+        location = table_location(spark, name)
+        try:
+            stored = spark.read.parquet(location).columns
+        except AnalysisException:
+            # Nothing was ever stored there, or its first write did not finish.
+            return None
+        if stored == [DROPPED]:
+            return None
+        spark.catalog.createTable(name, location, "parquet")
     return spark.table(name)
 
 
+def create_table_if_absent(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as the named table only when no session has stored one; return the table."""
+    found = find_table(df.sparkSession, name)
+    return save_table(df, name) if found is None else found
+
+
 def drop_table(spark: SparkSession, name: str) -> None:
-    """Drop a stage table from the catalog. Its files stay in the work folder, where the next save replaces them."""
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    """Drop a table for this and later sessions. A mark without rows takes the place of its contents."""
+    if find_table(spark, name) is not None:
+        spark.sql(f"DROP TABLE `{name}`")
+        spark.createDataFrame([], f"{DROPPED} int").write.mode("overwrite").parquet(table_location(spark, name))
 
 
 def save_split(df: DataFrame, condition: Column, where_true: str, where_false: str, false_columns: Sequence[str]) -> DataFrame:
@@ -58,6 +78,6 @@ def save_split(df: DataFrame, condition: Column, where_true: str, where_false: s
         path = f"{folder}/table={name}"
         # An empty file, so that a table without rows exists as well.
         spark.createDataFrame([], schema).write.mode("append").parquet(path)
-        drop_table(spark, name)
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
         spark.catalog.createTable(name, path, "parquet", schema)
     return spark.table(where_true)

@@ -9,9 +9,11 @@ def shared_folder(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint location (``spark.checkpoint.dir``).
 
     Jobs write stage tables, reports and checkpoints there, so every executor
-    can read what another wrote and a lost executor loses nothing.
+    can read what another wrote and a lost executor loses nothing. The setting comes
+    first: a later session finds the same folder by it, whereas Spark's own checkpoint
+    folder below it is new for each session.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return "/".join([base.rstrip("/"), "bourse", *parts])

@@ -9,6 +9,7 @@ import pytest
 
 from bourse.operators.reference_sql import queries_with_sql, reference_sql
 from bourse.plans import jobs
+from bourse.plans.storage import drop_table
 from tests.helpers import diff, rows_of, spark_rows
 
 
@@ -26,7 +27,7 @@ def test_matches_reference_sql(spark, data_root, folder_name, query):
     folder = os.path.join(data_root, folder_name)
     if query == "table_materialize":
         # The stage table is kept when it exists; start from none.
-        spark.sql(f"DROP TABLE IF EXISTS {jobs.stage_table_name(folder)}")
+        drop_table(spark, jobs.stage_table_name(folder))
     expected = _duckdb(folder).sql(reference_sql(query)).df()
     actual = getattr(jobs, query)(spark, folder).select(*expected.columns)
     a, b = spark_rows(actual), rows_of(expected, expected.columns)
