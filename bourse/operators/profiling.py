@@ -7,12 +7,11 @@ before the shuffle) and joins the small listing side afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.operators import cleaning
 from bourse.operators.joins import bounded_broadcast
-from bourse.operators.quantiles import interpolated_quantiles, value_counts
 from bourse.operators.ticker_year import ticker_year_summary
 from bourse.schema import FEED_COLUMNS, LISTING_COLUMNS, NUMERIC_PRICE_COLUMNS
 
@@ -47,34 +46,56 @@ def null_counts(listings: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+QUARTILES = (0.25, 0.5, 0.75)
+
+# Estimated ranks are off by less than one in this many rows.
+RANK_ACCURACY = 1000
+
+
 def describe_numeric(prices: DataFrame, columns=NUMERIC_PRICE_COLUMNS) -> DataFrame:
     """n, mean, sample deviation, min, interpolated quartiles and max per numeric column.
 
-    The cells are counted once per distinct (column, value) and that table is
-    checkpointed; the moments (mean, then the sum of squared deviations from it)
-    and the quartiles are both computed from it, so the price rows are read once.
+    One pass gives all but the quartiles, and a range of values around each that
+    holds it for certain. Only the cells in these ranges, under a hundredth of all,
+    are counted by value to find the exact quartiles. Columns of few values are
+    counted whole.
     """
-    cells = _long_form(prices, columns, "double")
-    counts = value_counts(cells, "column_name").checkpoint()
-    c, v = F.col("_c"), F.col("value")
-    means = counts.groupBy("column_name").agg(
-        F.sum("_c").alias("n"),
-        (F.sum(v * c) / F.sum("_c")).alias("mean"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    spread = counts.join(means.select("column_name", F.col("mean").alias("_mean")), "column_name").groupBy(
-        "column_name"
-    ).agg(F.sum(c * (v - F.col("_mean")) * (v - F.col("_mean"))).alias("_ss"))
-    quartiles = interpolated_quantiles(cells, (0.25, 0.5, 0.75), key="column_name", counts=counts).select(
-        "column_name", F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75")
-    )
-    std = F.when(F.col("n") >= 2, F.sqrt(F.col("_ss") / (F.col("n") - 1)))
-    described = means.join(spread, "column_name").join(quartiles, "column_name")
-    return _every_column(described, columns).select(
-        "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mean", std.alias("std"),
-        "min", "p25", "p50", "p75", "max",
+    margin = 2 / RANK_ACCURACY
+    sides = [p + side for p in QUARTILES for side in (-margin, margin)]
+    value = lambda c: F.col(c).cast("double")
+    facts = lambda c: F.struct(
+        F.lit(c).alias("column_name"), F.count(c).alias("n"), F.avg(value(c)).alias("mean"), F.stddev_samp(value(c)).alias("std"),
+        F.min(value(c)).alias("min"), F.max(value(c)).alias("max"), F.percentile_approx(value(c), sides, RANK_ACCURACY).alias("sides"),
     )
+    # One row for each column.
+    described = prices.agg(F.array(*map(facts, columns)).alias("facts")).first().facts
+    ranges = []
+    for of in (f for f in described if f.n):
+        whole = of.n < 10 * RANK_ACCURACY
+        for i in range(len(QUARTILES)):
+            low, high = (of.min, of.max) if whole else of.sides[2 * i : 2 * i + 2]
+            ranges.append((of.column_name, i, low, high, QUARTILES[i] * (of.n - 1)))
+
+    spark = prices.sparkSession
+    below = prices.agg(*[F.count_if(value(c) < low).alias(f"{c}{i}") for c, i, low, _, _ in ranges] or [F.lit(0)]).first()
+    targets = [(c, i, position, below[f"{c}{i}"]) for c, i, _, _, position in ranges]
+    targets = spark.createDataFrame(targets, "column_name string, quartile int, position double, below bigint")
+    near = [
+        F.when(value(c).between(low, high), F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("quartile"), value(c).alias("value")))
+        for c, i, low, high, _ in ranges
+    ]
+    nothing = F.lit(None).cast("struct<column_name:string,quartile:int,value:double>")
+    cells = prices.select(F.inline(F.array_compact(F.array(nothing, *near))))
+    counts = cells.groupBy("column_name", "quartile", "value").agg(F.count("*").alias("count"))
+    up_to = F.sum("count").over(Window.partitionBy("column_name", "quartile").orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counts.withColumn("up_to", up_to).join(F.broadcast(targets), ["column_name", "quartile"])
+    at = lambda rank: F.min(F.when(F.col("below") + F.col("up_to") > rank, F.col("value")))
+    found = ranked.groupBy("column_name", "quartile", "position").agg(at(F.floor("position")).alias("low"), at(F.ceil("position")).alias("high"))
+    exact = F.col("low") + (F.col("high") - F.col("low")) * (F.col("position") - F.floor("position"))
+    pick = lambda i: F.max(F.when(F.col("quartile") == i, exact))
+    quartiles = found.groupBy("column_name").agg(pick(0).alias("p25"), pick(1).alias("p50"), pick(2).alias("p75"))
+    rows = spark.createDataFrame([tuple(f)[:6] for f in described], "column_name string, n bigint, mean double, std double, min double, max double")
+    return rows.join(F.broadcast(quartiles), "column_name", "left").select("column_name", "n", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def describe_categorical(listings: DataFrame) -> DataFrame:
