@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourse.llm.stored import stored
-from bourse.llm.suffix_automaton import END, SuffixAutomaton, context_lengths
-from bourse.llm.suffix_tree import count_matrix, parents
+from bourse.llm.suffix_automaton import END, SuffixAutomaton, context_lengths, count_matrix, parents
 from bourse.llm.words import slices, text_bytes
 from bourse.operators.joins import bounded_broadcast
 

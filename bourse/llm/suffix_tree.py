@@ -1,173 +1,188 @@
-"""Language-model scores from a probabilistic suffix tree over bytes.
-
-The tree keeps contexts of up to five bytes whose next-byte distribution differs
-from that of the context one byte shorter. A text's score adds up the log
-probabilities of its bytes, each in the longest kept context. A word-frequency
-score stands beside it as a baseline.
+"""Language-model scores from a probabilistic suffix tree over words.
+
+The tree keeps runs of previous words (contexts) whose next-word distribution
+differs from that of the context one word shorter. A word's probability comes
+from the longest kept context before it. Written in logarithms, a text's score
+is its word-frequency score plus one weight for every run of words in it that
+the tree knows, so scoring is a look-up and a sum: frequent runs are sent to
+every task, the others are joined. Contexts are kept by fixed counts, so the tree
+grows with the corpus, and further text never removes a count from it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bourse.llm.code_filter import code_filter, may_hold
 from bourse.llm.stored import stored
-from bourse.llm.suffix_automaton import END, SuffixAutomaton, context_lengths
-from bourse.llm.words import slices, span_hashes, word_spans
+from bourse.llm.words import lower_words, mixed, slices
 
-END_OF_TEXT = 0
-GRAM, WORD = 0, 1
-SCORED = (
-    "key {}, held_out boolean, n_tokens bigint, n_common bigint, common_score double, score double, rare array<bigint>"
-)
+END = 0
+SCORED = "key {}, held_out boolean, n_tokens bigint, known bigint, base double, weight double, rare array<bigint>"
 
 
 @dataclass(frozen=True)
 class TreeRule:
     """Which contexts the tree keeps.
 
-    A context must make up the share ``least_share`` of all bytes, which bounds
-    their number by ``depth / least_share`` whatever the corpus, and must gain
-    ``least_gain`` bits a byte over the shorter context.
+    Contexts have up to ``depth`` words. A next word counts from ``least_count``
+    occurrences after the context on; contexts of two words or more need
+    ``least_context`` occurrences themselves. A context must tell ``least_gain``
+    bits a word more than the shorter one.
     """
 
-    depth: int = 5
-    least_share: float = 3e-6
-    least_gain: float = 0.01
+    depth: int = 2
+    least_count: int = 2
+    least_context: int = 8
+    least_gain: float = 0.05
+
 
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes of all texts with an end after each, every token's place in its text, and the texts' offsets."""
+    words, offsets = lower_words(texts)
+    offsets = offsets + np.arange(len(offsets))
+    tokens = np.full(offsets[-1], END, np.int64)
+    inside = np.ones(len(tokens), bool)
+    inside[offsets[1:] - 1] = False
+    tokens[inside] = words.view(np.int64)
+    return tokens, np.arange(len(tokens)) - np.repeat(offsets[:-1], np.diff(offsets)), offsets
 
-def _spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words of each text followed by a blank each, and a line feed at its end; and where each text ends."""
-    lengths = ends - starts
-    text_ends = np.concatenate([[0], np.cumsum(lengths + 1)])[offsets[1:]] + np.arange(1, len(offsets))
-    text = np.searchsorted(offsets, np.arange(len(starts)), side="right") - 1
-    to = np.cumsum(lengths + 1) - lengths - 1 + text
-    within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    out = np.full(int(text_ends[-1]) if len(text_ends) else 0, 0x20, np.uint8)
-    out[np.repeat(to, lengths) + within] = data[np.repeat(starts, lengths) + within]
-    out[text_ends - 1] = END
-    return out, text_ends
 
+def run_codes(context: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    """The code of a run of words from that of the run without its last word and that without its first."""
+    return mixed(mixed(context.view(np.uint64) + np.uint64(1)) + tail.view(np.uint64)).view(np.int64)
 
-def _counts(text: str, depth: int):
-    """Counts of words and of byte runs of ``depth + 1`` in each slice of the training texts."""
 
+def _runs(tokens: np.ndarray, place: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For contexts of 1 to ``depth`` words: the context of each token, the run without its first word, and where both exist.
+
+    The start of a text is a word of contexts; it has the code of the end before it.
+    """
+    tail = tokens
+    for length in range(1, depth + 1):
+        context = np.concatenate([np.full(min(1, len(tail)), END), tail[:-1]])
+        yield context, tail, place >= length - 1
+        tail = run_codes(context, tail)
+
+
+def _words(text: str):
     def run(batches):
         for batch in batches:
             for part in slices(batch, text):
-                data, starts, ends, offsets = word_spans(part.column(text))
-                words = np.append(span_hashes(data, starts, ends - starts), np.zeros(part.num_rows, np.uint64))
-                spelled, _ = _spelled(data, starts, ends, offsets)
-                padded = np.concatenate([np.full(depth, END, np.uint8), spelled]).astype(np.int64)
-                grams = sum(padded[depth - back : len(padded) - back] << 8 * back for back in range(depth + 1))
-                for kind, codes in ((GRAM, grams), (WORD, words.view(np.int64))):
-                    found = pa.array(codes).value_counts()
-                    kinds = pa.array(np.full(len(found), kind, np.int32))
-                    yield pa.RecordBatch.from_arrays([kinds, found.field("values"), found.field("counts")], ["kind", "code", "n"])
+                found = pa.array(_tokens(part.column(text))[0]).value_counts()
+                yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["run", "n"])
 
     return run
 
 
-def _next_bytes(grams: DataFrame, rule: TreeRule) -> pd.DataFrame:
-    """How often each byte follows each frequent context of every length; their number is bounded by the rule."""
-    bits = F.expr("shiftleft(1L, 8 * length)")
-    context = F.shiftright("code", 8).bitwiseAND(bits - 1).bitwiseOR(bits)
-    rows = grams.select("code", "n", F.explode(F.sequence(F.lit(0), F.lit(rule.depth))).alias("length"))
-    pairs = rows.groupBy(context.alias("context"), F.col("code").bitwiseAND(255).alias("next")).agg(F.sum("n").alias("n"))
-    pairs = stored(pairs, "next-bytes")
-    least = pairs.where("context = 1").agg(F.sum("n")).first()[0] or 0
-    frequent = pairs.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= rule.least_share * least)
-    return pairs.join(frequent.select("context"), "context").toArrow().to_pandas()
-
+def _followed(text: str, length: int, frequent):
+    """Each token after a context of ``length`` words, as the context and the run without its first word."""
 
-def _without_inner_ends(contexts: np.ndarray) -> np.ndarray:
-    """Whether no byte but the oldest of a context is a line feed."""
-    lengths = context_lengths(contexts)
-    inner = [(lengths > back + 1) & (contexts >> 8 * back & 255 == END) for back in range(int(lengths.max(initial=0)))]
-    return ~np.any([np.zeros(len(contexts), bool), *inner], axis=0)
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch, text):
+                tokens, place, _ = _tokens(part.column(text))
+                *_, (context, tail, valid) = _runs(tokens, place, length)
+                if frequent is not None:
+                    valid = valid & may_hold(frequent.value, context)
+                yield pa.RecordBatch.from_arrays([pa.array(context[valid]), pa.array(tail[valid])], ["context", "tail"])
 
+    return run
 
-def count_matrix(pairs: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Contexts by length, their next-byte counts with a last column for bytes never met, and the column of each byte."""
-    pairs = pairs[_without_inner_ends(pairs["context"].to_numpy())]
-    contexts, row = np.unique(np.append(pairs["context"].to_numpy(), 1), return_inverse=True)
-    met = np.unique(pairs["next"].to_numpy())
-    column = np.full(256, len(met))
-    column[met] = np.arange(len(met))
-    counts = np.zeros((len(contexts), len(met) + 1), np.float32)
-    counts[row[:-1], column[pairs["next"].to_numpy()]] = pairs["n"].to_numpy()
-    return contexts, counts, column
 
+def _named(batches):
+    for batch in batches:
+        codes = run_codes(batch.column("context").to_numpy(), batch.column("tail").to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array(codes), *batch.columns[2:]], ["run", *batch.schema.names[2:]])
 
-def parents(contexts: np.ndarray) -> np.ndarray:
-    """The place of each context's next shorter one among ascending contexts; the empty one is its own."""
-    lengths = np.maximum(context_lengths(contexts) - 1, 0)
-    return np.searchsorted(contexts, (contexts & ((1 << 8 * lengths) - 1)) | (1 << 8 * lengths))
 
+def _level(counted: DataFrame, shorter: DataFrame, rule: TreeRule, least_context: int) -> tuple[DataFrame, DataFrame]:
+    """Runs one word longer than those of ``shorter``, and the shares of kept contexts left to shorter ones.
 
-def _parts(rows: np.ndarray, size: int = 10_000) -> list[np.ndarray]:
-    return np.split(rows, range(size, len(rows), size))
+    Of N occurrences of a context, those before rarer words than ``least_count``
+    and one more for each kind of next word go to the shorter context's distribution.
+    """
+    pairs = counted.groupBy("context", "tail").agg(F.count("*").alias("n")).where(F.col("n") >= rule.least_count)
+    pairs = pairs.join(shorter.select(F.col("run").alias("tail"), F.col("p").alias("p0")), "tail")
+    pairs = stored(pairs, "followed-contexts")
+    told = F.col("n") * F.log2(F.col("n") / F.col("p0"))
+    contexts = pairs.groupBy("context").agg(F.sum("n").alias("seen"), F.count("*").alias("kinds"), F.sum(told).alias("told"), F.sum("p0").alias("p0"))
+    totals = shorter.where(F.col("n") >= least_context).select(F.col("run").alias("context"), F.col("n").alias("total"))
+    rest = F.col("total") - F.col("seen")
+    other = F.when(rest > 0, rest * F.log2(rest / F.greatest(1 - F.col("p0"), F.lit(1e-9)))).otherwise(0.0)
+    gain = (F.col("told") + other) / F.col("total") - F.log2("total")
+    contexts = contexts.join(totals, "context").select(
+        "context", "total", (2 * rest + F.col("kinds")).alias("left"), (F.col("total") + rest + F.col("kinds")).alias("whole"), (gain >= rule.least_gain).alias("kept")
+    )
+    contexts = stored(contexts, "contexts")
+    kept = contexts.where("kept")
+    p = F.when(F.col("left").isNull(), F.col("p0")).otherwise((F.col("n") + F.col("left") * F.col("p0")) / F.col("whole"))
+    weight = F.when(F.col("left").isNull(), 0.0).otherwise(F.log10(1 + F.col("n") / (F.col("left") * F.col("p0"))))
+    runs = pairs.join(kept.select("context", "left", "whole"), "context", "left").select("context", "tail", "n", p.alias("p"), weight.alias("weight"))
+    runs = stored(runs.mapInArrow(_named, "run bigint, n bigint, p double, weight double"), "runs")
+    return runs, kept.select(F.col("context").alias("run"), F.col("total").alias("n"), F.log10(F.col("left") / F.col("whole")).alias("weight"))
 
 
-def build_tree(pairs: pd.DataFrame, rule: TreeRule) -> SuffixAutomaton:
-    """Keeps the contexts that pass the divergence test and smooths their distributions.
+def build_tree(texts: DataFrame, words: DataFrame, total: int, distinct: int, rule: TreeRule = TreeRule()) -> DataFrame:
+    """The weights of all known runs: ``run``, ``n``, ``known`` (1 for a word), ``base`` and ``weight``.
 
-    A context gives the share T / (N + T) to the next shorter one's distribution,
-    for N occurrences with T different next bytes; the empty context gives one
-    count to every byte, so that all stay possible.
+    ``texts`` has one column; ``words`` holds its word counts as ``run`` and ``n``.
+    A run can have two rows, one as a context and one as its last word's; they add up.
     """
-    contexts, probs, column = count_matrix(pairs)
-    up, lengths = parents(contexts), context_lengths(contexts)
-    probs[0] = (probs[0] + 1) / (probs[0].sum() + 256)
-    kept = lengths == 0
-    for at in (part for n in range(1, rule.depth + 1) for part in _parts(np.flatnonzero(lengths == n))):
-        counts, shorter = probs[at], probs[up[at]]
-        total, kinds = counts.sum(axis=1, keepdims=True), (counts > 0).sum(axis=1, keepdims=True)
-        probs[at] = (counts + kinds * shorter) / (total + kinds)
-        kept[at] = (counts / total * np.log2(probs[at] / shorter)).sum(axis=1) >= rule.least_gain
+    context = texts.sparkSession.sparkContext
+    plain = lambda df: df.select("run", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "weight")
+    weights = words.select("run", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), F.lit(0.0).alias("weight"))
+    shorter, frequent, least = words.withColumn("p", (F.col("n") + 1) / F.lit(float(total + distinct + 1))), None, 1
     for length in range(1, rule.depth + 1):
-        plainer = np.flatnonzero((lengths == length) & ~kept)
-        probs[plainer] = probs[up[plainer]]
-    needed = kept.copy()
-    for length in range(rule.depth, 1, -1):
-        needed[np.searchsorted(contexts, contexts[needed & (lengths == length)] >> 8)] = True
-    return SuffixAutomaton(contexts[needed], np.log10(probs[needed]), column)
+        if length > 1:
+            least = rule.least_context
+            often = shorter.where(F.col("n") >= least).select("run")
+            frequent = context.broadcast(code_filter(often, often.count()))
+        counted = texts.mapInArrow(_followed(texts.columns[0], length, frequent), "context bigint, tail bigint")
+        shorter, contexts = _level(counted, shorter, rule, least)
+        weights = weights.unionAll(plain(contexts)).unionAll(plain(shorter.where("weight > 0")))
+    return weights
 
 
-def _scores(tree, common, total: int, distinct: int, text: str):
-    """Per text: tokens, those known and frequent with their baseline score, the tree's score and the rarer words."""
+def _scores(common, known, depth: int, text: str):
+    """Per text: its tokens, the sums over runs sent to every task, and the codes of the other runs that may be known."""
 
     def run(batches):
-        names, seen = common.value
-        base = np.log10((seen + 1) / (total + distinct + 1))
+        runs, *values = common.value
         for batch in batches:
             for part in slices(batch, text):
-                data, starts, ends, offsets = word_spans(part.column(text))
-                words = span_hashes(data, starts, ends - starts).view(np.int64)
-                place = np.minimum(np.searchsorted(names, words), max(len(names) - 1, 0))
-                known = names[place] == words if len(names) else np.zeros(len(words), bool)
-                sums = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[offsets])
-                rare = np.concatenate([[0], np.cumsum(~known)])[offsets]
-                score = tree.value.log10_sums(*_spelled(data, starts, ends, offsets))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("key"), part.column("held_out"), pa.array(np.diff(offsets) + 1), pa.array(sums(known)),
-                        pa.array(sums(np.where(known, base[place], 0.0) if len(names) else np.zeros(len(words)))), pa.array(score),
-                        pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(words[~known])),
-                    ],
-                    ["key", "held_out", "n_tokens", "n_common", "common_score", "score", "rare"],
-                )
+                tokens, place, offsets = _tokens(part.column(text))
+                sums, codes, owners = np.zeros((3, part.num_rows)), [], []
+                text_of = np.repeat(np.arange(part.num_rows), np.diff(offsets))
+                levels = [(tokens, text_of)]
+                levels += [(run_codes(c[valid], t[valid]), text_of[valid]) for c, t, valid in _runs(tokens, place, depth)]
+                for found, owner in levels:
+                    at = np.minimum(np.searchsorted(runs, found), max(len(runs) - 1, 0))
+                    here = runs[at] == found if len(runs) else np.zeros(len(found), bool)
+                    for row, value in zip(sums, values):
+                        row += np.bincount(owner[here], value[at[here]], part.num_rows)
+                    other = np.flatnonzero(~here)
+                    other = other[may_hold(known.value, found[other])]
+                    codes.append(found[other])
+                    owners.append(owner[other])
+                owner = np.concatenate(owners)
+                rare = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=part.num_rows))]).astype(np.int32)
+                rare = pa.ListArray.from_arrays(pa.array(rare), pa.array(np.concatenate(codes)[np.argsort(owner, kind="stable")]))
+                columns = [part.column("key"), part.column("held_out"), np.diff(offsets), sums[0].astype(np.int64), sums[1], sums[2], rare]
+                names = ["key", "held_out", "n_tokens", "known", "base", "weight", "rare"]
+                yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
 
     return run
 
 
 def score_documents(
-    docs: DataFrame, training: Column, rule: TreeRule = TreeRule(), key: str = "doc_id", text: str = "text", common_share: float = 1e-6
+    docs: DataFrame, training: Column, rule: TreeRule = TreeRule(), key: str = "doc_id", text: str = "text", common_share: float = 2e-6
 ) -> DataFrame:
     """Scores every text after learning from the rows where ``training`` is true.
 
@@ -175,33 +190,34 @@ def score_documents(
     text. Returns the key, ``held_out``, ``n_tokens``, ``n_known`` (tokens met in
     training), ``train_tokens``, ``base_score`` (add-one word frequencies) and
     ``score``, both log10 probabilities. A NULL or empty text is an end alone.
-    Words that make up ``common_share`` of the training tokens, at most
-    1 / ``common_share`` of them, go to every task; the rest are joined.
+    Runs that make up ``common_share`` of the training tokens, at most
+    1 / ``common_share`` of each length, go to every task; the rest are joined.
     """
     context = docs.sparkSession.sparkContext
     learned = F.coalesce(training, F.lit(False))
-    counts = docs.where(learned).select(F.col(text)).mapInArrow(_counts(text, rule.depth), "kind int, code bigint, n bigint")
-    counts = stored(counts.groupBy("kind", "code").agg(F.sum("n").alias("n")), "training-counts")
-    words = counts.where(F.col("kind") == WORD)
-    total, distinct, ends = words.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("code") == END_OF_TEXT, F.col("n")))).first()
-    total, ends = total or 0, ends or 0
-    common = words.where((F.col("n") >= common_share * total) & (F.col("code") != END_OF_TEXT)).select("code", "n").toArrow().to_pandas().sort_values("code")
-    shared = context.broadcast((common["code"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
-    tree = context.broadcast(build_tree(_next_bytes(counts.where(F.col("kind") == GRAM), rule), rule))
+    texts = docs.where(learned).select(F.col(text))
+    words = stored(texts.mapInArrow(_words(text), "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n")), "word-counts")
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    weights = stored(build_tree(texts, words, total, distinct, rule), "run-weights")
+    frequent = weights.where(F.col("n") >= common_share * total).groupBy("run").agg(*(F.sum(c).cast("double").alias(c) for c in ("known", "base", "weight")))
+    frequent = frequent.toArrow().sort_by("run")
+    common = context.broadcast(tuple(c.to_numpy() for c in frequent.columns))
+    others = weights.where(F.col("n") < common_share * total)
+    known = context.broadcast(code_filter(others.select("run"), others.count()))
 
     rows = docs.select(F.col(key).alias("key"), F.col(text), (~learned).alias("held_out"))
-    scored = stored(rows.mapInArrow(_scores(tree, shared, total, distinct, text), SCORED.format(docs.schema[key].dataType.simpleString())), "scored-texts")
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "numbered-texts")
-    rare = scored.select("row", F.explode("rare").alias("code")).join(words.select("code", "n"), "code", "left")
-    odds = lambda n: F.log10((F.coalesce(n, F.lit(0)) + 1) / F.lit(float(total + distinct + 1)))
-    rare = rare.groupBy("row").agg(F.count("n").alias("n_rare"), F.sum(odds(F.col("n"))).alias("rare_score"))
-    zero = lambda column: F.coalesce(column, F.lit(0))
+    scored = rows.mapInArrow(_scores(common, known, rule.depth, text), SCORED.format(docs.schema[key].dataType.simpleString()))
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+    rare = scored.select("row", F.explode("rare").alias("run")).join(others.drop("n"), "run")
+    rare = rare.groupBy("row").agg(*(F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "weight")))
+    both = lambda c: F.col(c) + F.coalesce(f"rare_{c}", F.lit(0))
+    base = both("base") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
     return scored.drop("rare").join(rare, "row", "left").select(
         F.col("key").alias(key),
         "held_out",
         "n_tokens",
-        (F.col("n_common") + zero("n_rare") + F.lit(int(ends > 0))).alias("n_known"),
+        both("known").cast("bigint").alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("common_score") + zero("rare_score") + odds(F.lit(ends))).alias("base_score"),
-        "score",
+        base.alias("base_score"),
+        (base + both("weight")).alias("score"),
     )

@@ -2,13 +2,15 @@
 
 import math
 from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bourse.llm import kneser_ney, suffix_tree
 from bourse.llm.kneser_ney import judge_quality
-from bourse.llm.suffix_tree import score_documents
+from bourse.llm.suffix_tree import TreeRule, score_documents
 from tests.llm.conftest import prose
 from tests.llm.test_duplicates import BLANKS, LOWER
 
@@ -38,15 +40,75 @@ def test_suffix_tree_predicts_held_out_text_better_than_word_counts(spark):
     assert all(r.score > r.base_score for r in rows)
 
 
-def test_probabilities_of_next_bytes_add_up(spark):
-    from bourse.llm import kneser_ney, suffix_tree
+def plain_tree(texts, rule):
+    """P(word | previous words) from plain counts: a function of the words before and the next one."""
+    runs = [Counter() for _ in range(rule.depth + 1)]
+    for words in texts:
+        words = ["<start>", *words]
+        for length in range(rule.depth + 1):
+            runs[length].update(tuple(words[i : i + length + 1]) for i in range(length == 0, len(words) - length))
+    total, distinct = sum(runs[0].values()), len(runs[0])
+    met = lambda c: len(texts) if c == ("<start>",) else runs[len(c) - 1][c]
+    after = {}
+    for length in range(1, rule.depth + 1):
+        for run, n in runs[length].items():
+            if n >= rule.least_count and (length == 1 or met(run[:-1]) >= rule.least_context):
+                after.setdefault(run[:-1], {})[run[-1]] = n
+
+    def probability(context, word):
+        if not context:
+            return (runs[0][(word,)] + 1) / (total + distinct + 1)
+        seen, n = after.get(context, {}), met(context)
+        if not seen or not tells(context):
+            return probability(context[1:], word)
+        rest = n - sum(seen.values())
+        return (seen.get(word, 0) + (2 * rest + len(seen)) * probability(context[1:], word)) / (n + rest + len(seen))
+
+    @lru_cache(None)
+    def tells(context):
+        seen, n = after[context], met(context)
+        shorter = {w: probability(context[1:], w) for w in seen}
+        rest = n - sum(seen.values())
+        bits = sum(k / n * math.log2(k / n / shorter[w]) for w, k in seen.items())
+        return bits + (rest / n * math.log2(rest / n / (1 - sum(shorter.values()))) if rest else 0) >= rule.least_gain
+
+    return probability, {c for c in after if tells(c)}, [w for w, in runs[0]]
+
+
+def test_tree_scores_equal_plain_counting(odd_docs, odd_texts):
+    split = [[w for w in tokens(t) if w != ""] for t in odd_texts]
+    rule = TreeRule(least_context=3)
+    probability, contexts, words = plain_tree([split[i] for i in range(len(split)) if i % 3], rule)
+    assert {len(c) for c in contexts} == {1, 2}
+    for context in sorted(contexts, key=str)[:20]:
+        assert sum(probability(context, w) for w in [*words, "never met"]) == pytest.approx(1)
+    for share in (0.01, 0.0):
+        for r in score_documents(odd_docs, F.col("doc_id") % 3 != 0, rule, common_share=share).collect():
+            text = ["<start>", *split[r.doc_id]]
+            wanted = sum(math.log10(probability(tuple(text[max(i - rule.depth, 0) : i]), text[i])) for i in range(1, len(text)))
+            assert r.score == pytest.approx(wanted)
+
+
+def test_other_text_removes_no_context_from_the_tree(spark):
+    mine = [(i, " ".join(f"{w}{i % 7}" for w in "ka lo mi ru ten".split())) for i in range(70)]
+    other = [(1000 + i, prose(i, 300)) for i in range(300)]
+
+    def runs(rows):
+        texts = spark.createDataFrame(rows, "doc_id bigint, text string").select("text")
+        words = texts.mapInArrow(suffix_tree._words("text"), "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
+        total, distinct = words.agg(F.sum("n"), F.count("*")).first()
+        return {r.run for r in suffix_tree.build_tree(texts, words, total, distinct).collect()}
+
+    few, many = runs(mine), runs(mine + other)
+    assert few <= many and len(many) > 5 * len(few)
+
 
+def test_probabilities_of_next_bytes_add_up(spark):
     text = spark.createDataFrame([(prose(1, 2000),)], "text string")
     grams = text.mapInArrow(kneser_ney._grams("text", 5), "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
-    pairs = kneser_ney._continuations(grams, 5)
-    for model in (kneser_ney.build_model(pairs, 5), suffix_tree.build_tree(pairs, suffix_tree.TreeRule(depth=4))):
-        share = np.bincount(model._column, minlength=model._log_probs.shape[1])
-        assert np.allclose((10.0**model._log_probs) @ share, 1, atol=1e-3)
+    model = kneser_ney.build_model(kneser_ney._continuations(grams, 5), 5)
+    share = np.bincount(model._column, minlength=model._log_probs.shape[1])
+    assert np.allclose((10.0**model._log_probs) @ share, 1, atol=1e-3)
 
 
 def test_learning_from_nothing(no_docs, odd_docs, odd_texts):
