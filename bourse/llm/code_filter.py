@@ -1,59 +1,68 @@
-"""A Bloom filter over 64-bit codes: built by tasks page by page, 64 MB at most whatever the input."""
+"""Which 64-bit codes occur often: a table of counts by hash, built page by page in tasks and sent as bits.
+
+The bits take 64 MB at most, whatever the input. A code that is often enough
+always passes; the fuller the table, the more rare ones pass with it.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-PAGE_BITS = 1 << 16
-CODES_PER_PAGE = 8000
+PAGE = 1 << 16
 MOST_PAGES = 1 << 13
 
 
-def _slots(codes: np.ndarray, pages: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The page of each code and its two bits there."""
-    h = codes.view(np.uint64)
-    low = np.uint64(PAGE_BITS - 1)
-    return (h % np.uint64(pages)).astype(np.int64), (h >> np.uint64(48)).astype(np.int64), (h >> np.uint64(32) & low).astype(np.int64)
+def _cells(codes: np.ndarray, pages: int) -> np.ndarray:
+    return (codes.view(np.uint64) % np.uint64(pages * PAGE)).astype(np.int64)
 
 
-def _bits(pages: int):
-    """The bits that a run of codes sets in each page."""
+def _by_page(codes: Callable, pages: int):
+    """The cells of each run of codes, repeated ones as often as they occur."""
 
     def run(batches):
-        for batch in batches:
-            page, one, two = _slots(batch.column(0).to_numpy(), pages)
-            cells = np.unique(np.concatenate([page * PAGE_BITS + one, page * PAGE_BITS + two]))
-            names, first = np.unique(cells // PAGE_BITS, return_index=True)
-            cuts = np.split((cells % PAGE_BITS).astype(np.uint16), first[1:]) if len(names) else []
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array([c.tobytes() for c in cuts], pa.binary())], ["page", "bits"])
+        for batch in codes(batches):
+            cells = np.sort(_cells(batch.column(0).to_numpy(), pages))
+            names, first = np.unique(cells // PAGE, return_index=True)
+            cuts = np.split((cells % PAGE).astype(np.uint16), first[1:]) if len(names) else []
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array([c.tobytes() for c in cuts], pa.binary())], ["page", "cells"])
 
     return run
 
 
-def _bitmaps(batches):
-    """One bitmap per page from the bits of all runs."""
-    pages: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for page, bits in zip(batch.column("page").to_pylist(), batch.column("bits").to_pylist()):
-            pages.setdefault(page, np.zeros(PAGE_BITS, bool))[np.frombuffer(bits, np.uint16)] = True
-    bitmaps = [np.packbits(bits, bitorder="little").tobytes() for bits in pages.values()]
-    yield pa.RecordBatch.from_arrays([pa.array(list(pages), pa.int64()), pa.array(bitmaps, pa.binary())], ["page", "bitmap"])
+def _often(least: int):
+    """One bitmap a page: the cells counted at least ``least`` times."""
+
+    def run(batches):
+        pages: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for page, cells in zip(batch.column("page").to_pylist(), batch.column("cells").to_pylist()):
+                counts = pages.setdefault(page, np.zeros(PAGE, np.uint8))
+                cell, n = np.unique(np.frombuffer(cells, np.uint16), return_counts=True)
+                counts[cell] = np.minimum(counts[cell] + n, least)
+        bitmaps = [np.packbits(counts >= least, bitorder="little").tobytes() for counts in pages.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(pages), pa.int64()), pa.array(bitmaps, pa.binary())], ["page", "bitmap"])
+
+    return run
+
 
+def frequent_codes(rows: DataFrame, cells: int, least: int = 1, codes: Callable = iter) -> np.ndarray:
+    """The filter of codes that occur ``least`` times (255 at most), for :func:`may_be_frequent`.
 
-def code_filter(codes: DataFrame, n_codes: int) -> np.ndarray:
-    """The filter of a table with one column of codes, for :func:`may_hold`."""
-    pages = min(MOST_PAGES, n_codes // CODES_PER_PAGE + 1)
-    joined = np.zeros((pages, PAGE_BITS // 8), np.uint8)
-    found = codes.mapInArrow(_bits(pages), "page bigint, bits binary").repartition("page").mapInArrow(_bitmaps, "page bigint, bitmap binary")
-    for page, bitmap in found.toLocalIterator():
+    ``codes`` turns batches of ``rows`` into batches whose first column is the code.
+    """
+    pages = min(MOST_PAGES, cells // PAGE + 1)
+    joined = np.zeros((pages, PAGE // 8), np.uint8)
+    found = rows.mapInArrow(_by_page(codes, pages), "page bigint, cells binary").repartition("page")
+    for page, bitmap in found.mapInArrow(_often(least), "page bigint, bitmap binary").collect():
         joined[page] = np.frombuffer(bitmap, np.uint8)
-    return joined
+    return joined.ravel()
 
 
-def may_hold(bitmaps: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """False for codes that are surely not in the filter."""
-    page, one, two = _slots(codes, len(bitmaps))
-    likely = bitmaps[page, one >> 3] >> (one & 7).astype(np.uint8) & 1
-    return (likely & bitmaps[page, two >> 3] >> (two & 7).astype(np.uint8)).astype(bool)
+def may_be_frequent(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """False for codes that surely occurred less often."""
+    cells = _cells(codes, len(bitmap) * 8 // PAGE)
+    return (bitmap[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bourse.llm.code_filter import code_filter, may_hold
+from bourse.llm.code_filter import frequent_codes, may_be_frequent
 from bourse.llm.stored import stored
 from bourse.llm.words import lower_words, mixed, slices
 
@@ -32,14 +32,12 @@ class TreeRule:
     """Which contexts the tree keeps.
 
     Contexts have up to ``depth`` words. A next word counts from ``least_count``
-    occurrences after the context on; contexts of two words or more need
-    ``least_context`` occurrences themselves. A context must tell ``least_gain``
-    bits a word more than the shorter one.
+    occurrences after the context on (255 at most). A context must tell
+    ``least_gain`` bits a word more than the shorter one.
     """
 
     depth: int = 2
-    least_count: int = 2
-    least_context: int = 8
+    least_count: int = 8
     least_gain: float = 0.05
 
 
@@ -81,17 +79,34 @@ def _words(text: str):
     return run
 
 
-def _followed(text: str, length: int, frequent):
-    """Each token after a context of ``length`` words, as the context and the run without its first word."""
+def _followed(text: str, length: int, shorter, frequent=None):
+    """Each token after a context of ``length`` words: the whole run, the context, and the run without its first word.
+
+    Runs that a filter rules out are left out: those with a rare shorter run, or rare themselves.
+    """
 
     def run(batches):
         for batch in batches:
             for part in slices(batch, text):
                 tokens, place, _ = _tokens(part.column(text))
                 *_, (context, tail, valid) = _runs(tokens, place, length)
+                if shorter is not None:
+                    often = may_be_frequent(shorter.value, tail)
+                    valid = valid & often & np.concatenate([often[:1], often[:-1]])
+                context, tail = context[valid], tail[valid]
+                codes = run_codes(context, tail)
                 if frequent is not None:
-                    valid = valid & may_hold(frequent.value, context)
-                yield pa.RecordBatch.from_arrays([pa.array(context[valid]), pa.array(tail[valid])], ["context", "tail"])
+                    often = may_be_frequent(frequent.value, codes)
+                    codes, context, tail = codes[often], context[often], tail[often]
+                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(context), pa.array(tail)], ["run", "context", "tail"])
+
+    return run
+
+
+def _pairs(text: str, length: int, shorter, frequent):
+    def run(batches):
+        for batch in _followed(text, length, shorter, frequent)(batches):
+            yield batch.select(["context", "tail"])
 
     return run
 
@@ -102,7 +117,7 @@ def _named(batches):
         yield pa.RecordBatch.from_arrays([pa.array(codes), *batch.columns[2:]], ["run", *batch.schema.names[2:]])
 
 
-def _level(counted: DataFrame, shorter: DataFrame, rule: TreeRule, least_context: int) -> tuple[DataFrame, DataFrame]:
+def _level(counted: DataFrame, shorter: DataFrame, rule: TreeRule) -> tuple[DataFrame, DataFrame]:
     """Runs one word longer than those of ``shorter``, and the shares of kept contexts left to shorter ones.
 
     Of N occurrences of a context, those before rarer words than ``least_count``
@@ -113,7 +128,7 @@ def _level(counted: DataFrame, shorter: DataFrame, rule: TreeRule, least_context
     pairs = stored(pairs, "followed-contexts")
     told = F.col("n") * F.log2(F.col("n") / F.col("p0"))
     contexts = pairs.groupBy("context").agg(F.sum("n").alias("seen"), F.count("*").alias("kinds"), F.sum(told).alias("told"), F.sum("p0").alias("p0"))
-    totals = shorter.where(F.col("n") >= least_context).select(F.col("run").alias("context"), F.col("n").alias("total"))
+    totals = shorter.select(F.col("run").alias("context"), F.col("n").alias("total"))
     rest = F.col("total") - F.col("seen")
     other = F.when(rest > 0, rest * F.log2(rest / F.greatest(1 - F.col("p0"), F.lit(1e-9)))).otherwise(0.0)
     gain = (F.col("told") + other) / F.col("total") - F.log2("total")
@@ -138,14 +153,13 @@ def build_tree(texts: DataFrame, words: DataFrame, total: int, distinct: int, ru
     context = texts.sparkSession.sparkContext
     plain = lambda df: df.select("run", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "weight")
     weights = words.select("run", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), F.lit(0.0).alias("weight"))
-    shorter, frequent, least = words.withColumn("p", (F.col("n") + 1) / F.lit(float(total + distinct + 1))), None, 1
+    shorter = words.where(F.col("n") >= rule.least_count).withColumn("p", (F.col("n") + 1) / F.lit(float(total + distinct + 1)))
+    text, often = texts.columns[0], None
     for length in range(1, rule.depth + 1):
-        if length > 1:
-            least = rule.least_context
-            often = shorter.where(F.col("n") >= least).select("run")
-            frequent = context.broadcast(code_filter(often, often.count()))
-        counted = texts.mapInArrow(_followed(texts.columns[0], length, frequent), "context bigint, tail bigint")
-        shorter, contexts = _level(counted, shorter, rule, least)
+        frequent = context.broadcast(frequent_codes(texts, 2 * total, rule.least_count, _followed(text, length, often)))
+        counted = texts.mapInArrow(_pairs(text, length, often, frequent), "context bigint, tail bigint")
+        often = frequent
+        shorter, contexts = _level(counted, shorter, rule)
         weights = weights.unionAll(plain(contexts)).unionAll(plain(shorter.where("weight > 0")))
     return weights
 
@@ -168,7 +182,7 @@ def _scores(common, known, depth: int, text: str):
                     for row, value in zip(sums, values):
                         row += np.bincount(owner[here], value[at[here]], part.num_rows)
                     other = np.flatnonzero(~here)
-                    other = other[may_hold(known.value, found[other])]
+                    other = other[may_be_frequent(known.value, found[other])]
                     codes.append(found[other])
                     owners.append(owner[other])
                 owner = np.concatenate(owners)
@@ -182,7 +196,7 @@ def _scores(common, known, depth: int, text: str):
 
 
 def score_documents(
-    docs: DataFrame, training: Column, rule: TreeRule = TreeRule(), key: str = "doc_id", text: str = "text", common_share: float = 2e-6
+    docs: DataFrame, training: Column, rule: TreeRule = TreeRule(), key: str = "doc_id", text: str = "text", common_share: float = 1e-6
 ) -> DataFrame:
     """Scores every text after learning from the rows where ``training`` is true.
 
@@ -203,7 +217,7 @@ def score_documents(
     frequent = frequent.toArrow().sort_by("run")
     common = context.broadcast(tuple(c.to_numpy() for c in frequent.columns))
     others = weights.where(F.col("n") < common_share * total)
-    known = context.broadcast(code_filter(others.select("run"), others.count()))
+    known = context.broadcast(frequent_codes(others.select("run"), 16 * others.count()))
 
     rows = docs.select(F.col(key).alias("key"), F.col(text), (~learned).alias("held_out"))
     scored = rows.mapInArrow(_scores(common, known, rule.depth, text), SCORED.format(docs.schema[key].dataType.simpleString()))

@@ -52,7 +52,7 @@ def plain_tree(texts, rule):
     after = {}
     for length in range(1, rule.depth + 1):
         for run, n in runs[length].items():
-            if n >= rule.least_count and (length == 1 or met(run[:-1]) >= rule.least_context):
+            if n >= rule.least_count:
                 after.setdefault(run[:-1], {})[run[-1]] = n
 
     def probability(context, word):
@@ -77,7 +77,7 @@ def plain_tree(texts, rule):
 
 def test_tree_scores_equal_plain_counting(odd_docs, odd_texts):
     split = [[w for w in tokens(t) if w != ""] for t in odd_texts]
-    rule = TreeRule(least_context=3)
+    rule = TreeRule(least_count=2)
     probability, contexts, words = plain_tree([split[i] for i in range(len(split)) if i % 3], rule)
     assert {len(c) for c in contexts} == {1, 2}
     for context in sorted(contexts, key=str)[:20]:
