@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from bourse.llm.merge_transducer import MergeTransducer
 from bourse.llm.text_pieces import pieces_with_spaces
-from bourse.llm.words import slices, span_hashes
+from bourse.llm.words import slices, span_hashes, tidy
 
 RESULT = "n_tokens bigint, ids_sha256 string, decoded_sha256 string, round_trip boolean"
 
@@ -84,17 +84,21 @@ def _digests(coder: ByteBpe, text: str, ids: np.ndarray) -> tuple[int, str, str,
 
 
 def encode_documents(docs: DataFrame, rank_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """``docs`` with an array column of token ids; NULL texts count as empty and give no ids."""
+    """``docs`` with an array column of token ids; NULL texts count as empty and give no ids.
+
+    Each task has an encoder of its own, which goes with it: its states take 100 MB
+    that a worker would otherwise keep from the stages after this one.
+    """
 
     def encode(batches):
-        coder = byte_bpe(rank_file)
+        coder = ByteBpe(rank_file)
         for batch in batches:
             for part in slices(batch, text, 1 << 20):
                 found = coder.encode([t or "" for t in part.column(text).to_pylist()])
                 yield part.append_column(ids, pa.array(found, pa.list_(pa.int32())))
 
     docs = docs.drop(ids)
-    return docs.mapInArrow(encode, StructType([*docs.schema, StructField(ids, ArrayType(IntegerType()))]))
+    return docs.mapInArrow(tidy(encode), StructType([*docs.schema, StructField(ids, ArrayType(IntegerType()))]))
 
 
 def round_trip_digests(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:

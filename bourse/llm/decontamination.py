@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from bourse.llm.words import PUNCTUATED, lower_words, mixed, slices
+from bourse.llm.words import PUNCTUATED, lower_words, mixed, slices, tidy
 
 
 @dataclass(frozen=True)
@@ -151,5 +151,5 @@ def benchmark_passages(
     benchmark_type = benchmark.schema[item].dataType
     rest = map(tuple, names.toLocalIterator())
     groups = iter(lambda: list(islice(rest, most_items)), [])
-    found = [rows.mapInArrow(search(group), schema) for group in groups] or [rows.mapInArrow(search([]), schema)]
+    found = [rows.mapInArrow(tidy(search(group)), schema) for group in groups] or [rows.mapInArrow(tidy(search([])), schema)]
     return reduce(DataFrame.unionByName, found)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from bourse.llm.stored import stored
 from bourse.llm.suffix_automaton import END, SuffixAutomaton, context_lengths, count_matrix, parents
-from bourse.llm.words import slices, text_bytes
+from bourse.llm.words import slices, text_bytes, tidy
 from bourse.operators.joins import bounded_broadcast
 
 QUANTILE_ACCURACY = 100_000
@@ -138,12 +138,12 @@ def judge_quality(
     kind = docs.schema[key].dataType.simpleString()
     judged = []
     for number in (0, 1):
-        grams = known.where(F.col("half") != number).select("text").mapInArrow(_grams("text", rule.order), "code bigint, n bigint")
+        grams = known.where(F.col("half") != number).select("text").mapInArrow(tidy(_grams("text", rule.order)), "code bigint, n bigint")
         grams = stored(grams.groupBy("code").agg(F.sum("n").alias("n")), "training-grams")
         model = context.broadcast(build_model(_continuations(grams, rule.order), rule.order))
         judged.append(
             rows.where(half == number).mapInArrow(
-                _perplexities(model, ["key", "lang"], "text"), f"key {kind}, lang string, log10_sum double, bytes bigint"
+                tidy(_perplexities(model, ["key", "lang"], "text")), f"key {kind}, lang string, log10_sum double, bytes bigint"
             )
         )
     judged = stored(judged[0].unionByName(judged[1]), "judged-texts")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from bourse.llm.stored import stored
-from bourse.llm.words import LOWER, WHITE_SPACE, slices, span_hashes, text_bytes
+from bourse.llm.words import LOWER, WHITE_SPACE, slices, span_hashes, text_bytes, tidy
 from bourse.operators.joins import bounded_broadcast
 
 PAGE_BITS = 1 << 16
@@ -176,7 +176,7 @@ def drop_repeated_lines(
     """
     docs = docs.drop("n_lines", "n_dropped", "dropped_lines")
     kind = docs.schema[key].dataType.simpleString()
-    lines = docs.select(F.col(key), F.col(text)).mapInArrow(_document_lines(key, text, min_chars, long_chars), f"doc {kind}, line bigint, check bigint")
+    lines = docs.select(F.col(key), F.col(text)).mapInArrow(tidy(_document_lines(key, text, min_chars, long_chars)), f"doc {kind}, line bigint, check bigint")
     lines = stored(lines, "line-hashes")
     pages = min(MOST_PAGES, docs.count() // DOCUMENTS_PER_PAGE + 1)
     seen_again = docs.sparkSession.sparkContext.broadcast(_repeat_filter(lines, pages))
@@ -193,4 +193,4 @@ def drop_repeated_lines(
     drops = stored(drops.groupBy("doc").agg(F.collect_set("line").alias("dropped_lines")), "dropped-lines")
     marked = docs.join(bounded_broadcast(drops, drops.count()), docs[key].eqNullSafe(drops["doc"]), "left").drop(drops["doc"])
     counts = [StructField(c, LongType()) for c in ("n_lines", "n_dropped")]
-    return marked.mapInArrow(_without_lines(text, min_chars), StructType([*docs.schema, *counts]))
+    return marked.mapInArrow(tidy(_without_lines(text, min_chars)), StructType([*docs.schema, *counts]))

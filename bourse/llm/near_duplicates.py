@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from bourse.llm.components import connected_components
 from bourse.llm.stored import stored
-from bourse.llm.words import lower_words, mixed, slices
+from bourse.llm.words import lower_words, mixed, slices, tidy
 
 SKETCH_WORDS = 8
 
@@ -207,7 +207,7 @@ def near_duplicates(
     rows = docs.select(F.col(key), F.col(text))
     kind = docs.schema[key].dataType.simpleString()
     prints = rows.mapInArrow(
-        _fingerprints(like, key, text),
+        tidy(_fingerprints(like, key, text)),
         f"`{key}` {kind}, n_shingles bigint, set bigint, bands array<bigint>, sketch array<bigint>",
     )
     prints = stored(prints, "fingerprints")
@@ -224,7 +224,7 @@ def near_duplicates(
     wanted = first.join(members.select("set").distinct(), "set", "left_semi").select("set", F.col("first").alias(key))
     wanted = wanted.join(usable.select("set", key, "sketch"), ["set", key]).dropDuplicates(["set"])
     sets = rows.join(stored(wanted, "compared-sets"), key).mapInArrow(
-        _full_sets(like, text), "set bigint, sketch array<bigint>, shingles array<bigint>"
+        tidy(_full_sets(like, text)), "set bigint, sketch array<bigint>, shingles array<bigint>"
     )
     sets = stored(sets, "shingles")
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -79,3 +80,19 @@ def slices(batch: pa.RecordBatch, column: str, most: int = 1 << 20) -> Iterator[
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
     for a, b in zip(edges[:-1], edges[1:]):
         yield batch.slice(a, b - a)
+
+
+def tidy(run: Callable) -> Callable:
+    """``run``, a function for ``mapInArrow``, that hands freed memory back to the system when its task ends.
+
+    Python workers live on between tasks, and what they keep is missing to the executor's next stages.
+    """
+
+    def task(batches):
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+    return task
