@@ -6,29 +6,48 @@ always passes; the fuller the table, the more rare ones pass with it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from bourse.session import brief_shuffles
+
 PAGE = 1 << 16
 MOST_PAGES = 1 << 13
+# Codes sorted at once. A page gets one run of cells from each lot, so small lots would make many tiny runs.
+LOT = 1 << 22
 
 
 def _cells(codes: np.ndarray, pages: int) -> np.ndarray:
     return (codes.view(np.uint64) % np.uint64(pages * PAGE)).astype(np.int64)
 
 
+def _lots(batches: Iterator[pa.RecordBatch], pages: int) -> Iterator[np.ndarray]:
+    """The cells of all codes, about ``LOT`` at a time."""
+    lot, size = [], 0
+    for batch in batches:
+        lot.append(_cells(batch.column(0).to_numpy(), pages).astype(np.uint32))
+        size += len(lot[-1])
+        if size >= LOT:
+            yield np.concatenate(lot)
+            lot, size = [], 0
+    if size:
+        yield np.concatenate(lot)
+
+
 def _by_page(codes: Callable, pages: int):
-    """The cells of each run of codes, repeated ones as often as they occur."""
+    """The cells of each lot of codes, repeated ones as often as they occur."""
 
     def run(batches):
-        for batch in codes(batches):
-            cells = np.sort(_cells(batch.column(0).to_numpy(), pages))
-            names, first = np.unique(cells // PAGE, return_index=True)
-            cuts = np.split((cells % PAGE).astype(np.uint16), first[1:]) if len(names) else []
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array([c.tobytes() for c in cuts], pa.binary())], ["page", "cells"])
+        for cells in _lots(codes(batches), pages):
+            cells.sort()
+            page = cells // PAGE
+            first = np.concatenate([[0], np.flatnonzero(page[1:] != page[:-1]) + 1])
+            cuts = np.split((cells % PAGE).astype(np.uint16), first[1:])
+            names = page[first].astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array([c.tobytes() for c in cuts], pa.binary())], ["page", "cells"])
 
     return run
 
@@ -57,7 +76,9 @@ def frequent_codes(rows: DataFrame, cells: int, least: int = 1, codes: Callable
     pages = min(MOST_PAGES, cells // PAGE + 1)
     joined = np.zeros((pages, PAGE // 8), np.uint8)
     found = rows.mapInArrow(_by_page(codes, pages), "page bigint, cells binary").repartition("page")
-    for page, bitmap in found.mapInArrow(_often(least), "page bigint, bitmap binary").collect():
+    with brief_shuffles(rows.sparkSession):
+        bitmaps = found.mapInArrow(_often(least), "page bigint, bitmap binary").collect()
+    for page, bitmap in bitmaps:
         joined[page] = np.frombuffer(bitmap, np.uint8)
     return joined.ravel()
 

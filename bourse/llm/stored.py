@@ -6,11 +6,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from bourse.session import shared_folder
+from bourse.session import brief_shuffles, shared_folder
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` as Parquet below ``spark.checkpoint.dir`` and returns the table read back."""
     path = shared_folder(df.sparkSession, "llm", f"{name}-{uuid4().hex}")
-    df.write.parquet(path)
+    with brief_shuffles(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,6 +11,7 @@ grows with the corpus, and further text never removes a count from it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,8 +23,11 @@ from pyspark.sql import functions as F
 from bourse.llm.code_filter import frequent_codes, may_be_frequent
 from bourse.llm.stored import stored
 from bourse.llm.words import lower_words, mixed, slices
+from bourse.session import brief_shuffles
 
 END = 0
+# Runs whose weights every task holds, 24 bytes each.
+MOST_COMMON = 2_000_000
 SCORED = "key {}, held_out boolean, n_tokens bigint, known bigint, base double, weight double, rare array<bigint>"
 
 
@@ -154,16 +158,34 @@ def build_tree(texts: DataFrame, words: DataFrame, total: int, distinct: int, ru
     plain = lambda df: df.select("run", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "weight")
     weights = words.select("run", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), F.lit(0.0).alias("weight"))
     shorter = words.where(F.col("n") >= rule.least_count).withColumn("p", (F.col("n") + 1) / F.lit(float(total + distinct + 1)))
-    text, often = texts.columns[0], None
+    text, often, filters = texts.columns[0], None, []
     for length in range(1, rule.depth + 1):
         frequent = context.broadcast(frequent_codes(texts, 2 * total, rule.least_count, _followed(text, length, often)))
         counted = texts.mapInArrow(_pairs(text, length, often, frequent), "context bigint, tail bigint")
         often = frequent
+        filters.append(frequent)
         shorter, contexts = _level(counted, shorter, rule)
         weights = weights.unionAll(plain(contexts)).unionAll(plain(shorter.where("weight > 0")))
+    # The weights come from stored tables alone, and each executor holds a copy on disk.
+    for used in filters:
+        used.destroy()
     return weights
 
 
+def _common_from(weights: DataFrame, least: float) -> float:
+    """The count, ``least`` or more, from which on runs have ``MOST_COMMON`` rows at most."""
+    # Six steps from each power of two to the next: a few hundred rows.
+    step = F.floor(6 * F.log2("n")).alias("step")
+    steps = weights.where(F.col("n") >= least).groupBy(step).agg(F.count("*").alias("held"), F.min("n").alias("n")).collect()
+    count, held = math.inf, 0
+    for found in sorted(steps, reverse=True):
+        held += found.held
+        if held > MOST_COMMON:
+            break
+        count = found.n
+    return count
+
+
 def _scores(common, known, depth: int, text: str):
     """Per text: its tokens, the sums over runs sent to every task, and the codes of the other runs that may be known."""
 
@@ -177,10 +199,15 @@ def _scores(common, known, depth: int, text: str):
                 levels = [(tokens, text_of)]
                 levels += [(run_codes(c[valid], t[valid]), text_of[valid]) for c, t, valid in _runs(tokens, place, depth)]
                 for found, owner in levels:
+                    # In order, as neighbouring codes are looked up from the same part of memory.
+                    order = np.argsort(found)
+                    found, owner = found[order], owner[order]
                     at = np.minimum(np.searchsorted(runs, found), max(len(runs) - 1, 0))
                     here = runs[at] == found if len(runs) else np.zeros(len(found), bool)
-                    for row, value in zip(sums, values):
-                        row += np.bincount(owner[here], value[at[here]], part.num_rows)
+                    at, owned = at[here], owner[here]
+                    base, weight = (value[at] for value in values)
+                    for row, value in zip(sums, (base > 0, base, weight)):
+                        row += np.bincount(owned, value, part.num_rows)
                     other = np.flatnonzero(~here)
                     other = other[may_be_frequent(known.value, found[other])]
                     codes.append(found[other])
@@ -196,7 +223,7 @@ def _scores(common, known, depth: int, text: str):
 
 
 def score_documents(
-    docs: DataFrame, training: Column, rule: TreeRule = TreeRule(), key: str = "doc_id", text: str = "text", common_share: float = 1e-6
+    docs: DataFrame, training: Column, rule: TreeRule = TreeRule(), key: str = "doc_id", text: str = "text", common_share: float = 0.0
 ) -> DataFrame:
     """Scores every text after learning from the rows where ``training`` is true.
 
@@ -204,8 +231,8 @@ def score_documents(
     text. Returns the key, ``held_out``, ``n_tokens``, ``n_known`` (tokens met in
     training), ``train_tokens``, ``base_score`` (add-one word frequencies) and
     ``score``, both log10 probabilities. A NULL or empty text is an end alone.
-    Runs that make up ``common_share`` of the training tokens, at most
-    1 / ``common_share`` of each length, go to every task; the rest are joined.
+    The most frequent runs go to every task, as far as they make up ``common_share``
+    of the training tokens and number at most ``MOST_COMMON``; the rest are joined.
     """
     context = docs.sparkSession.sparkContext
     learned = F.coalesce(training, F.lit(False))
@@ -213,10 +240,12 @@ def score_documents(
     words = stored(texts.mapInArrow(_words(text), "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n")), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     weights = stored(build_tree(texts, words, total, distinct, rule), "run-weights")
-    frequent = weights.where(F.col("n") >= common_share * total).groupBy("run").agg(*(F.sum(c).cast("double").alias(c) for c in ("known", "base", "weight")))
-    frequent = frequent.toArrow().sort_by("run")
+    least = _common_from(weights, common_share * total)
+    frequent = weights.where(F.col("n") >= least).groupBy("run").agg(F.sum("base").alias("base"), F.sum("weight").alias("weight"))
+    with brief_shuffles(docs.sparkSession):
+        frequent = frequent.toArrow().sort_by("run")
     common = context.broadcast(tuple(c.to_numpy() for c in frequent.columns))
-    others = weights.where(F.col("n") < common_share * total)
+    others = weights.where(F.col("n") < least)
     known = context.broadcast(frequent_codes(others.select("run"), 16 * others.count()))
 
     rows = docs.select(F.col(key).alias("key"), F.col(text), (~learned).alias("held_out"))

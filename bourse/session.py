@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +22,21 @@ def shared_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), "bourse", *parts])
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Jobs started inside delete their shuffle files when they end, not when the garbage collector finds them.
+
+    For results that are written or collected once; several such steps then need the disk of the largest alone.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def local_session(app_name: str = "bourse", cores: str = "*") -> SparkSession:
     """A local session with adaptive execution and UTC time, for command-line runs."""
     return (

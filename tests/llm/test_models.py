@@ -5,11 +5,13 @@ from collections import Counter
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from bourse.llm import kneser_ney, suffix_tree
+from bourse.llm import code_filter, kneser_ney, suffix_tree
 from bourse.llm.kneser_ney import judge_quality
+from bourse.llm.stored import stored
 from bourse.llm.suffix_tree import TreeRule, score_documents
 from tests.llm.conftest import prose
 from tests.llm.test_duplicates import BLANKS, LOWER
@@ -136,3 +138,28 @@ def test_clean_text_of_languages_with_few_trusted_documents_is_kept(spark):
     rows = judge_quality(docs, trusted).collect()
     assert all(r.accepted for r in rows if r.doc_id < 120)
     assert sum(r.accepted for r in rows if r.lang == "rare") >= 11
+
+
+def test_small_batches_are_counted_in_large_lots():
+    codes = np.random.default_rng(1).integers(-(2**62), 2**62, 60_000)
+    batches = (pa.RecordBatch.from_arrays([pa.array(part)], ["code"]) for part in np.split(codes, 300))
+    pages = [page for found in code_filter._by_page(iter, 50)(batches) for page in found.column("page").to_pylist()]
+    assert sorted(pages) == list(range(50))
+
+
+def test_scores_do_not_depend_on_how_many_runs_every_task_holds(odd_docs, monkeypatch):
+    scores = lambda: {r.doc_id: [r.n_known, r.base_score, r.score] for r in score_documents(odd_docs, F.lit(True), TreeRule(least_count=2)).collect()}
+    every = scores()
+    for most in (0, 40):
+        monkeypatch.setattr(suffix_tree, "MOST_COMMON", most)
+        found = scores()
+        assert found.keys() == every.keys() and all(found[i] == pytest.approx(every[i]) for i in every)
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {f for f in blocks.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+    before = files()
+    table = stored(spark.range(1000).groupBy((F.col("id") % 5).alias("k")).count(), "counts")
+    assert not files() - before
+    assert len(table.collect()) == 5
