@@ -32,9 +32,12 @@ from bourse.plans.versions import VersionedTable
 from bourse.schema import BAR_VALUE_COLUMNS, FEED, LINES
 
 
-def price_stream(spark: SparkSession, folder: str, files_per_batch: int = 4) -> DataFrame:
-    """Stream the Parquet files landing in ``folder`` as price feed rows."""
-    return spark.readStream.schema(FEED).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def price_stream(spark: SparkSession, folder: str, bytes_per_batch: int = 4 << 30) -> DataFrame:
+    """Stream the Parquet files landing in ``folder`` as price feed rows.
+
+    Batches are bounded by size, so that a feed may land in many files without as many passes over the state.
+    """
+    return spark.readStream.schema(FEED).option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None], mode: str = "update") -> StreamingQuery:

@@ -178,3 +178,10 @@ def test_snapshots_keep_all_rows(spark, scratch, monkeypatch):
         assert {tuple(r) for r in table.rows().collect()} == want
     assert {tuple(r) for r in table.rows(before=2).collect()} == {("all", 1), ("k0", 0), ("k1", 0)}
     assert "snapshots/4" in " ".join(table.rows().inputFiles())
+
+
+def test_many_small_files_stream_in_one_batch(spark, odd, scratch):
+    source, work = f"{scratch}/source", f"{scratch}/work"
+    tables.stock_prices(spark, odd).repartition(9).write.parquet(source)
+    feeds.streaming_late_bar_counts(spark, source, work)
+    assert {os.path.basename(f) for f in glob.glob(f"{work}/counts/update=*")} == {"update=-1", "update=0"}
