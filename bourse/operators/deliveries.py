@@ -26,16 +26,19 @@ def bar_versions(prices: DataFrame) -> DataFrame:
     )
 
 
-def winner_order():
-    # Latest delivery, then the largest close, volume, open, adj_close, low, high (NULL lowest).
-    return F.struct("loaded_at", "close", "volume", "open", "adj_close", "low", "high")
+def latest_delivery():
+    """The values of a bar's latest delivery, as an aggregate over its rows.
+
+    On equal times that of the largest close, volume, open, adj_close, low, high (NULL lowest).
+    """
+    return F.max(F.struct("loaded_at", "close", "volume", "open", "adj_close", "low", "high"))
 
 
 def latest_price_bars(prices: DataFrame) -> DataFrame:
     """One row per (ticker, date): the latest delivered version, with delivery counts."""
     versions = bar_versions(prices)
     per_bar = versions.groupBy("ticker", "date").agg(
-        F.max_by(F.struct(*BAR_VALUE_COLUMNS, "loaded_at"), winner_order()).alias("_w"),
+        latest_delivery().alias("_w"),
         F.min("first_loaded_at").alias("first_loaded_at"),
         F.sum("deliveries").alias("deliveries"),
         F.count(F.lit(1)).alias("versions"),
@@ -57,9 +60,7 @@ def latest_feed(prices: DataFrame) -> DataFrame:
     One aggregate per (ticker, date), combined partially before its shuffle; a
     per-ticker-year aggregate on top reuses that shuffle's partitioning.
     """
-    per_bar = prices.groupBy("ticker", "date").agg(
-        F.max_by(F.struct(*BAR_VALUE_COLUMNS, "loaded_at"), winner_order()).alias("_w")
-    )
+    per_bar = prices.groupBy("ticker", "date").agg(latest_delivery().alias("_w"))
     return per_bar.select(
         "ticker", *[F.col(f"_w.{c}").alias(c) for c in BAR_VALUE_COLUMNS], "date", F.col("_w.loaded_at").alias("loaded_at")
     )

@@ -2,7 +2,8 @@
 
 Each update writes one folder with the new version of every row it changes and a
 mark for every row it removes. Writing the same update again replaces that folder
-alone. Readers take the latest version of each key. Every sixteen updates the current
+alone. Readers take the latest version of each key; a table of a single update is read
+as it is, without a shuffle. Every sixteen updates the current
 rows are also written as one snapshot; readers then begin with the last finished
 snapshot and take only the updates after it, however many there were before.
 """
@@ -54,9 +55,12 @@ class VersionedTable:
         if snapshot is not None:
             base = self._spark.read.schema(self._schema).parquet(f"{self._snapshots}/{snapshot}")
             versions = versions.where(F.col("update") > snapshot).unionByName(base)
-        values = [c for c in self._columns if c not in self._keys]
-        latest = versions.groupBy(*self._keys).agg(F.max_by(F.struct(*values, "removed"), "update").alias("latest"))
-        return latest.where("not latest.removed").select(*self._keys, "latest.*").select(*self._columns)
+        first, last = versions.agg(F.min("update"), F.max("update")).first()
+        if first != last:
+            # Column by column, as Spark would sort all rows to aggregate structs.
+            values = [c for c in (*self._columns, "removed") if c not in self._keys]
+            versions = versions.groupBy(*self._keys).agg(*(F.max_by(c, "update").alias(c) for c in values))
+        return versions.where("not removed").select(*self._columns)
 
     def changes(self, update: int) -> DataFrame:
         """The new versions that one update stored, with ``removed`` for rows that left the table."""
@@ -81,7 +85,10 @@ class VersionedTable:
         self._spark.createDataFrame([(before - 1,)], "up_to bigint").write.mode("append").parquet(self._finished)
 
     def write(self, changed: DataFrame, update: int) -> None:
-        """Store the rows of ``changed``, of which those marked ``removed`` leave the table, as one update."""
+        """Store the rows of ``changed``, of which those marked ``removed`` leave the table, as one update.
+
+        ``changed`` holds at most one row per key.
+        """
         if "removed" not in changed.columns:
             changed = changed.withColumn("removed", F.lit(False))
         rows = changed.select(*self._columns, "removed").sortWithinPartitions(*self._keys)

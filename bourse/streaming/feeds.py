@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bourse.operators import industry, trends, yearly
-from bourse.operators.deliveries import winner_order
+from bourse.operators.deliveries import latest_delivery
 from bourse.operators.cleaning import listing_dimension
 from bourse.plans.loading import accepted_rows, write_load
 from bourse.plans.refresh import (
@@ -63,7 +63,7 @@ LATEST_SCHEMA = (
 
 def latest_bars_stream(prices: DataFrame) -> DataFrame:
     agg = prices.groupBy("ticker", "date").agg(
-        F.max_by(F.struct(*BAR_VALUE_COLUMNS, "loaded_at"), winner_order()).alias("_w"),
+        latest_delivery().alias("_w"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.count(F.lit(1)).alias("deliveries"),
     )

@@ -185,3 +185,16 @@ def test_many_small_files_stream_in_one_batch(spark, odd, scratch):
     tables.stock_prices(spark, odd).repartition(9).write.parquet(source)
     feeds.streaming_late_bar_counts(spark, source, work)
     assert {os.path.basename(f) for f in glob.glob(f"{work}/counts/update=*")} == {"update=-1", "update=0"}
+
+
+def test_stored_bars_are_read_without_sorting(spark, scratch):
+    # Made-up bars: the second update revises one of them.
+    table = VersionedTable(spark, scratch, feeds.LATEST_SCHEMA, ["date", "ticker"])
+    day, at = dt.date(2001, 1, 2), dt.datetime(2001, 1, 3)
+    bars = [("AAA", 1.0, 1.0, 1.0, 1.0, 1.0, 1, day, at, at, 1), ("BBB", 2.0, None, 2.0, 2.0, 2.0, 2, day, at, at, 1)]
+    revised = ("BBB", None, 3.0, None, 3.0, 3.0, None, day, at, at, 2)
+    table.write(spark.createDataFrame(bars, feeds.LATEST_SCHEMA), 0)
+    assert "Exchange" not in table.rows()._jdf.queryExecution().toString()
+    table.write(spark.createDataFrame([revised], feeds.LATEST_SCHEMA), 1)
+    assert "Sort" not in table.rows()._jdf.queryExecution().toString()
+    assert {tuple(r) for r in table.rows().collect()} == {bars[0], revised}
