@@ -55,9 +55,9 @@ def create_tables(folder: str, bars: DataFrame, listings: DataFrame) -> None:
     tables = _tables(spark, folder)
     tables["prices"].write(bars, 0)
     bars = tables["prices"].rows()
-    tables["report1"].write(yearly.yearly_stock_stats(bars, listings), 0)
-    tables["report2"].write(industry.industry_yearly_report(bars, listings), 0)
-    tables["report3"].write(refresh.with_start_year(trends.similar_trend_groups(bars, listings)), 0)
+    tables["report1"].write(yearly.yearly_stock_stats(bars, listings, unique_days=True), 0)
+    tables["report2"].write(industry.industry_yearly_report(bars, listings, unique_days=True), 0)
+    tables["report3"].write(refresh.with_start_year(trends.similar_trend_groups(bars, listings, unique_days=True)), 0)
     nothing = spark.createDataFrame([(None,) * 6], SUMMARY)
     _record(nothing, folder, 0)
 
@@ -94,9 +94,10 @@ def apply_new_deliveries(folder: str, lines: DataFrame, listings: DataFrame, rej
         tables["prices"].write(changed, run)
 
     prices = tables["prices"].rows(before=run + 1)
-    refresh.refresh_yearly_stats(f"{folder}/report1", prices, changed, listings, run)
-    refresh.refresh_industry_report(f"{folder}/report2", prices, changed, listings, run)
-    refresh.refresh_trend_groups(f"{folder}/report3", prices, changed, listings, run)
+    summary = refresh.summary_for(prices, changed)
+    refresh.refresh_yearly_stats(f"{folder}/report1", prices, changed, listings, run, summary)
+    refresh.refresh_industry_report(f"{folder}/report2", prices, changed, listings, run, summary)
+    refresh.refresh_trend_groups(f"{folder}/report3", prices, changed, listings, run, trends.START_YEAR, summary)
 
     counts = (tables[f"report{r}"].count_changes(run).select(F.lit(r).alias("report"), "*") for r in (1, 2, 3))
     _record(reduce(DataFrame.unionByName, counts), folder, run)

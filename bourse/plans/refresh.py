@@ -59,28 +59,52 @@ def dated_in(years: list[int]) -> Column:
     return reduce(Column.__or__, ranges, F.lit(False))
 
 
+def summary_for(prices: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored ticker-year summary of every year that the reports need to take in ``batch``.
+
+    For refreshing several reports: each then reads this summary and not the daily rows.
+    ``prices`` holds one row per ticker and date.
+    """
+    years = distinct_years(touched_ticker_years(batch))
+    dated = prices.where(dated_in(sorted({*years, *touched_windows(years)[1]})))
+    return ticker_year_summary(dated, unique_days=True).checkpoint()
+
+
 def _prices_of(prices: DataFrame, ticker_years: DataFrame, years: list[int]) -> DataFrame:
     dated = prices.where(dated_in(years)).withColumn("year", F.year("date").cast("int"))
     return dated.join(ticker_years, ["ticker", "year"], "left_semi").drop("year")
 
 
-def refresh_yearly_stats(folder: str, prices: DataFrame, batch: DataFrame, listings: DataFrame, update: int | None = None) -> DataFrame:
+def _summary_of(prices: DataFrame, ticker_years: DataFrame, years: list[int], summary: DataFrame | None) -> DataFrame:
+    if summary is None:
+        return ticker_year_summary(_prices_of(prices, ticker_years, years))
+    return summary.join(ticker_years, ["ticker", "year"], "left_semi")
+
+
+def refresh_yearly_stats(
+    folder: str, prices: DataFrame, batch: DataFrame, listings: DataFrame, update: int | None = None,
+    summary: DataFrame | None = None,
+) -> DataFrame:
     """Update the ticker-years of report 1 that ``batch`` touches.
 
     ``prices`` is the whole price table, the batch included. The rows are stored as
     ``update``, by default the next one; the same update again replaces itself.
+    ``summary`` is that of ``summary_for``, if there is one.
     """
     table = yearly_stats_table(prices.sparkSession, folder)
     update = table.next_update() if update is None else update
     touched = touched_ticker_years(batch)
     years = distinct_years(touched)
-    summary = yearly.attach_names(ticker_year_summary(_prices_of(prices, touched, years)), listings)
+    summary = yearly.attach_names(_summary_of(prices, touched, years, summary), listings)
     old = table.rows(before=update).where(F.col("year").isin(years)).join(touched, ["ticker", "year"], "left_semi")
     table.replace(old, yearly.yearly_stats_from_summary(summary), update)
     return table.rows()
 
 
-def refresh_industry_report(folder: str, prices: DataFrame, batch: DataFrame, listings: DataFrame, update: int | None = None) -> DataFrame:
+def refresh_industry_report(
+    folder: str, prices: DataFrame, batch: DataFrame, listings: DataFrame, update: int | None = None,
+    summary: DataFrame | None = None,
+) -> DataFrame:
     """Update the industry-years of report 2 that ``batch`` touches."""
     table = industry_report_table(prices.sparkSession, folder)
     update = table.next_update() if update is None else update
@@ -90,7 +114,7 @@ def refresh_industry_report(folder: str, prices: DataFrame, batch: DataFrame, li
     touched = touched_ticker_years(batch).join(dims, "ticker").select("sector", "industry", "year").distinct()
     years = distinct_years(touched)
     members = dims.join(touched, ["sector", "industry"]).select("ticker", "year").distinct()
-    summary = ticker_year_summary(_prices_of(prices, members, years))
+    summary = _summary_of(prices, members, years, summary)
     ticker_years = industry.industry_ticker_years_from_summary(summary, listings)
     ticker_years = ticker_years.join(touched, ["sector", "industry", "year"], "left_semi")
     old = table.rows(before=update).where(F.col("year").isin(years)).join(touched, ["sector", "industry", "year"], "left_semi")
@@ -111,13 +135,15 @@ def touched_windows(years: list[int], start_year: int = trends.START_YEAR) -> tu
 
 def refresh_trend_groups(
     folder: str, prices: DataFrame, batch: DataFrame, listings: DataFrame, update: int | None = None,
-    start_year: int = trends.START_YEAR,
+    start_year: int = trends.START_YEAR, summary: DataFrame | None = None,
 ) -> DataFrame:
     """Update the report 3 trends whose years include a touched one; trends left with one ticker disappear."""
     table = trend_groups_table(prices.sparkSession, folder)
     update = table.next_update() if update is None else update
     starts, span = touched_windows(distinct_years(touched_ticker_years(batch)), start_year)
-    summary = ticker_year_summary(prices.where(dated_in(span)))
+    if summary is None:
+        summary = ticker_year_summary(prices.where(dated_in(span)))
+    summary = summary.where(F.col("year").isin(span))
     changes = trends.listed_changes_from_summary(summary, listings, start_year)
     groups = trends.trend_groups(trends.trend_windows(changes).where(F.col("start_year").isin(starts)))
     old = table.rows(before=update).where(F.col("start_year").isin(starts))

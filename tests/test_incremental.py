@@ -198,3 +198,12 @@ def test_stored_bars_are_read_without_sorting(spark, scratch):
     table.write(spark.createDataFrame([revised], feeds.LATEST_SCHEMA), 1)
     assert "Sort" not in table.rows()._jdf.queryExecution().toString()
     assert {tuple(r) for r in table.rows().collect()} == {bars[0], revised}
+
+
+def test_delivery_run_summarises_the_bars_once(spark, odd, scratch, monkeypatch):
+    listings, summaries = tables.listings(spark, odd), []
+    summarise = refresh.ticker_year_summary
+    monkeypatch.setattr(refresh, "ticker_year_summary", lambda *a, **k: summaries.append(1) or summarise(*a, **k))
+    delivery_run.create_tables(scratch, deliveries.latest_feed(tables.stock_prices(spark, odd)), listings)
+    delivery_run.apply_new_deliveries(scratch, tables.price_lines(spark, odd), listings)
+    assert len(summaries) == 1
