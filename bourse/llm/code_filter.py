@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from bourse.llm.words import mixed
 from bourse.session import brief_shuffles
 
 PAGE = 1 << 16
@@ -87,3 +88,30 @@ def may_be_frequent(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """False for codes that surely occurred less often."""
     cells = _cells(codes, len(bitmap) * 8 // PAGE)
     return (bitmap[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _three_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        codes = [batch.column(0).to_numpy()]
+        for _ in range(2):
+            codes.append(mixed(codes[-1].view(np.uint64)).view(np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(codes))], ["code"])
+
+
+def known_codes(rows: DataFrame, cells: int) -> np.ndarray:
+    """The filter of all codes in ``rows``, for :func:`may_be_known`.
+
+    Each code marks three cells. With 16 cells a code, one unknown code in 200 passes.
+    """
+    return frequent_codes(rows, cells, codes=_three_cells)
+
+
+def may_be_known(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The places in ``codes`` of those that may be known; the others surely are not."""
+    at = np.flatnonzero(may_be_frequent(bitmap, codes))
+    codes = codes[at]
+    for _ in range(2):
+        codes = mixed(codes.view(np.uint64)).view(np.int64)
+        passed = may_be_frequent(bitmap, codes)
+        at, codes = at[passed], codes[passed]
+    return at

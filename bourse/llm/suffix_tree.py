@@ -12,22 +12,28 @@ grows with the corpus, and further text never removes a count from it.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bourse.llm.code_filter import frequent_codes, may_be_frequent
-from bourse.llm.stored import stored
+from bourse.llm.code_filter import frequent_codes, known_codes, may_be_frequent, may_be_known
+from bourse.llm.stored import passing_tables, stored
 from bourse.llm.words import lower_words, mixed, slices
 from bourse.session import brief_shuffles
 
 END = 0
 # Runs whose weights every task holds, 24 bytes each.
 MOST_COMMON = 2_000_000
+# Tokens whose runs a task counts before they are shuffled: a run is then sent once for all of them.
+COUNTED = 1 << 23
+# Runs looked up by one join, and the most joins. One after another, they need the disk of one.
+JOINED = 500_000
+MOST_JOINS = 8
 SCORED = "key {}, held_out boolean, n_tokens bigint, known bigint, base double, weight double, rare array<bigint>"
 
 
@@ -121,7 +127,7 @@ def _named(batches):
         yield pa.RecordBatch.from_arrays([pa.array(codes), *batch.columns[2:]], ["run", *batch.schema.names[2:]])
 
 
-def _level(counted: DataFrame, shorter: DataFrame, rule: TreeRule) -> tuple[DataFrame, DataFrame]:
+def _level(counted: DataFrame, shorter: DataFrame, rule: TreeRule, store: Callable) -> tuple[DataFrame, DataFrame]:
     """Runs one word longer than those of ``shorter``, and the shares of kept contexts left to shorter ones.
 
     Of N occurrences of a context, those before rarer words than ``least_count``
@@ -129,7 +135,7 @@ def _level(counted: DataFrame, shorter: DataFrame, rule: TreeRule) -> tuple[Data
     """
     pairs = counted.groupBy("context", "tail").agg(F.count("*").alias("n")).where(F.col("n") >= rule.least_count)
     pairs = pairs.join(shorter.select(F.col("run").alias("tail"), F.col("p").alias("p0")), "tail")
-    pairs = stored(pairs, "followed-contexts")
+    pairs = store(pairs, "followed-contexts")
     told = F.col("n") * F.log2(F.col("n") / F.col("p0"))
     contexts = pairs.groupBy("context").agg(F.sum("n").alias("seen"), F.count("*").alias("kinds"), F.sum(told).alias("told"), F.sum("p0").alias("p0"))
     totals = shorter.select(F.col("run").alias("context"), F.col("n").alias("total"))
@@ -139,12 +145,12 @@ def _level(counted: DataFrame, shorter: DataFrame, rule: TreeRule) -> tuple[Data
     contexts = contexts.join(totals, "context").select(
         "context", "total", (2 * rest + F.col("kinds")).alias("left"), (F.col("total") + rest + F.col("kinds")).alias("whole"), (gain >= rule.least_gain).alias("kept")
     )
-    contexts = stored(contexts, "contexts")
+    contexts = store(contexts, "contexts")
     kept = contexts.where("kept")
     p = F.when(F.col("left").isNull(), F.col("p0")).otherwise((F.col("n") + F.col("left") * F.col("p0")) / F.col("whole"))
     weight = F.when(F.col("left").isNull(), 0.0).otherwise(F.log10(1 + F.col("n") / (F.col("left") * F.col("p0"))))
     runs = pairs.join(kept.select("context", "left", "whole"), "context", "left").select("context", "tail", "n", p.alias("p"), weight.alias("weight"))
-    runs = stored(runs.mapInArrow(_named, "run bigint, n bigint, p double, weight double"), "runs")
+    runs = store(runs.mapInArrow(_named, "run bigint, n bigint, p double, weight double"), "runs")
     return runs, kept.select(F.col("context").alias("run"), F.col("total").alias("n"), F.log10(F.col("left") / F.col("whole")).alias("weight"))
 
 
@@ -159,14 +165,17 @@ def build_tree(texts: DataFrame, words: DataFrame, total: int, distinct: int, ru
     weights = words.select("run", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), F.lit(0.0).alias("weight"))
     shorter = words.where(F.col("n") >= rule.least_count).withColumn("p", (F.col("n") + 1) / F.lit(float(total + distinct + 1)))
     text, often, filters = texts.columns[0], None, []
-    for length in range(1, rule.depth + 1):
-        frequent = context.broadcast(frequent_codes(texts, 2 * total, rule.least_count, _followed(text, length, often)))
-        counted = texts.mapInArrow(_pairs(text, length, often, frequent), "context bigint, tail bigint")
-        often = frequent
-        filters.append(frequent)
-        shorter, contexts = _level(counted, shorter, rule)
-        weights = weights.unionAll(plain(contexts)).unionAll(plain(shorter.where("weight > 0")))
-    # The weights come from stored tables alone, and each executor holds a copy on disk.
+    lots = texts.coalesce(max(context.defaultParallelism, total // COUNTED + 1))
+    with passing_tables(texts.sparkSession) as store:
+        for length in range(1, rule.depth + 1):
+            frequent = context.broadcast(frequent_codes(texts, 2 * total, rule.least_count, _followed(text, length, often)))
+            counted = lots.mapInArrow(_pairs(text, length, often, frequent), "context bigint, tail bigint")
+            often = frequent
+            filters.append(frequent)
+            shorter, contexts = _level(counted, shorter, rule, store)
+            weights = weights.unionAll(plain(contexts)).unionAll(plain(shorter.where("weight > 0")))
+        weights = stored(weights, "run-weights")
+    # Each executor holds a copy on disk.
     for used in filters:
         used.destroy()
     return weights
@@ -209,7 +218,7 @@ def _scores(common, known, depth: int, text: str):
                     for row, value in zip(sums, (base > 0, base, weight)):
                         row += np.bincount(owned, value, part.num_rows)
                     other = np.flatnonzero(~here)
-                    other = other[may_be_frequent(known.value, found[other])]
+                    other = other[may_be_known(known.value, found[other])]
                     codes.append(found[other])
                     owners.append(owner[other])
                 owner = np.concatenate(owners)
@@ -222,6 +231,18 @@ def _scores(common, known, depth: int, text: str):
     return run
 
 
+def _rare_sums(scored: DataFrame, others: DataFrame, held: int, store: Callable) -> DataFrame:
+    """Per text, by ``row``, the sums over its ``rare`` runs, which are looked up in the ``held`` rows of ``others``."""
+    joins = min(MOST_JOINS, held // JOINED + 1)
+    runs = scored.select("row", F.explode("rare").alias("run"))
+    sums = lambda df: df.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("known", "base", "weight")))
+    found = []
+    for part in range(joins):
+        mine = F.pmod("run", F.lit(joins)) == part
+        found.append(store(sums(runs.where(mine).join(others.where(mine).drop("n"), "run")), "rare-sums"))
+    return sums(reduce(DataFrame.unionAll, found))
+
+
 def score_documents(
     docs: DataFrame, training: Column, rule: TreeRule = TreeRule(), key: str = "doc_id", text: str = "text", common_share: float = 0.0
 ) -> DataFrame:
@@ -237,30 +258,35 @@ def score_documents(
     context = docs.sparkSession.sparkContext
     learned = F.coalesce(training, F.lit(False))
     texts = docs.where(learned).select(F.col(text))
-    words = stored(texts.mapInArrow(_words(text), "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n")), "word-counts")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    weights = stored(build_tree(texts, words, total, distinct, rule), "run-weights")
+    with passing_tables(docs.sparkSession) as store:
+        words = store(texts.mapInArrow(_words(text), "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n")), "word-counts")
+        total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        weights = build_tree(texts, words, total, distinct, rule)
     least = _common_from(weights, common_share * total)
     frequent = weights.where(F.col("n") >= least).groupBy("run").agg(F.sum("base").alias("base"), F.sum("weight").alias("weight"))
     with brief_shuffles(docs.sparkSession):
         frequent = frequent.toArrow().sort_by("run")
     common = context.broadcast(tuple(c.to_numpy() for c in frequent.columns))
     others = weights.where(F.col("n") < least)
-    known = context.broadcast(frequent_codes(others.select("run"), 16 * others.count()))
+    held = others.count()
+    known = context.broadcast(known_codes(others.select("run"), 16 * held))
 
     rows = docs.select(F.col(key).alias("key"), F.col(text), (~learned).alias("held_out"))
     scored = rows.mapInArrow(_scores(common, known, rule.depth, text), SCORED.format(docs.schema[key].dataType.simpleString()))
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
-    rare = scored.select("row", F.explode("rare").alias("run")).join(others.drop("n"), "run")
-    rare = rare.groupBy("row").agg(*(F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "weight")))
-    both = lambda c: F.col(c) + F.coalesce(f"rare_{c}", F.lit(0))
-    base = both("base") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        F.col("key").alias(key),
-        "held_out",
-        "n_tokens",
-        both("known").cast("bigint").alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"),
-        base.alias("base_score"),
-        (base + both("weight")).alias("score"),
-    )
+    with passing_tables(docs.sparkSession) as store:
+        scored = store(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+        for used in (common, known):
+            used.destroy()
+        rare = _rare_sums(scored, others, held, store).select("row", *(F.col(c).alias(f"rare_{c}") for c in ("known", "base", "weight")))
+        both = lambda c: F.col(c) + F.coalesce(f"rare_{c}", F.lit(0))
+        base = both("base") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
+        scores = scored.drop("rare").join(rare, "row", "left").select(
+            F.col("key").alias(key),
+            "held_out",
+            "n_tokens",
+            both("known").cast("bigint").alias("n_known"),
+            F.lit(total).cast("bigint").alias("train_tokens"),
+            base.alias("base_score"),
+            (base + both("weight")).alias("score"),
+        )
+        return stored(scores, "scores")

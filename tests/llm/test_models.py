@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from bourse.llm import code_filter, kneser_ney, suffix_tree
 from bourse.llm.kneser_ney import judge_quality
 from bourse.llm.stored import stored
 from bourse.llm.suffix_tree import TreeRule, score_documents
+from bourse.session import shared_folder
 from tests.llm.conftest import prose
 from tests.llm.test_duplicates import BLANKS, LOWER
 
@@ -156,6 +158,30 @@ def test_scores_do_not_depend_on_how_many_runs_every_task_holds(odd_docs, monkey
         assert found.keys() == every.keys() and all(found[i] == pytest.approx(every[i]) for i in every)
 
 
+def test_rare_runs_are_looked_up_in_several_joins(odd_docs, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "MOST_COMMON", 0)
+    scores = lambda: {r.doc_id: [r.n_known, r.base_score, r.score] for r in score_documents(odd_docs, F.lit(True), TreeRule(least_count=2)).collect()}
+    once = scores()
+    monkeypatch.setattr(suffix_tree, "JOINED", 10)
+    found = scores()
+    assert found.keys() == once.keys() and all(found[i] == pytest.approx(once[i]) for i in once)
+
+
+def test_scoring_leaves_no_run_counts_or_look_ups_behind(odd_docs):
+    made = Path(shared_folder(odd_docs.sparkSession, "llm").removeprefix("file:"))
+    tables = lambda: {f.name for f in made.iterdir()} if made.exists() else set()
+    before = tables()
+    assert score_documents(odd_docs, F.lit(True)).count() == odd_docs.count()
+    assert sorted(name[:-33] for name in tables() - before) == ["run-weights", "scores"]
+
+
+def test_few_unknown_codes_pass_the_filter_of_known_ones(spark):
+    codes = np.random.default_rng(2).integers(-(2**62), 2**62, 40_000)
+    known = spark.createDataFrame([(int(c),) for c in codes[:10_000]], "run bigint")
+    passed = code_filter.may_be_known(code_filter.known_codes(known, 160_000), codes)
+    assert set(range(10_000)) <= set(passed.tolist()) and len(passed) < 10_600
+
+
 def test_stored_tables_leave_no_shuffle_files(spark):
     blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     files = lambda: {f for f in blocks.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
